@@ -1,8 +1,8 @@
 """Geodesy and planar geometry as native Spark expressions.
 
 * ``geodesic_distance`` -- metres between two WGS84 points on the ellipsoid
-  (Vincenty's inverse formula, iterated a fixed number of times with
-  ``aggregate`` so the whole computation stays in the JVM).
+  (Vincenty's inverse formula, stepped with ``aggregate`` so the whole
+  computation stays in the JVM and each term is built once).
 * ``point_in_polygon`` -- even-odd rule over all rings of a polygon, with
   points on an edge treated as outside (strict interior).
 """
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.text import col_
@@ -20,60 +20,81 @@ from tessera.functions.text import col_
 WGS84_A = 6378137.0
 WGS84_F = 1 / 298.257223563
 WGS84_B = WGS84_A * (1 - WGS84_F)
-_ITERATIONS = 12
 
 
-def _safe_div(num: Column, den: Column, default: float = 0.0) -> Column:
-    return F.when(den == 0, F.lit(default)).otherwise(num / den)
+def _let(values: dict[str, str], body: str, var: str) -> str:
+    """SQL text binding ``values`` once as struct ``var`` for ``body``.
 
+    An ``aggregate`` over a one-element array, so each bound expression
+    appears once in the plan however often ``body`` uses it.
+    """
+    fields = ", ".join(f"'{k}', {v}" for k, v in values.items())
+    return f"aggregate(array(0), named_struct({fields}), ({var}, _i) -> {var}, {var} -> {body})"
+
+
+def _terms(lam: str, body: str, level: str) -> str:
+    """Vincenty's per-step terms for longitude difference ``lam``; ``body`` sees struct ``x{level}``."""
+    x = f"x{level}"
+    w, v, u, t = f"w{level}", f"v{level}", f"u{level}", f"t{level}"
+    with_c2m = _let({"ss": f"{w}.ss", "cs": f"{w}.cs", "sig": f"{w}.sig", "sa": f"{w}.sa", "c2a": f"{w}.c2a",
+                     "c2m": f"CASE WHEN {w}.c2a = 0 THEN 0D ELSE {w}.cs - 2 * c.su1 * c.su2 / {w}.c2a END"},
+                    body, x)
+    with_c2a = _let({"ss": f"{v}.ss", "cs": f"{v}.cs", "sig": f"{v}.sig", "sa": f"{v}.sa",
+                     "c2a": f"1 - {v}.sa * {v}.sa"}, with_c2m, w)
+    with_sigma = _let({"ss": f"{u}.ss", "cs": f"{u}.cs", "sig": f"atan2({u}.ss, {u}.cs)",
+                       "sa": f"CASE WHEN {u}.ss = 0 THEN 0D ELSE c.cu1 * c.cu2 * {u}.sl / {u}.ss END"},
+                      with_c2a, v)
+    with_sin_sigma = _let({"sl": f"{t}.sl",
+                           "ss": f"sqrt(power(c.cu2 * {t}.sl, 2) + power(c.cu1 * c.su2 - c.su1 * c.cu2 * {t}.cl, 2))",
+                           "cs": f"c.su1 * c.su2 + c.cu1 * c.cu2 * {t}.cl"}, with_sigma, u)
+    return _let({"sl": f"sin({lam})", "cl": f"cos({lam})"}, with_sin_sigma, t)
+
+
+def _vincenty_sql(lon1: str, lat1: str, lon2: str, lat2: str, iterations: int) -> str:
+    f = repr(WGS84_F)
+    rad = repr(math.pi / 180.0)
+    a2, b2, b = repr(WGS84_A ** 2), repr(WGS84_B ** 2), repr(WGS84_B)
+    new_lam = (f"c.L + (1 - k.C) * {f} * xs.sa * (xs.sig + k.C * xs.ss * "
+               f"(xs.c2m + k.C * xs.cs * (-1 + 2 * xs.c2m * xs.c2m)))")
+    step_body = "named_struct('c', c, 'lam', " + _let(
+        {"C": f"{f} / 16 * xs.c2a * (4 + {f} * (4 - 3 * xs.c2a))"}, new_lam, "k") + ")"
+    step = _terms("st.lam", step_body, "s")
+    metres = _let({"uu": f"xf.c2a * ({a2} - {b2}) / {b2}"}, _let(
+        {"A": "1 + q.uu / 16384 * (4096 + q.uu * (-768 + q.uu * (320 - 175 * q.uu)))",
+         "B": "q.uu / 1024 * (256 + q.uu * (-128 + q.uu * (74 - 47 * q.uu)))"},
+        f"CASE WHEN xf.ss = 0 THEN 0D ELSE {b} * k.A * (xf.sig - k.B * xf.ss * (xf.c2m + k.B / 4 * "
+        f"(xf.cs * (-1 + 2 * xf.c2m * xf.c2m) - k.B / 6 * xf.c2m * (-3 + 4 * xf.ss * xf.ss) "
+        f"* (-3 + 4 * xf.c2m * xf.c2m)))) END", "k"), "q")
+    finish = _terms("st.lam", metres, "f")
+    consts = _let({"u1": f"atan((1 - {f}) * tan(`{lat1}` * {rad}))", "u2": f"atan((1 - {f}) * tan(`{lat2}` * {rad}))",
+                   "L": f"(`{lon2}` - `{lon1}`) * {rad}"},
+                  "named_struct('L', g.L, 'su1', sin(g.u1), 'cu1', cos(g.u1), 'su2', sin(g.u2), 'cu2', cos(g.u2))", "g")
+    init = _let({"c": consts}, "named_struct('c', h.c, 'lam', h.c.L)", "h")
+    step_fn = f"(st, _n) -> {_bind_c(step)}"
+    finish_fn = f"st -> {_bind_c(finish)}"
+    return f"aggregate(sequence(1, {iterations}), {init}, {step_fn}, {finish_fn})"
+
+
+def _bind_c(body: str) -> str:
+    """Evaluate ``body`` with ``c`` bound to the constants struct ``st.c``."""
+    return f"aggregate(array(0), st.c, (c, _i) -> c, c -> {body})"
+
+
+def geodesic_distance(lon1: str, lat1: str, lon2: str, lat2: str, iterations: int = 8) -> Column:
+    """Ellipsoidal distance in metres between two WGS84 points (named columns); 0 for equal points.
+
+    Vincenty's inverse formula with a fixed number of steps, which reaches
+    sub-millimetre accuracy at city and country scale. Nearly antipodal
+    points, where the method does not converge, are not supported. The
+    expression is written once as SQL text so building it costs one call.
+    """
+    return F.expr(_vincenty_sql(lon1, lat1, lon2, lat2, iterations))
 
-def geodesic_distance(lon1, lat1, lon2, lat2) -> Column:
-    """Ellipsoidal distance in metres; 0 for equal points.
 
-    Accurate to well under a millimetre for the distances found in one city;
-    nearly antipodal points, where the method does not converge, are not
-    supported.
-    """
-    f = F.lit(WGS84_F)
-    rad = math.pi / 180.0
-    big_l = (col_(lon2) - col_(lon1)) * rad
-    u1 = F.atan((1 - f) * F.tan(col_(lat1) * rad))
-    u2 = F.atan((1 - f) * F.tan(col_(lat2) * rad))
-    su1, cu1, su2, cu2 = F.sin(u1), F.cos(u1), F.sin(u2), F.cos(u2)
-    consts = F.struct(big_l.alias("L"), su1.alias("su1"), cu1.alias("cu1"),
-                      su2.alias("su2"), cu2.alias("cu2"))
-
-    def terms(c, lam):
-        sl, cl = F.sin(lam), F.cos(lam)
-        sin_s = F.sqrt((c["cu2"] * sl) ** 2 + (c["cu1"] * c["su2"] - c["su1"] * c["cu2"] * cl) ** 2)
-        cos_s = c["su1"] * c["su2"] + c["cu1"] * c["cu2"] * cl
-        sigma = F.atan2(sin_s, cos_s)
-        sin_a = _safe_div(c["cu1"] * c["cu2"] * sl, sin_s)
-        cos2_a = 1 - sin_a * sin_a
-        cos_2sm = F.when(cos2_a == 0, F.lit(0.0)).otherwise(cos_s - 2 * c["su1"] * c["su2"] / cos2_a)
-        return sin_s, cos_s, sigma, sin_a, cos2_a, cos_2sm
-
-    def step(state, _):
-        c = state["c"]
-        sin_s, cos_s, sigma, sin_a, cos2_a, cos_2sm = terms(c, state["lam"])
-        cc = f / 16 * cos2_a * (4 + f * (4 - 3 * cos2_a))
-        lam = c["L"] + (1 - cc) * f * sin_a * (
-            sigma + cc * sin_s * (cos_2sm + cc * cos_s * (-1 + 2 * cos_2sm * cos_2sm)))
-        return F.struct(c.alias("c"), lam.alias("lam"))
-
-    def finish(state):
-        c = state["c"]
-        sin_s, cos_s, sigma, _, cos2_a, cos_2sm = terms(c, state["lam"])
-        u_sq = cos2_a * (WGS84_A ** 2 - WGS84_B ** 2) / (WGS84_B ** 2)
-        a_coef = 1 + u_sq / 16384 * (4096 + u_sq * (-768 + u_sq * (320 - 175 * u_sq)))
-        b_coef = u_sq / 1024 * (256 + u_sq * (-128 + u_sq * (74 - 47 * u_sq)))
-        d_sigma = b_coef * sin_s * (cos_2sm + b_coef / 4 * (
-            cos_s * (-1 + 2 * cos_2sm * cos_2sm)
-            - b_coef / 6 * cos_2sm * (-3 + 4 * sin_s * sin_s) * (-3 + 4 * cos_2sm * cos_2sm)))
-        return F.when(sin_s == 0, F.lit(0.0)).otherwise(WGS84_B * a_coef * (sigma - d_sigma))
-
-    init = F.struct(consts.alias("c"), big_l.alias("lam"))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(_ITERATIONS)), init, step, finish)
+def add_geodesic_distance(df: DataFrame, lon1: str, lat1: str, lon2: str, lat2: str,
+                          out: str = "dist") -> DataFrame:
+    """``df`` with ``out`` = ``geodesic_distance`` of the two points."""
+    return df.withColumn(out, geodesic_distance(lon1, lat1, lon2, lat2))
 
 
 def metres_per_degree_lower_bound(abs_lat_deg) -> Column:

@@ -4,7 +4,7 @@ An unpartitioned ``row_number()`` would pull every row into one task. Here
 rows are range-partitioned and sorted by the ordering key, each row gets its
 position inside its partition, and a per-partition offset (one row per
 partition, so its size is bounded by the partition count) is broadcast back.
-The tagged rows are checkpointed first so that the counting pass and the
+The tagged rows are written once first so that the counting pass and the
 numbering pass see the same partitions even if an executor is lost.
 """
 
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.session import shared_root
+from tessera.sources.sinks import materialize
 
 
 def dense_ids(df: DataFrame, order_by: list, id_col: str = "id", start: int | Column = 1,
@@ -23,13 +23,12 @@ def dense_ids(df: DataFrame, order_by: list, id_col: str = "id", start: int | Co
     Rows tying on ``order_by`` get consecutive numbers in an unspecified order.
     """
     spark = df.sparkSession
-    shared_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c) if isinstance(c, str) else c for c in order_by]
     tagged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
                 .withColumn("_part", F.spark_partition_id())
-                .withColumn("_pos", F.monotonically_increasing_id())
-                .checkpoint(eager=True))
+                .withColumn("_pos", F.monotonically_increasing_id()))
+    tagged = materialize(tagged, "dense-ids")
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"), F.min("_pos").alias("_first"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", "_first",

@@ -21,8 +21,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.geo import geodesic_distance, metres_per_degree_lower_bound, point_in_polygon
-from tessera.session import shared_root
+from tessera.functions.geo import add_geodesic_distance, metres_per_degree_lower_bound, point_in_polygon
+from tessera.sources.sinks import materialize
 
 _NEIGHBOURS = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1)]
 
@@ -43,12 +43,11 @@ def _grid_start(positions: DataFrame, lon: str, lat: str) -> tuple[float, float]
 def nearest_positions(positions: DataFrame, group: str, lon: str, lat: str) -> DataFrame:
     """For distinct ``(group, lon, lat)`` rows: ``dist`` to the nearest other position of the group.
 
-    Positions that are alone in their group are absent. Distances are
-    ellipsoidal metres from ``geodesic_distance``.
+    Also returns that neighbour as ``near_lon, near_lat`` (the smallest one
+    when several are equally near). Positions alone in their group are
+    absent. Distances are ellipsoidal metres from ``add_geodesic_distance``.
     """
-    spark = positions.sparkSession
-    shared_root(spark)
-    pts = positions.select(group, lon, lat).distinct()
+    pts = materialize(positions.select(group, lon, lat).distinct(), "nearest-points")
     cell, extent = _grid_start(pts, lon, lat)
     pending = pts
     found = []
@@ -65,16 +64,20 @@ def nearest_positions(positions: DataFrame, group: str, lon: str, lat: str) -> D
         pairs = probes.join(candidates, (F.col(group) == F.col("_g")) & (probes["_cx"] == candidates["_cx"])
                             & (probes["_cy"] == candidates["_cy"]))
         pairs = pairs.where((F.col(lon) != F.col("_lon2")) | (F.col(lat) != F.col("_lat2")))
-        best = pairs.groupBy(group, lon, lat).agg(
-            F.min(geodesic_distance(lon, lat, "_lon2", "_lat2")).alias("dist"))
+        pairs = add_geodesic_distance(pairs.select(group, lon, lat, "_lon2", "_lat2"), lon, lat, "_lon2", "_lat2", "_d")
+        nearest = F.min(F.struct(F.col("_d").alias("d"), F.col("_lon2").alias("x"), F.col("_lat2").alias("y")))
+        best = pairs.groupBy(group, lon, lat).agg(nearest.alias("_n")).select(
+            group, lon, lat, F.col("_n.d").alias("dist"),
+            F.col("_n.x").alias("near_lon"), F.col("_n.y").alias("near_lat"))
         bound = F.lit(cell) * metres_per_degree_lower_bound(F.abs(F.col(lat)) + cell)
         resolved = best if final else best.where(F.col("dist") <= bound)
         if final:
             found.append(resolved)
             break
-        resolved = resolved.checkpoint(eager=True)
+        resolved = materialize(resolved, "nearest-resolved")
         found.append(resolved)
-        pending = pending.join(resolved.select(group, lon, lat), [group, lon, lat], "left_anti").checkpoint(eager=True)
+        pending = materialize(pending.join(resolved.select(group, lon, lat), [group, lon, lat], "left_anti"),
+                              "nearest-pending")
         if pending.isEmpty():
             break
         cell = min(cell * 4, extent)

@@ -49,3 +49,15 @@ def write_lookup_layout(df: DataFrame, path: str, key: str, rows_per_file: int =
     n = files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (df.repartitionByRange(n, F.col(key)).sortWithinPartitions(key)
        .write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(path))
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to a new folder under the shared root and read it back.
+
+    Cuts the lineage like a reliable checkpoint but computes the input only
+    once, and a lost executor cannot change what later stages see.
+    """
+    from tessera.session import work_path
+    path = work_path(df.sparkSession, label)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
