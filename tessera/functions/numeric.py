@@ -33,3 +33,12 @@ def int_div(a, b) -> Column:
 def fail_if(condition: Column, message: str) -> Column:
     """A column that raises ``message`` on any row where ``condition`` holds."""
     return F.when(condition, F.raise_error(F.lit(message)))
+
+
+def exact_mean(c) -> Column:
+    """Mean of a decimal column as exact decimal division of its sum by its count.
+
+    Keeps 14 or more decimals, so rounding the result to cents matches
+    rounding the exact quotient.
+    """
+    return F.sum(col_(c)) / F.count(col_(c)).cast("decimal(20,0)")

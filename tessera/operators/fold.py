@@ -28,7 +28,7 @@ def ordered_fold(requests: DataFrame, key: str, seq: str, value: str, initial: D
                     .alias("_reqs")))
     start = initial.select(F.col(key), F.col(initial_value).alias("_start"))
     joined = grouped.join(start, key, "inner")
-    init = F.struct(F.col("_start").alias("cur"),
+    init = F.struct(F.col("_start").cast("long").alias("cur"),
                     F.array().cast("array<struct<s:long,old:long,new:long>>").alias("out"))
 
     def apply(acc, r):

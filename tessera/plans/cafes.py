@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.json_objects import nested_object_entries
-from tessera.functions.numeric import round_money
+from tessera.functions.numeric import exact_mean, round_money
 from tessera.operators.constraints import check_foreign_key, enum_violations, null_violations
 from tessera.operators.spatial import nearest_positions, points_in_polygons
 from tessera.session import work_path
@@ -104,7 +104,7 @@ def manager_turnover(reports: DataFrame, menus: DataFrame, top: int = 3) -> Data
 def top_by_type(reports: DataFrame, menus: DataFrame, top: int = 3) -> DataFrame:
     """Per type, the ``top`` (name, type) groups by mean check; NULL means rank first."""
     fact = sales_fact(reports, menus)
-    groups = fact.groupBy("name", "type").agg(F.avg("avg_check").alias("_avg"))
+    groups = fact.groupBy("name", "type").agg(exact_mean("avg_check").alias("_avg"))
     w = Window.partitionBy("type").orderBy(F.desc_nulls_first("_avg"), F.asc("name"))
     return (groups.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= top)
                   .select("name", "type", round_money("_avg").alias("avg")))
@@ -116,7 +116,7 @@ def year_over_year(reports: DataFrame, menus: DataFrame) -> DataFrame:
     2023 is removed before the comparison, so 2024 is compared with 2022.
     """
     fact = sales_fact(reports, menus).withColumn("year", F.year("report_date")).where(F.col("year") != 2023)
-    yearly = fact.groupBy("rkey", "name", "type", "year").agg(round_money(F.avg("avg_check")).alias("avg_check"))
+    yearly = fact.groupBy("rkey", "name", "type", "year").agg(round_money(exact_mean("avg_check")).alias("avg_check"))
     w = Window.partitionBy("rkey").orderBy("year")
     prev = F.lag("avg_check").over(w)
     with_prev = yearly.withColumn("prev_avg_check", prev)

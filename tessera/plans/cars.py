@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import iso_date, is_bad_iso_date, year_bounds
-from tessera.functions.numeric import fail_if, round_money
+from tessera.functions.numeric import exact_mean, fail_if, round_money
 from tessera.functions.text import auto_brand, auto_colour, auto_model
 from tessera.operators.constraints import duplicate_keys, null_violations
 from tessera.operators.dedupe import first_per_key
@@ -155,7 +155,7 @@ def brand_year_price(raw: DataFrame) -> DataFrame:
     """Mean price per brand and sale year, 2 decimals, sorted by brand then year."""
     fact = sales_fact(raw)
     return (fact.groupBy("brand", F.year("sale_date").alias("year"))
-                .agg(round_money(F.avg("price")).alias("price_avg"))
+                .agg(round_money(exact_mean("price")).alias("price_avg"))
                 .select(F.col("brand").alias("brand_name"), "year", "price_avg")
                 .orderBy(F.asc_nulls_last("brand_name"), F.asc_nulls_last("year")))
 
@@ -165,7 +165,7 @@ def monthly_price(raw: DataFrame, year: int = 2022) -> DataFrame:
     lo, hi = year_bounds(year)
     fact = sales_fact(raw).where((F.col("sale_date") >= lo) & (F.col("sale_date") < hi))
     return (fact.groupBy(F.month("sale_date").alias("month"))
-                .agg(round_money(F.avg("price")).alias("avg_price"))
+                .agg(round_money(exact_mean("price")).alias("avg_price"))
                 .select("month", F.lit(year).alias("year"), "avg_price")
                 .orderBy("month"))
 
