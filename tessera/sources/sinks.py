@@ -11,8 +11,15 @@ from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite",
-                partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as a Parquet table; ``overwrite`` is a repeatable full reload."""
+                partition_by: list[str] | None = None, one_file_per_partition: bool = False) -> None:
+    """Write ``df`` as a Parquet table; ``overwrite`` is a repeatable full reload.
+
+    ``one_file_per_partition`` shuffles rows by the partition columns first,
+    for small reports with many partitions (one file per folder instead of
+    one per task and folder); large tables keep their task layout.
+    """
+    if partition_by and one_file_per_partition:
+        df = df.repartition(*partition_by)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -33,7 +40,7 @@ def append_rows(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace only the partitions present in ``df``; other partitions stay as stored."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.repartition(*partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by).parquet(path))
 
 
@@ -61,3 +68,11 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     path = work_path(df.sparkSession, label)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system (local, HDFS or an object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
