@@ -19,6 +19,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, null_text: st
             .option("nullValue", null_text)
             .option("quote", '"').option("escape", '"')
             .option("multiLine", True)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("mode", "FAILFAST")
             .csv(path))
 
@@ -26,4 +27,5 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, null_text: st
 def write_csv(df: DataFrame, path: str, null_text: str = "null") -> None:
     """Write header CSV that ``read_csv`` reads back unchanged."""
     (df.write.mode("overwrite").option("header", True).option("nullValue", null_text)
-       .option("quote", '"').option("escape", '"').csv(path))
+       .option("quote", '"').option("escape", '"')
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
