@@ -74,7 +74,6 @@ def nearest_positions(positions: DataFrame, group: str, lon: str, lat: str) -> D
         if final:
             found.append(resolved)
             break
-        resolved = materialize(resolved, "nearest-resolved")
         found.append(resolved)
         pending = materialize(pending.join(resolved.select(group, lon, lat), [group, lon, lat], "left_anti"),
                               "nearest-pending")

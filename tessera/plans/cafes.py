@@ -67,18 +67,20 @@ def _fact_rows(reports: DataFrame, rests: DataFrame) -> DataFrame:
             .join(r, "name", "inner"))
 
 
+def _claims(reports: DataFrame, menus: DataFrame) -> DataFrame:
+    """Fact rows with ``_claims``: how many report rows meet on their (date, restaurant)."""
+    rows = _fact_rows(reports, restaurants(reports, menus))
+    return rows.withColumn("_claims", F.count(F.lit(1)).over(Window.partitionBy("report_date", "rkey")))
+
+
 def sales_fact(reports: DataFrame, menus: DataFrame) -> DataFrame:
     """Daily sales per restaurant, without keys claimed by two different report rows."""
-    rows = _fact_rows(reports, restaurants(reports, menus))
-    clash = rows.groupBy("report_date", "rkey").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-    return rows.join(clash.select("report_date", "rkey"), ["report_date", "rkey"], "left_anti")
+    return _claims(reports, menus).where(F.col("_claims") == 1).drop("_claims")
 
 
 def key_conflicts(reports: DataFrame, menus: DataFrame) -> DataFrame:
     """Fact rows dropped because two different report rows share their (date, restaurant)."""
-    rows = _fact_rows(reports, restaurants(reports, menus))
-    clash = rows.groupBy("report_date", "rkey").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-    return rows.join(clash.select("report_date", "rkey"), ["report_date", "rkey"], "left_semi")
+    return _claims(reports, menus).where(F.col("_claims") > 1).drop("_claims")
 
 
 def manager_tenure(reports: DataFrame, menus: DataFrame) -> DataFrame:

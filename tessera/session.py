@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 
 def build_session(master: str = "local[*]", app_name: str = "tessera",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Session with AQE, skew-join splitting and UTC time, UI off."""
+    """Session with AQE, skew-join splitting, footer-answered MIN/MAX/COUNT and UTC time, UI off."""
     builder = (
         SparkSession.builder.master(master).appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -28,6 +28,7 @@ def build_session(master: str = "local[*]", app_name: str = "tessera",
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        .config("spark.sql.parquet.aggregatePushdown", "true")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
