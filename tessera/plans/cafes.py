@@ -83,6 +83,19 @@ def key_conflicts(reports: DataFrame, menus: DataFrame) -> DataFrame:
     return _claims(reports, menus).where(F.col("_claims") > 1).drop("_claims")
 
 
+def position_drift(reports: DataFrame) -> DataFrame:
+    """Cafe names whose valid report rows give more than one distinct position.
+
+    Each distinct position becomes its own restaurant when normalising, so
+    these names are split; the first and last report dates bound the drift.
+    """
+    rows = clean_reports(reports)
+    per_name = rows.groupBy("cafe_name").agg(
+        F.count_distinct(F.struct("longitude", "latitude")).alias("positions"),
+        F.min("report_date").alias("first_report"), F.max("report_date").alias("last_report"))
+    return per_name.where(F.col("positions") > 1)
+
+
 def manager_tenure(reports: DataFrame, menus: DataFrame) -> DataFrame:
     """First to last report date of every (restaurant, manager) pair, as ``[start, end)``."""
     rests = restaurants(reports, menus).select(F.col("name").alias("cafe_name"), "rkey", F.col("name").alias("restaurant_name"))
@@ -288,6 +301,10 @@ def load_normalize_job(spark: SparkSession, source_dir: str, out_dir: str | None
     return load_normalized(spark, reports, menus, out_dir or work_path(spark, "cafe_tables"))
 
 
+def position_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return position_drift(load(spark, source_dir, "cafe_reports"))
+
+
 def manager_tenure_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return manager_tenure(*_inputs(spark, source_dir)).drop("rkey", "mkey")
 

@@ -119,6 +119,14 @@ def orders_load_validate(spark: SparkSession, orders: DataFrame, users: DataFram
     return checked.select("order_id", F.explode("_rules").alias("rule"))
 
 
+def device_orders(orders: DataFrame) -> DataFrame:
+    """Order rows and revenue per device label, labels compared without case or surrounding spaces."""
+    label = F.lower(F.trim(F.col("device_type")))
+    return (orders.groupBy(label.alias("device"))
+                  .agg(F.count(F.lit(1)).alias("orders"), F.sum("final_cost").cast("decimal(24,2)").alias("revenue"))
+                  .orderBy(F.desc("orders"), F.asc_nulls_last("device")))
+
+
 # --- statuses -------------------------------------------------------------------------------
 
 
@@ -447,6 +455,10 @@ def order_lookup_report(spark: SparkSession, source_dir: str, order_id: int = 1)
     return order_lookup(load(spark, source_dir, "food_orders"), order_id)
 
 
+def device_orders_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return device_orders(load(spark, source_dir, "food_orders"))
+
+
 def orders_today_report(spark: SparkSession, source_dir: str, as_of="2023-12-31") -> DataFrame:
     return orders_today(load(spark, source_dir, "food_orders"), as_of)
 

@@ -8,7 +8,6 @@ so that laptops and tests work without configuration.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -67,10 +66,11 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def work_path(spark: SparkSession, label: str) -> str:
-    """A new, unused folder path under the shared root for one job run."""
+    """A new, unused folder path under the shared root for one job run.
+
+    Nothing is created here: Spark's writers make the folders on whatever
+    file system the root names (``file:``, ``hdfs://``, ``s3a://`` ...).
+    """
     root = shared_root(spark)
     sep = "" if root.endswith("/") else "/"
-    path = f"{root}{sep}tessera/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(os.path.dirname(path), exist_ok=True)
-    return path
+    return f"{root}{sep}tessera/{label}-{uuid.uuid4().hex[:12]}"
