@@ -27,8 +27,25 @@ from tessera.sources.sinks import materialize
 _NEIGHBOURS = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1)]
 
 
-def _grid_start(positions: DataFrame, lon: str, lat: str) -> tuple[float, float]:
-    """(first cell size, extent) from one aggregated row of the positions."""
+# Most distinct positions one (group, cell) may hold in the first round, whose
+# 3x3 block join is quadratic in the cell's positions.
+CELL_CAPACITY = 64
+
+
+def _fullest_cell(positions: DataFrame, group: str, lon: str, lat: str, cell: float) -> int:
+    counts = positions.groupBy(group, F.floor(F.col(lon) / cell), F.floor(F.col(lat) / cell)).count()
+    return int(counts.agg(F.max("count")).first()[0] or 0)
+
+
+def _grid_start(positions: DataFrame, group: str, lon: str, lat: str) -> tuple[float, float]:
+    """(first cell size, extent): mean spacing, refined until no cell is crowded.
+
+    The first cell follows the mean density of the positions. Where a
+    cluster packs more than ``CELL_CAPACITY`` positions into one cell, the
+    cell shrinks until the fullest holds no more, so the first round's join
+    stays linear. Coarser rounds only see positions with no close
+    neighbour, which are spread out and meet few candidates each.
+    """
     row = positions.agg(
         F.count(F.lit(1)).alias("n"),
         (F.max(lon) - F.min(lon)).alias("w"), (F.max(lat) - F.min(lat)).alias("h")).first()
@@ -36,8 +53,13 @@ def _grid_start(positions: DataFrame, lon: str, lat: str) -> tuple[float, float]
     extent = max(w, h, 1e-9)
     if n <= 1:
         return extent, extent
-    cell = math.sqrt(max(w, 1e-9) * max(h, 1e-9) / n) * 2
-    return min(max(cell, extent / 4096), extent), extent
+    cell = min(math.sqrt(max(w, 1e-9) * max(h, 1e-9) / n) * 2, extent)
+    floor = extent * 1e-9
+    fullest = _fullest_cell(positions, group, lon, lat, cell)
+    while fullest > CELL_CAPACITY and cell > floor:
+        cell = max(cell / max(2.0, math.sqrt(fullest / CELL_CAPACITY)), floor)
+        fullest = _fullest_cell(positions, group, lon, lat, cell)
+    return cell, extent
 
 
 def nearest_positions(positions: DataFrame, group: str, lon: str, lat: str) -> DataFrame:
@@ -48,7 +70,7 @@ def nearest_positions(positions: DataFrame, group: str, lon: str, lat: str) -> D
     absent. Distances are ellipsoidal metres from ``add_geodesic_distance``.
     """
     pts = materialize(positions.select(group, lon, lat).distinct(), "nearest-points")
-    cell, extent = _grid_start(pts, lon, lat)
+    cell, extent = _grid_start(pts, group, lon, lat)
     pending = pts
     found = []
     while True:

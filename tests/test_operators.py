@@ -15,6 +15,7 @@ from tessera.operators.constraints import conflicting_keys, missing_references
 from tessera.operators.dedupe import first_per_key, insert_ignore
 from tessera.operators.fold import ordered_fold
 from tessera.operators.keys import continue_sequence, dense_ids
+from tessera.operators import spatial
 from tessera.operators.spatial import nearest_positions, points_in_polygons
 
 
@@ -98,6 +99,22 @@ def test_nearest_positions_equal_brute_force(spark):
     assert all(math.isclose(got[k], want[k], rel_tol=1e-9) for k in want)
 
 
+def test_a_dense_cluster_gets_a_finer_first_grid_and_exact_answers(spark):
+    rnd = random.Random(11)
+    cluster = {("a", 37.5 + i * 1e-6, 55.6 + j * 1e-6) for i in range(20) for j in range(20)}
+    spread = {("a", round(37.3 + rnd.random() * 0.6, 4), round(55.5 + rnd.random() * 0.4, 4)) for _ in range(60)}
+    df = spark.createDataFrame(sorted(cluster | spread), "g string, lon double, lat double")
+    cell, _ = spatial._grid_start(df, "g", "lon", "lat")
+    assert spatial._fullest_cell(df, "g", "lon", "lat", cell) <= spatial.CELL_CAPACITY
+    got = {(r.g, r.lon, r.lat): r.dist for r in nearest_positions(df, "g", "lon", "lat").collect()}
+    a, b = df.alias("a"), df.select(F.col("g").alias("g2"), F.col("lon").alias("lon2"), F.col("lat").alias("lat2"))
+    brute = (a.join(b, (F.col("g") == F.col("g2")) & ((F.col("lon") != F.col("lon2")) | (F.col("lat") != F.col("lat2"))))
+             .groupBy("g", "lon", "lat").agg(F.min(geo.geodesic_distance("lon", "lat", "lon2", "lat2")).alias("d")))
+    want = {(r.g, r.lon, r.lat): r.d for r in brute.collect()}
+    assert set(got) == set(want)
+    assert all(math.isclose(got[k], want[k], rel_tol=1e-9) for k in want)
+
+
 def test_point_in_polygon_with_a_hole(spark):
     outer = [{"lon": 0.0, "lat": 0.0}, {"lon": 4.0, "lat": 0.0}, {"lon": 4.0, "lat": 4.0}, {"lon": 0.0, "lat": 4.0}]
     hole = [{"lon": 1.0, "lat": 1.0}, {"lon": 2.0, "lat": 1.0}, {"lon": 2.0, "lat": 2.0}, {"lon": 1.0, "lat": 2.0}]
