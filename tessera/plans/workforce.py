@@ -56,11 +56,16 @@ def rate_requests(batches: DataFrame, batch_col: str = "batch", json_col: str =
                         F.col("_r.rate_change").cast("int").alias("rate_change"))
 
 
-def changed_rate(rate, change):
-    """``(rate div 100) * (100 + change)``, at least the floor; NULL when either is NULL."""
-    raised = int_div(rate, 100) * (100 + change)
-    return F.when(rate.isNull() | change.isNull(), F.lit(None).cast("long")) \
-        .otherwise(F.when(raised < RATE_FLOOR, F.lit(RATE_FLOOR)).otherwise(raised))
+def changed_rate(rate: int, change: int | None) -> int | None:
+    """``(rate div 100) * (100 + change)``, at least the floor; NULL when the change is NULL.
+
+    ``div`` truncates toward zero. Applied to one request at a time by the
+    ordered fold, since each result is the next request's rate.
+    """
+    if change is None:
+        return None
+    hundreds = abs(rate) // 100 if rate >= 0 else -(abs(rate) // 100)
+    return max(hundreds * (100 + change), RATE_FLOOR)
 
 
 def rate_changes(employees: DataFrame, requests: DataFrame) -> DataFrame:

@@ -138,3 +138,22 @@ def test_ordered_fold_equals_a_plain_loop(spark):
     for k, seq, v in reqs:
         assert got[(k, seq)] == (state[k], state[k] + 2 * v)
         state[k] += 2 * v
+
+
+def test_a_key_listed_twice_folds_once_per_listing_in_order(spark):
+    reqs = [("a", i, i % 7 - 3) for i in range(500)] + [("b", 1000, 5), ("z", 1, 9)]
+    df = spark.createDataFrame(reqs, "k string, seq long, v int").repartition(7)
+    init = spark.createDataFrame([("a", 100), ("a", 900), ("b", None)], "k string, s int")
+    out = ordered_fold(df, "k", "seq", "v", init, "s", lambda cur, v: max(cur * 2 // 2 + v, 0))
+    chains = {}
+    for r in out.orderBy("k", "seq").collect():
+        chains.setdefault((r.k, r.seq), []).append((r.old, r.new))
+    for start in (100, 900):
+        state = start
+        for _, seq, v in reqs[:500]:
+            new = max(state + v, 0)
+            assert (state, new) in chains[("a", seq)]
+            state = new
+    assert all(len(v) == 2 for k, v in chains.items() if k[0] == "a")
+    assert chains[("b", 1000)] == [(None, None)]
+    assert not any(k[0] == "z" for k in chains)
