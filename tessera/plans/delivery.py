@@ -142,8 +142,8 @@ def current_status(orders: DataFrame, statuses: DataFrame, names: DataFrame, use
     """A user's order rows with each status row at the order's latest status time."""
     mine = orders.where(F.col("user_id") == F.lit(user_id)).select("order_id", "order_dt", "final_cost")
     theirs = statuses.join(mine.select("order_id").distinct(), "order_id", "left_semi")
-    w = Window.partitionBy("order_id")
-    at_latest = theirs.withColumn("_latest", F.max("status_dt").over(w)).where(F.col("status_dt") == F.col("_latest"))
+    latest = theirs.groupBy("order_id").agg(F.max("status_dt").alias("_latest"))
+    at_latest = theirs.join(latest, "order_id").where(F.col("status_dt") == F.col("_latest"))
     return (mine.join(at_latest, "order_id")
                 .join(F.broadcast(names), "status_id")
                 .select("order_id", "order_dt", "final_cost", "status_name"))
