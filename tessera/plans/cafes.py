@@ -26,7 +26,7 @@ from tessera.operators.constraints import check_foreign_key, enum_violations, nu
 from tessera.operators.spatial import nearest_positions, points_in_polygons
 from tessera.session import work_path
 from tessera.sources import load
-from tessera.sources.sinks import store_and_reload, write_table
+from tessera.sources.sinks import materialize, store_and_reload, write_table
 
 # Allowed restaurant types, in declaration (and sort) order.
 CAFE_TYPES = ["coffee_shop", "restaurant", "bar", "pizzeria"]
@@ -184,12 +184,16 @@ def _position_groups(rests: DataFrame) -> DataFrame:
 
 
 def nearest_same_type(reports: DataFrame, menus: DataFrame) -> DataFrame:
-    """Per restaurant, metres to the nearest other restaurant of its type (0 when co-located)."""
-    rests = restaurants(reports, menus).select("rkey", "name", "type", "longitude", "latitude")
-    groups = _position_groups(rests)
-    near = nearest_positions(groups, "type", "longitude", "latitude")
-    located = rests.join(groups.select("type", "longitude", "latitude", "n"), ["type", "longitude", "latitude"]) \
-                   .join(near, ["type", "longitude", "latitude"], "left")
+    """Per restaurant, metres to the nearest other restaurant of its type (0 when co-located).
+
+    The restaurants are written once, since the position counts, the
+    neighbour search and the final join all read them.
+    """
+    rests = materialize(restaurants(reports, menus).select("name", "type", "longitude", "latitude"), "restaurants")
+    position = ["type", "longitude", "latitude"]
+    counts = rests.groupBy(*position).agg(F.count(F.lit(1)).alias("n"))
+    near = nearest_positions(counts, "type", "longitude", "latitude")
+    located = rests.join(counts, position).join(near, position, "left")
     dist = F.when(F.col("n") >= 2, F.lit(0.0)).otherwise(F.col("dist"))
     return located.select("name", "type", "longitude", "latitude", dist.alias("dist")).where(F.col("dist").isNotNull())
 
@@ -201,7 +205,7 @@ def closest_pair(reports: DataFrame, menus: DataFrame) -> DataFrame:
     found among each position's nearest neighbour, so no quadratic join is
     needed. Ties take the smallest ``(name_1, name_2, type)``.
     """
-    rests = restaurants(reports, menus).select("name", "type", "longitude", "latitude")
+    rests = materialize(restaurants(reports, menus).select("name", "type", "longitude", "latitude"), "restaurants")
     groups = _position_groups(rests)
     near = nearest_positions(groups, "type", "longitude", "latitude")
     co_located = groups.where(F.col("n") >= 2).select(
