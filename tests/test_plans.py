@@ -57,3 +57,24 @@ def test_no_cartesian_product_or_python_rows_in_heavy_jobs(spark, sf001):
         text = plan(df)
         assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_single_operator_jobs_keep_filters_at_the_scan_and_limit_before_the_shuffle(spark, sf001):
+    from tessera.plans import primitives
+    text = plan(primitives.first_quarter_mid_orders(spark, sf001))
+    assert "GreaterThanOrEqual(order_dt" in text and "LessThanOrEqual(final_cost" in text
+    assert "ReadSchema: struct<order_id:bigint,order_dt:timestamp_ntz,final_cost:decimal(14,2)>" in text
+    top = plan(primitives.largest_orders_per_city(spark, sf001))
+    assert top.count("WindowGroupLimit (") >= 2
+    assert "ReadSchema: struct<order_id:bigint,city_id:int,final_cost:decimal(14,2)>" in top
+    assert "ReadSchema: struct<order_id:bigint,order_dt:timestamp_ntz,final_cost:decimal(14,2)>" in plan(
+        primitives.order_amounts(spark, sf001))
+
+
+def test_rate_fold_streams_sorted_rows_without_collecting_a_key(spark):
+    from tessera.operators.fold import ordered_fold
+    reqs = spark.createDataFrame([("a", 1, 5), ("a", 2, -3)], "k string, seq long, v int")
+    init = spark.createDataFrame([("a", 1000)], "k string, s int")
+    text = plan(ordered_fold(reqs, "k", "seq", "v", init, "s", lambda cur, v: cur + v))
+    assert "MapInArrow" in text or "PythonMapInArrow" in text
+    assert "collect_list" not in text
