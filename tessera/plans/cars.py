@@ -171,12 +171,19 @@ def monthly_price(raw: DataFrame, year: int = 2022) -> DataFrame:
 
 
 def client_purchases(raw: DataFrame) -> DataFrame:
-    """Per client name, the ``brand model`` of every purchase joined by ``', '`` in binary order."""
+    """Per client name, the ``brand model`` of every purchase joined by ``', '`` in binary order.
+
+    Purchases are first counted per (client, car), which combines map-side;
+    each client then gathers only its distinct cars with their counts, and
+    the repeats are written back out in the joined text.
+    """
     fact = sales_fact(raw).where(F.col("client_name").isNotNull())
-    return (fact.groupBy(F.col("client_name").alias("person"))
-                .agg(F.array_join(F.array_sort(F.collect_list(F.concat("brand", F.lit(" "), "model"))), ", ")
-                     .alias("cars"))
-                .orderBy("person"))
+    per_car = (fact.groupBy(F.col("client_name").alias("person"), F.concat("brand", F.lit(" "), "model").alias("car"))
+                   .agg(F.count(F.lit(1)).cast("int").alias("n")))
+    cars = F.array_sort(F.collect_list(F.struct("car", "n")))
+    spelled = F.flatten(F.transform(cars, lambda c: F.array_repeat(c["car"], c["n"])))
+    return (per_car.groupBy("person").agg(F.array_join(spelled, ", ").alias("cars"))
+                   .orderBy("person"))
 
 
 def country_list_price(raw: DataFrame) -> DataFrame:
