@@ -659,7 +659,12 @@ WINDOW w AS (PARTITION BY cafe_name ORDER BY report_date NULLS LAST, avg_check N
 
 
 def cafe_check_changes(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each cafe's average check beside the one of its previous report (NULL on the first)."""
+    """Each cafe's average check beside the one of its previous report (NULL on the first).
+
+    Rows are made distinct before the window, so a cafe's window holds at
+    most one row per report day and check value: its size follows the
+    calendar, not the number of repeated report rows.
+    """
     rows = load(spark, source_dir, "cafe_reports").select("cafe_name", "report_date", "avg_check").distinct()
     w = Window.partitionBy("cafe_name").orderBy(F.asc_nulls_last("report_date"), F.asc_nulls_last("avg_check"))
     previous = F.lag("avg_check").over(w)
