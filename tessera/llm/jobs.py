@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.llm.fingerprints import near_duplicates
 from tessera.llm.line_frequency import quality_verdicts
+from tessera.llm.page_text import page_texts
+from tessera.llm.personal_data import personal_data
 from tessera.llm.phrase_index import benchmark_overlap
 from tessera.llm.site_spread import without_boilerplate
 from tessera.llm.source_mix import mixed_sources
+from tessera.llm.text_quality import quality_scores
+from tessera.llm.token_attribution import section_tokens
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -38,3 +42,23 @@ def source_mixture(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return near_duplicates(_table(spark, source_dir, "documents"))
+
+
+def text_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality score of every document, learned from the labelled ones."""
+    return quality_scores(_table(spark, source_dir, "documents"), _table(spark, source_dir, "labels"))
+
+
+def identifiers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Personal identifiers in every document."""
+    return personal_data(_table(spark, source_dir, "documents"))
+
+
+def line_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tokens of every line of every document."""
+    return section_tokens(_table(spark, source_dir, "documents"))
+
+
+def articles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Main text of every page."""
+    return page_texts(_table(spark, source_dir, "pages"))

@@ -30,7 +30,7 @@ _NO_CHARACTER = WHITE_SPACE | byte_set((0x80, 0xBF))
 _MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
-def _repeat_words(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+def repeat_words(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Words per text inside a window of five words that the text holds at least twice."""
     n, texts = len(hashes), len(first) - 1
     if n < WINDOW:
@@ -101,7 +101,7 @@ def _measure_piece(texts: Texts) -> dict[str, np.ndarray | pa.Array]:
         "word_chars": texts.per_text(~_NO_CHARACTER[texts.data]),
         "n_symbols": texts.per_text(_SYMBOLS[texts.data]),
         "n_dup_lines": np.bincount(line_owner[again], minlength=len(texts)),
-        "n_repeat_words": _repeat_words(raw, first),
+        "n_repeat_words": repeat_words(raw, first),
         "lines": pa.ListArray.from_arrays(pa.array(line_offsets), entries),
     }
 

@@ -73,8 +73,9 @@ def without_boilerplate(docs: DataFrame, text: str = "text", site: str = "source
     treated alike; an empty table gives no rows.
     """
     lines = materialize(site_lines(docs, text, site, min_words), "site-lines")
-    cut = (lines.select("text_key", "line").join(boilerplate_lines(lines, min_sites), "line", "left_semi")
-           .groupBy("text_key").agg(F.collect_set("line").alias("_cut")))
+    # Stored, so that the join below may split the partition of a text with very many copies.
+    cut = materialize(lines.select("text_key", "line").join(boilerplate_lines(lines, min_sites), "line", "left_semi")
+                      .groupBy("text_key").agg(F.collect_set("line").alias("_cut")), "cut-lines")
     parts = F.split(F.col(text), "\n")
     kept = F.filter(parts, lambda x: ~(F.array_contains("_cut", _line_hash(x)) & _is_long(x, min_words)))
     joined = docs.withColumn("_key", F.xxhash64(text)).join(cut, F.col("_key") == F.col("text_key"), "left")
