@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.llm.fingerprints import near_duplicates
+from tessera.llm.language_model import text_scores
 from tessera.llm.line_frequency import quality_verdicts
 from tessera.llm.page_text import page_texts
 from tessera.llm.personal_data import personal_data
@@ -62,3 +63,8 @@ def line_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
 def articles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Main text of every page."""
     return page_texts(_table(spark, source_dir, "pages"))
+
+
+def language_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log probability of every document under a language model of the documents not held out."""
+    return text_scores(_table(spark, source_dir, "documents"))
