@@ -50,6 +50,8 @@ _FORMATS = (
     _Format("number", "[0-9][0-9 ()./-]{5}", None, "", r"(?<![0-9A-Za-z+.-])\(?[0-9][0-9 ()./-]{5,}(?<=[0-9])(?![0-9A-Za-z@])"),
     _Format("address", "[(\\[]at[)\\]]", None, "", r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++ ?[(\[]at[)\]] ?[A-Za-z0-9-]+[A-Za-z0-9. ()\[\]-]*\.?[A-Za-z]{2,}"),
 )
+#: What any match holds.
+_SIGNS = r"[0-9@]|[(\[]at"
 
 
 def _digits(value: Column) -> Column:
@@ -89,7 +91,7 @@ def format_matches(docs: DataFrame, text: str, row: Column) -> DataFrame:
 
     Positions are in code points, the end exclusive. Rows with equal ``row`` are taken as one.
     """
-    every = F.when(F.col(text).rlike("[0-9@]|[(\\[]at"), F.concat(*[_matches(F.col(text), form) for form in _FORMATS]))
+    every = F.when(F.col(text).rlike(_SIGNS), F.concat(*[_matches(F.col(text), form) for form in _FORMATS]))
     found = docs.select(row.alias("row"), F.explode(every).alias("m"))
     upto = Window.partitionBy("row", "kind").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
     return (found.select("row", "m.*").dropDuplicates(["row", "kind", "place"])
@@ -116,7 +118,7 @@ def contextual_matches(docs: DataFrame, text: str, row: Column, matches: DataFra
     """(row, kind, start, end) of identifiers that only their context reveals.
 
     A pattern needs ``min_seeds`` different known identifiers behind it, and ``min_share`` of its
-    places in texts with identifiers must hold one of the kind. Places with an identifier that is
+    places in texts with digits or an @ must hold one of the kind. Places with an identifier that is
     still undecided count neither way. Later rounds also learn from what earlier ones found.
     """
     known, open_ = matches.where("known"), matches.where("kind in ('number', 'address')")
@@ -125,9 +127,8 @@ def contextual_matches(docs: DataFrame, text: str, row: Column, matches: DataFra
     words = F.filter(F.split("before", r"\s+"), lambda w: w != "")
     edges = materialize(known.unionByName(open_).withColumn("pattern", F.explode(_patterns(words))).drop("before"), "patterns")
 
-    # How often each pattern's words stand anywhere in the texts that hold identifiers.
-    texts = docs.select(row.alias("row"), F.split(F.lower(text), r"\s+").alias("w")).join(
-        known.select("row").distinct(), "row", "left_semi")
+    # How often each pattern's words stand anywhere in the texts that may hold identifiers.
+    texts = docs.where(F.col(text).rlike(_SIGNS)).select(F.split(F.lower(text), r"\s+").alias("w"))
     n_grams = F.concat(F.col("w"), F.transform(F.sequence(F.lit(1), F.greatest(F.size("w") - 1, F.lit(1))),
                                                lambda i: F.array_join(F.slice("w", i, F.lit(2)), " ")))
     seeded = edges.where("known").groupBy("pattern").agg(F.countDistinct("value").alias("seeds")).where(F.col("seeds") >= min_seeds)
