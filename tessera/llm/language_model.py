@@ -26,6 +26,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,9 +37,9 @@ CONTEXTS = 1 << 16
 END = np.uint64(0x5851F42D4C957F2D)
 START = 1
 FREQUENT_SHARE = 1000
-PIECE_BYTES = 1 << 23
+PIECE_BYTES = 1 << 22
 #: Words that one block should hold; the number of blocks follows from the corpus.
-BLOCK_WORDS = 4_000_000
+BLOCK_WORDS = 1_000_000
 
 
 @dataclass
@@ -74,6 +75,17 @@ def _runs(ordered: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])) if len(ordered) else np.zeros(0, int)
 
 
+def _squeezed(values: np.ndarray) -> bytes:
+    """Compressed integers, their low bytes first and then their high ones, which are mostly equal."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
+    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
+
+
+def _restored(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8)
+    return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
 def _packed(columns: dict[str, list[bytes]], keys: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(keys.astype(np.int32)), *(pa.array(x, pa.binary()) for x in columns.values())],
                                       ["block", *columns])
@@ -152,9 +164,10 @@ def _dealt(docs: DataFrame, text: str, learn: Column, row: Column, frequent: np.
                     at = _runs(word[part])
                     used, local = np.unique(text_[part], return_inverse=True)
                     for name, x in (("words", word[part][at]), ("sizes", np.diff(np.append(at, len(part))).astype(np.int32)),
-                                    ("contexts", context[part]), ("texts", local.astype(np.uint16 if len(used) <= 1 << 16 else np.int32)),
                                     ("rows", rows[used]), ("learned", learned[used])):
                         columns[name].append(x.tobytes())
+                    columns["contexts"].append(_squeezed(context[part]))
+                    columns["texts"].append(_squeezed(np.diff(local.astype(np.uint32), prepend=np.uint32(0))))
                 yield _packed(columns, block[order[cuts[:-1]]])
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,17 +195,16 @@ class _Block:
             return np.frombuffer(b"".join(parts[name]), kind)
 
         words = np.repeat(joined("words", np.uint64), joined("sizes", np.int32))
-        self.context = joined("contexts", np.uint16).astype(np.int64)
+        context = np.concatenate([_restored(x, np.uint16) for x in parts["contexts"]])
         sizes = [len(x) // 8 for x in parts["rows"]]
-        texts = [np.frombuffer(x, np.uint16 if n <= 1 << 16 else np.int32).astype(np.int64) + shift
-                 for x, n, shift in zip(parts["texts"], sizes, np.cumsum(sizes) - sizes)]
+        texts = [np.cumsum(_restored(x, np.uint32), dtype=np.uint32).astype(np.int64) + shift
+                 for x, shift in zip(parts["texts"], np.cumsum(sizes) - sizes)]
         self.rows, place = np.unique(joined("rows", np.int64), return_inverse=True)
         self.text = place[np.concatenate(texts)]
         learned = np.zeros(len(self.rows), bool)
         learned[place] = joined("learned", bool)
         self.words, self.word = np.unique(words, return_inverse=True)
-        key = self.word * CONTEXTS + self.context
-        self.pairs, self.pair = np.unique(key, return_inverse=True)
+        self.pairs, self.pair = np.unique(self.word * CONTEXTS + context, return_inverse=True)
         self.count = np.bincount(self.pair[learned[self.text]], minlength=len(self.pairs))
         self.pair_word, self.pair_context = self.pairs // CONTEXTS, self.pairs % CONTEXTS
 
@@ -318,8 +330,14 @@ def text_scores(docs: DataFrame, text: str = "text", key: str = "doc_id", held_o
     second = spark.sparkContext.broadcast(Totals(tokens, vocabulary, customers, tables, totals.frequent,
                                                  totals.frequent_counts, frequent_tables, float(tables.sum())))
 
+    def added(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        """The sums of several blocks by text."""
+        rows, place = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
+        sums = np.concatenate([p[1] for p in parts], 1)
+        return rows, np.stack([np.bincount(place, x, len(rows)) for x in sums])
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = second.value
+        known, parts = second.value, []
         for batch in batches:
             for i in range(len(batch)):
                 block = _Block(batch, i)
@@ -334,16 +352,35 @@ def text_scores(docs: DataFrame, text: str = "text", key: str = "doc_id", held_o
                 if len(known.frequent):
                     uses = np.where(seating.is_frequent, known.frequent_counts[seating.place], uses)
                 base = np.log10((uses + 0.5) / (known.tokens + 0.5 * (known.vocabulary + 1)))
-                n = len(block.rows)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(block.rows), pa.array(np.bincount(block.text, minlength=n)),
-                     pa.array(np.bincount(block.text, uses[block.word] > 0, n).astype(np.int64)),
-                     pa.array(np.bincount(block.text, base[block.word], n)),
-                     pa.array(np.bincount(block.text, np.log10(mean)[block.pair], n))],
-                    ["_row", "n_tokens", "n_known", "base_score", "score"])
-
-    sums = stored.mapInArrow(score, "_row bigint, n_tokens bigint, n_known bigint, base_score double, score double")
-    sums = sums.groupBy("_row").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")])
+                values = (np.ones(len(uses))[block.word], uses[block.word] > 0, base[block.word], np.log10(mean)[block.pair])
+                parts.append((block.rows, np.stack([np.bincount(block.text, x, len(block.rows)) for x in values])))
+                parts = [added(parts)]
+        for rows, sums in parts:
+            group = (rows.view(np.uint64) % np.uint64(blocks)).astype(np.int64)
+            order = np.argsort(group, kind="stable")
+            cuts = np.append(_runs(group[order]), len(order))
+            packs = [(rows[p], sums[:, p]) for p in (order[i:j] for i, j in zip(cuts, cuts[1:]))]
+            yield _packed({"rows": [_squeezed(np.diff(r, prepend=0)) for r, _ in packs],
+                           "counts": [_squeezed(x[:2].astype(np.uint32).ravel()) for _, x in packs],
+                           "scores": [x[2:].astype(np.float32).tobytes() for _, x in packs]}, group[order[cuts[:-1]]])
+
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = []
+        for batch in batches:
+            for rows, counts, scores in zip(*(batch.column(c).to_pylist() for c in ("rows", "counts", "scores"))):
+                parts.append((np.cumsum(_restored(rows, np.int64)), np.concatenate(
+                    [_restored(counts, np.uint32).reshape(2, -1), np.frombuffer(scores, np.float32).reshape(2, -1)]).astype(float)))
+                if len(parts) > 500:
+                    parts = [added(parts)]
+        if parts:
+            rows, sums = added(parts)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(rows), *(pa.array(x.astype(np.int64)) for x in sums[:2]), *map(pa.array, sums[2:])],
+                ["_row", "n_tokens", "n_known", "base_score", "score"])
+
+    # A text has words in many blocks, so its partial sums travel packed by group of texts.
+    sums = (stored.mapInArrow(score, "block int, rows binary, counts binary, scores binary").repartition(blocks, "block")
+            .mapInArrow(total, "_row bigint, n_tokens bigint, n_known bigint, base_score double, score double"))
     rows = docs.select(key, held_out.alias("held_out"), row.alias("_row"))
     copies = rows.groupBy("_row").agg(F.count("*").alias("_copies"))
     return (rows.join(sums.join(copies, "_row"), "_row")

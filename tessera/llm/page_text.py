@@ -70,6 +70,8 @@ class _Page:
             self.texts.append((self._open[-1], self._block, html.unescape(text)))
 
     def _start(self, name: str, attributes: str) -> None:
+        if name == "br":
+            self._add_text("\n")
         if name in _BLOCK:
             self._block += 1
             self._end_implied({"p"})
