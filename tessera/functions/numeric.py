@@ -19,15 +19,9 @@ def round_int(c) -> Column:
 
 
 def int_div(a, b) -> Column:
-    """Integer division truncating toward zero, as ``integer / integer``.
-
-    ``a - a % b`` is an exact multiple of ``b`` (the remainder keeps the
-    dividend's sign), so the quotient is exact in decimal arithmetic.
-    """
-    a = col_(a).cast("long")
+    """Integer division truncating toward zero, as ``integer / integer``."""
     b = b if isinstance(b, Column) else F.lit(b)
-    b = b.cast("long")
-    return ((a - a % b).cast("decimal(38,0)") / b.cast("decimal(38,0)")).cast("long")
+    return F.call_function("div", col_(a).cast("long"), b.cast("long"))
 
 
 def fail_if(condition: Column, message: str) -> Column:

@@ -71,14 +71,18 @@ def nearest_positions(positions: DataFrame, group: str, lon: str, lat: str) -> D
     """
     pts = materialize(positions.select(group, lon, lat).distinct(), "nearest-points")
     cell, extent = _grid_start(pts, group, lon, lat)
+    # Longitudes 180 and -180 meet: each position is also a candidate one turn further on.
+    x = F.col(lon)
+    turned = pts.select(group, lon, lat, F.explode(F.array(x, x - F.signum(x) * 360)).alias("_x")).where(
+        F.col("_x").between(-180 - extent, 180 + extent)) if extent > 180 else pts.select(group, lon, lat, x.alias("_x"))
     pending = pts
     found = []
     while True:
         final = cell >= extent
         keyed = pending.select(group, lon, lat,
                                F.floor(F.col(lon) / cell).alias("_cx"), F.floor(F.col(lat) / cell).alias("_cy"))
-        candidates = pts.select(F.col(group).alias("_g"), F.col(lon).alias("_lon2"), F.col(lat).alias("_lat2"),
-                                F.floor(F.col(lon) / cell).alias("_cx"), F.floor(F.col(lat) / cell).alias("_cy"))
+        candidates = turned.select(F.col(group).alias("_g"), F.col(lon).alias("_lon2"), F.col(lat).alias("_lat2"),
+                                   F.floor(F.col("_x") / cell).alias("_cx"), F.floor(F.col(lat) / cell).alias("_cy"))
         shifts = F.explode(F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
                                      for dx, dy in _NEIGHBOURS]))
         probes = keyed.select("*", shifts.alias("_s")).select(

@@ -61,26 +61,29 @@ def managers(reports: DataFrame) -> DataFrame:
     return rows.withColumn("mkey", F.sha2(F.to_json(F.struct("name", "phone")), 256))
 
 
-def _fact_rows(reports: DataFrame, rests: DataFrame) -> DataFrame:
-    r = rests.select("rkey", "name", "type", "longitude", "latitude")
-    return (clean_reports(reports).select("report_date", F.col("cafe_name").alias("name"), "avg_check")
-            .join(r, "name", "inner"))
+def _daily_reports(reports: DataFrame) -> DataFrame:
+    """The checks reported per (date, cafe name).
+
+    Every restaurant of a name gets all of the name's reports, so a date that
+    has two rows for the name has them for each of its restaurants.
+    """
+    return (clean_reports(reports).groupBy("report_date", F.col("cafe_name").alias("name"))
+            .agg(F.collect_list(F.struct("avg_check")).alias("_checks")))
 
 
-def _claims(reports: DataFrame, menus: DataFrame) -> DataFrame:
-    """Fact rows with ``_claims``: how many report rows meet on their (date, restaurant)."""
-    rows = _fact_rows(reports, restaurants(reports, menus))
-    return rows.withColumn("_claims", F.count(F.lit(1)).over(Window.partitionBy("report_date", "rkey")))
+def _per_restaurant(daily: DataFrame, reports: DataFrame, menus: DataFrame) -> DataFrame:
+    places = restaurants(reports, menus).select("rkey", "name", "type", "longitude", "latitude")
+    return daily.select("name", "report_date", F.inline("_checks")).join(places, "name")
 
 
 def sales_fact(reports: DataFrame, menus: DataFrame) -> DataFrame:
     """Daily sales per restaurant, without keys claimed by two different report rows."""
-    return _claims(reports, menus).where(F.col("_claims") == 1).drop("_claims")
+    return _per_restaurant(_daily_reports(reports).where(F.size("_checks") == 1), reports, menus)
 
 
 def key_conflicts(reports: DataFrame, menus: DataFrame) -> DataFrame:
     """Fact rows dropped because two different report rows share their (date, restaurant)."""
-    return _claims(reports, menus).where(F.col("_claims") > 1).drop("_claims")
+    return _per_restaurant(_daily_reports(reports).where(F.size("_checks") > 1), reports, menus)
 
 
 def position_drift(reports: DataFrame) -> DataFrame:
@@ -101,11 +104,10 @@ def manager_tenure(reports: DataFrame, menus: DataFrame) -> DataFrame:
     rests = restaurants(reports, menus).select(F.col("name").alias("cafe_name"), "rkey", F.col("name").alias("restaurant_name"))
     mans = managers(reports).select(F.col("name").alias("manager"), "mkey",
                                     F.col("name").alias("manager_name"), F.col("phone").alias("manager_phone"))
-    rows = (clean_reports(reports).select("report_date", "cafe_name", "manager")
-            .join(rests, "cafe_name", "inner").join(mans, "manager", "inner"))
-    return (rows.groupBy("rkey", "mkey", "restaurant_name", "manager_name", "manager_phone")
-                .agg(F.min("report_date").alias("period_start"),
-                     F.date_add(F.max("report_date"), 1).alias("period_end")))
+    periods = clean_reports(reports).groupBy("cafe_name", "manager").agg(
+        F.min("report_date").alias("period_start"), F.date_add(F.max("report_date"), 1).alias("period_end"))
+    return (periods.join(rests, "cafe_name").join(mans, "manager")
+            .select("rkey", "mkey", "restaurant_name", "manager_name", "manager_phone", "period_start", "period_end"))
 
 
 def manager_turnover(reports: DataFrame, menus: DataFrame, top: int = 3) -> DataFrame:

@@ -227,15 +227,17 @@ def required_field_violations(raw: DataFrame) -> DataFrame:
 def date_migration(spark: SparkSession, staging_path: str) -> DataFrame:
     """List raw rows whose text date cannot convert; with none, retype the staging table.
 
-    The staging table at ``staging_path`` is rewritten (as a new snapshot
-    next to it, then swapped in by path) only when every value converts.
+    The staging table at ``staging_path`` is rewritten with typed dates only
+    when every value converts; the typed rows stay in ``staging_path`` + ``_typed`` too.
     Returns the bad rows, which is empty after a successful migration.
     """
     staged = spark.read.parquet(staging_path)
     bad = staged.where(is_bad_iso_date("date")).select("id", "date")
     if bad.isEmpty():
         converted = staged.withColumn("date", iso_date("date"))
-        write_table(converted, staging_path + "_typed")
+        # A table cannot replace the one it is read from, so the typed rows are stored beside it first.
+        write_table(store_and_reload(spark, converted, staging_path + "_typed"), staging_path)
+        return spark.createDataFrame([], bad.schema)
     return bad
 
 

@@ -21,7 +21,7 @@ from tessera.operators.constraints import conflicting_keys, missing_references,
 from tessera.operators.keys import continue_sequence
 from tessera.session import work_path
 from tessera.sources import load
-from tessera.sources.sinks import (append_rows, materialize, overwrite_partitions, store_and_reload,
+from tessera.sources.sinks import (append_rows, materialize, store_and_reload,
                                    write_lookup_layout, write_table)
 
 PAID = 2
@@ -86,7 +86,7 @@ def city_ranking(orders: DataFrame, cities: DataFrame, start, end) -> DataFrame:
     """Cities by total final cost of orders in ``[start, end)``, ranked 1, 2, ..."""
     window = orders.where((F.col("order_dt") >= as_timestamp(start)) & (F.col("order_dt") < as_timestamp(end)))
     per_city = window.groupBy("city_id").agg(F.sum("final_cost").alias("_sum"))
-    named = per_city.join(F.broadcast(cities.select("city_id", "city_name")), "city_id")
+    named = per_city.join(cities.select("city_id", "city_name"), "city_id")
     totals = named.groupBy("city_name").agg(F.sum("_sum").cast("decimal(24,2)").alias("sum"))
     w = Window.orderBy(F.desc_nulls_last("sum"), F.asc("city_name"))
     return totals.select(F.row_number().over(w).alias("rank"), "city_name", "sum")
@@ -145,7 +145,7 @@ def current_status(orders: DataFrame, statuses: DataFrame, names: DataFrame, use
     latest = theirs.groupBy("order_id").agg(F.max("status_dt").alias("_latest"))
     at_latest = theirs.join(latest, "order_id").where(F.col("status_dt") == F.col("_latest"))
     return (mine.join(at_latest, "order_id")
-                .join(F.broadcast(names), "status_id")
+                .join(names, "status_id")
                 .select("order_id", "order_dt", "final_cost", "status_name"))
 
 
@@ -274,7 +274,8 @@ def _valid_on(prices: DataFrame, as_of) -> DataFrame:
 def restaurant_avg_price(dishes: DataFrame, prices: DataFrame, fragment: str, as_of) -> DataFrame:
     """Mean price of one restaurant's dishes valid on ``as_of`` (rest_id contains ``fragment``)."""
     chosen = dishes.where(F.col("rest_id").contains(fragment)).select(F.col("object_id").alias("dishes_id"))
-    return _valid_on(prices, as_of).join(chosen, "dishes_id").agg(F.avg("price").cast("double").alias("avg"))
+    return _valid_on(prices, as_of).join(chosen, "dishes_id").agg(
+        (F.sum("price") / F.count("price")).cast("double").alias("avg"))
 
 
 def restaurant_avg_price_all(dishes: DataFrame, prices: DataFrame, as_of) -> DataFrame:
@@ -306,8 +307,8 @@ def category_avg_price(dishes: DataFrame, prices: DataFrame) -> DataFrame:
     current = prices.where(F.col("date_end").isNull()).select("dishes_id", "price")
     flags = dishes.select(F.col("object_id").alias("dishes_id"), "fish", "meat", "spicy")
     joined = current.join(flags, "dishes_id")
-    sums = joined.agg(*[F.avg(F.when(F.col(flag) == 1, F.col("price"))).cast("double").alias(flag)
-                        for _, flag in CATEGORY_LABELS])
+    priced = {flag: F.when(F.col(flag) == 1, F.col("price")) for _, flag in CATEGORY_LABELS}
+    sums = joined.agg(*[(F.sum(p) / F.nullif(F.count(p), F.lit(0))).cast("double").alias(flag) for flag, p in priced.items()])
     pairs = ", ".join(f"'{label}', `{flag}`" for label, flag in CATEGORY_LABELS)
     stacked = sums.selectExpr(f"stack({len(CATEGORY_LABELS)}, {pairs}) AS (label, avg)")
     return stacked.orderBy(F.asc_nulls_last("avg"))
@@ -393,7 +394,9 @@ def refresh_age_preferences(spark: SparkSession, orders: DataFrame, items: DataF
     if is_finished:
         lo, hi = _day_range(day)
         one_day = orders.where((F.col("order_dt") >= lo.cast("timestamp_ntz")) & (F.col("order_dt") < hi.cast("timestamp_ntz")))
-        overwrite_partitions(age_preferences(one_day, items, dishes, users, as_of), store_path, ["day"])
+        items = items.join(one_day.select("order_id"), "order_id", "left_semi")
+        # Written to the day's own folder, so a day that has become empty loses its old rows too.
+        write_table(age_preferences(one_day, items, dishes, users, as_of).drop("day").coalesce(1), f"{store_path}/day={day}")
     stored = spark.read.parquet(store_path)
     return stored.where(F.col("day") == d).select("day", "age", "spicy", "fish", "meat")
 
@@ -511,9 +514,11 @@ def users_key_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def users_migration_job(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The converted users; the typed table is rewritten only when no row fails."""
-    converted, _ = users_migration(spark, load(spark, source_dir, "app_users"),
-                                          out_dir or work_path(spark, "users_migration"))
+    """The typed users; stops when a value cannot convert, once the failing rows are stored."""
+    out_dir = out_dir or work_path(spark, "users_migration")
+    converted, failures = users_migration(spark, load(spark, source_dir, "app_users"), out_dir)
+    if not failures.isEmpty():
+        raise ValueError(f"some ids or birth dates cannot convert; see {out_dir}/failures")
     return converted
 
 
@@ -562,7 +567,9 @@ def age_preferences_refresh_job(spark: SparkSession, source_dir: str, day="2023-
     tables = _t(spark, source_dir, "food_orders", "order_items", "dishes", "app_users")
     if store_path is None:
         store_path = work_path(spark, "age_preferences_store")
-        write_table(age_preferences(*tables, as_of), store_path, partition_by=["day"], one_file_per_partition=True)
+        finished = tables[0].where(F.col("order_dt") < as_timestamp(as_of))
+        write_table(age_preferences(finished, *tables[1:], as_of), store_path, partition_by=["day"],
+                    one_file_per_partition=True)
     return refresh_age_preferences(spark, *tables, store_path, day, as_of)
 
 

@@ -118,8 +118,14 @@ def history_rows(employees: DataFrame, changes: DataFrame, as_of) -> DataFrame:
 
 
 def record_history(spark: SparkSession, rows: DataFrame, history_path: str, first_run: bool) -> DataFrame:
-    """Number history rows after the stored ones and append them; returns the appended rows."""
+    """Number history rows after the stored ones and append them; returns the appended rows.
+
+    Seed rows are appended only for employees without any stored row.
+    """
     stored = spark.read.parquet(history_path) if not first_run else None
+    if stored is not None:
+        seeds = F.col("order") == -1
+        rows = rows.where(~seeds).unionByName(rows.where(seeds).join(stored.select("employee_id"), "employee_id", "left_anti"))
     numbered = continue_sequence(rows, stored, "id", ["from_date", "order", "employee_id"])
     result = numbered.select("id", "employee_id", F.col("rate").cast("int").alias("rate"), "from_date", "order")
     append_rows(result, history_path)

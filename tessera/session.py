@@ -15,11 +15,13 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", app_name: str = "tessera",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Session with AQE, skew-join splitting, footer-answered MIN/MAX/COUNT and UTC time, UI off."""
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+    """Session with AQE, skew-join splitting, footer-answered MIN/MAX/COUNT and UTC time, UI off.
+
+    On a cluster, shuffle partitions keep the cluster's own setting unless given.
+    """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -29,6 +31,8 @@ def build_session(master: str = "local[*]", app_name: str = "tessera",
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
         .config("spark.sql.parquet.aggregatePushdown", "true")
     )
+    if shuffle_partitions or master.startswith("local"):
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions or 8))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

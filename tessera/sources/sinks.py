@@ -20,7 +20,8 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
     """
     if partition_by and one_file_per_partition:
         df = df.repartition(*partition_by)
-    writer = df.write.mode(mode)
+    # A full reload replaces every partition, whatever the session's own mode is.
+    writer = df.write.mode(mode).option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -38,12 +39,6 @@ def append_rows(df: DataFrame, path: str, partition_by: list[str] | None = None)
     write_table(df, path, "append", partition_by)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace only the partitions present in ``df``; other partitions stay as stored."""
-    (df.repartition(*partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_by).parquet(path))
-
-
 def write_lookup_layout(df: DataFrame, path: str, key: str, rows_per_file: int = 200_000,
                         files: int | None = None) -> None:
     """Cluster rows by ``key`` so a point lookup reads few files.
