@@ -172,11 +172,11 @@ def test_identifiers_by_format_and_context(spark):
     # Made-up identifiers, among them broken ones.
     rows = [(i, f"please call me +1 (017) 555-77{i:02d} today") for i in range(10)]
     rows += [(100, "you can call me 555-771-2234 now"), (101, "the 555-771-2234 cat"), (102, None),
-             (103, "é a@b.c_d@e.f 1.2.3.4.5 256.1.1.1 4111 1111-1111 1111, 4111111111111112")]
+             (103, "é a@b.c_d@e.f 1.2.3.4.5 256.1.1.1; 4111 1111-1111 1111, 4111111111111112")]
     got = {r.doc_id: r for r in personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got[0].spans == "phone:15:32" and got[100].spans == "phone:16:28"
     assert got[101].spans == got[102].spans == ""
-    assert got[103].spans == "email:2:7,email:7:13,ip:14:21,card:34:53"
+    assert got[103].spans == "email:2:7,email:7:13,ip:14:21,card:35:54"
     assert got[103].base_sha256 == hashlib.sha256(got[103].spans.encode()).hexdigest()
 
 
