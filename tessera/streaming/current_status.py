@@ -1,92 +1,77 @@
 """Current order status kept up to date from a stream of status rows.
 
-State per order is small and fixed: the latest status time seen and the
-status ids at that time. A row later than the state replaces it, a row at
-the same time adds its status id, and an earlier (late) row changes
-nothing, so repeats and late arrivals are harmless. The stateful step is
-``applyInPandasWithState``: rows arrive per order as Arrow batches, so even
-an order with very many rows never has to fit in memory at once.
-
-Every micro-batch writes the orders it changed into its own folder
-``batch=<id>`` (replaced if the batch is replayed after a failure); the
-current table is, per order, the rows of its latest batch.
+Each micro-batch is reduced to its latest rows per order and written as a
+change set of its own (replaced if the batch is replayed after a failure).
+``merge_changes`` folds the change sets into the current table. An order keeps
+the status rows of its latest time, ties included, so a late row, a repeated
+row or a repeated merge changes nothing, and the stream needs no state of its
+own beside its checkpoint.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
+from functools import reduce
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from tessera.plans.delivery import latest_statuses
+from tessera.sources.sinks import table_exists
 
 STATUS_SCHEMA = T.StructType([
     T.StructField("order_id", T.LongType()),
     T.StructField("status_id", T.IntegerType()),
     T.StructField("status_dt", T.TimestampNTZType()),
 ])
-_OUT = "order_id long, status_id int, status_dt timestamp_ntz"
-_STATE = "latest_us long, ids array<int>"
-
-
-def _merge(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    latest, ids = (state.get[0], set(state.get[1])) if state.exists else (None, set())
-    before = (latest, frozenset(ids))
-    for frame in frames:
-        frame = frame.dropna(subset=["status_dt"])
-        if frame.empty:
-            continue
-        micros = frame["status_dt"].astype("datetime64[us]").astype("int64")
-        top = int(micros.max())
-        at_top = set(int(s) for s in frame.loc[micros == top, "status_id"].dropna())
-        if latest is None or top > latest:
-            latest, ids = top, at_top
-        elif top == latest:
-            ids |= at_top
-    if latest is None:
-        return
-    if (latest, frozenset(ids)) != before:
-        state.update((latest, sorted(ids)))
-        when = pd.Timestamp(latest, unit="us")
-        yield pd.DataFrame({"order_id": [key[0]] * len(ids), "status_id": sorted(ids),
-                            "status_dt": [when] * len(ids)})
-
-
-def current_status_updates(rows: DataFrame) -> DataFrame:
-    """Streaming rows of orders whose current status changed in the micro-batch."""
-    return rows.groupBy("order_id").applyInPandasWithState(
-        _merge, outputStructType=_OUT, stateStructType=_STATE, outputMode="update",
-        timeoutConf=GroupStateTimeout.NoTimeout)
 
 
 def start(spark: SparkSession, feed_path: str, table_path: str, checkpoint_path: str,
           max_files_per_trigger: int | None = None):
-    """Start the stream from ``feed_path`` (files in arrival order) into ``table_path``."""
+    """Start the stream from ``feed_path`` into the change sets of ``table_path``."""
     reader = spark.readStream.schema(STATUS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    updates = current_status_updates(reader.parquet(feed_path))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
+        latest_statuses(batch).write.mode("overwrite").parquet(f"{table_path}/changes/batch={batch_id}")
+
+    return (reader.parquet(feed_path).writeStream.foreachBatch(write_batch)
+            .option("checkpointLocation", checkpoint_path).trigger(availableNow=True).start())
+
 
-    return (updates.writeStream.foreachBatch(write_batch)
-            .option("checkpointLocation", checkpoint_path)
-            .outputMode("update").trigger(availableNow=True).start())
+def _newest(spark: SparkSession, path: str, column: str) -> int:
+    """The highest number among the folders ``column=N`` of ``path``, -1 without any."""
+    if not table_exists(spark, path):
+        return -1
+    folders = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folders.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(folders)
+    names = [f.getPath().getName() for f in files]
+    done = [n for n in names if n.startswith(f"{column}=") and table_exists(spark, f"{path}/{n}/_SUCCESS")]
+    return max((int(n.split("=")[1]) for n in done), default=-1)
 
 
 def read_current(spark: SparkSession, table_path: str) -> DataFrame:
-    """Per order, the status rows written by its latest batch."""
-    rows = spark.read.parquet(table_path)
-    latest = rows.groupBy("order_id").agg(F.max("batch").alias("_b"))
-    return (rows.join(latest, "order_id").where(F.col("batch") == F.col("_b"))
-                .select("order_id", "status_id", "status_dt"))
+    """The status rows at each order's latest time: the merged table and the change sets after it."""
+    merged, last = _newest(spark, f"{table_path}/merged", "upto"), _newest(spark, f"{table_path}/changes", "batch")
+    paths = [f"{table_path}/merged/upto={merged}"] * (merged >= 0)
+    paths += [f"{table_path}/changes/batch={n}" for n in range(merged + 1, last + 1)]
+    parts = [spark.read.schema(STATUS_SCHEMA).parquet(p) for p in paths]
+    if len(parts) == 1 and merged >= 0:
+        return parts[0]
+    return latest_statuses(reduce(DataFrame.unionAll, parts, spark.createDataFrame([], STATUS_SCHEMA)))
+
+
+def merge_changes(spark: SparkSession, table_path: str) -> DataFrame:
+    """Fold all change sets into a new current table, one row set per order, and return it."""
+    last = _newest(spark, f"{table_path}/changes", "batch")
+    if last > _newest(spark, f"{table_path}/merged", "upto"):
+        read_current(spark, table_path).write.mode("overwrite").parquet(f"{table_path}/merged/upto={last}")
+    return read_current(spark, table_path)
 
 
 def run(spark: SparkSession, feed_path: str, work_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Process every available status file and return the current-status table."""
     query = start(spark, feed_path, f"{work_dir}/current", f"{work_dir}/checkpoint", max_files_per_trigger)
     query.awaitTermination()
-    return read_current(spark, f"{work_dir}/current")
+    return merge_changes(spark, f"{work_dir}/current")
