@@ -30,7 +30,10 @@ def completed_years(birth, as_of) -> Column:
     return F.timestamp_diff("YEAR", col_(birth), col_(as_of))
 
 
-def as_date(value) -> Column:
+def as_date(value=None) -> Column:
+    """A date literal, or the current date when ``value`` is None."""
+    if value is None:
+        return F.current_date()
     if isinstance(value, Column):
         return value
     if isinstance(value, str):
@@ -38,8 +41,10 @@ def as_date(value) -> Column:
     return F.lit(value)
 
 
-def as_timestamp(value) -> Column:
-    """A local (zone-less) timestamp literal."""
+def as_timestamp(value=None) -> Column:
+    """A local (zone-less) timestamp literal, or the current local time when ``value`` is None."""
+    if value is None:
+        return F.localtimestamp()
     if isinstance(value, Column):
         return value
     if isinstance(value, str):

@@ -41,11 +41,13 @@ def _day_range(day) -> tuple:
 # --- orders ---------------------------------------------------------------------------------
 
 
-def place_orders(spark: SparkSession, requests: DataFrame, orders_path: str, as_of) -> DataFrame:
-    """Append requested orders with ids after the highest stored id, stamped ``as_of``.
+def place_orders(spark: SparkSession, requests: DataFrame, orders_path: str, as_of=None,
+                 defaults: dict | None = None) -> DataFrame:
+    """Append requested orders with ids after the highest stored id, stamped ``as_of`` (default: now).
 
-    ``requests`` carries ``seq`` and any order columns; omitted columns are
-    NULL. Equal ``seq`` values take consecutive ids in any order.
+    ``requests`` carries ``seq`` and any order columns. A column it omits takes
+    its value in ``defaults``, or NULL; a NULL it gives stays. Equal ``seq``
+    values take consecutive ids in any order.
     """
     stored = spark.read.parquet(orders_path)
     cols = {f.name: f.dataType for f in stored.schema.fields}
@@ -53,7 +55,7 @@ def place_orders(spark: SparkSession, requests: DataFrame, orders_path: str, as_
     new = numbered.select(*[
         (F.col("order_id") if name == "order_id"
          else as_timestamp(as_of).alias(name) if name == "order_dt"
-         else (F.col(name) if name in requests.columns else F.lit(None)).cast(dtype).alias(name))
+         else (F.col(name) if name in requests.columns else F.lit((defaults or {}).get(name))).cast(dtype).alias(name))
         for name, dtype in cols.items()])
     new = materialize(new, "placed-orders")
     append_rows(new, orders_path)
@@ -65,9 +67,9 @@ def order_lookup(orders: DataFrame, order_id: int) -> DataFrame:
     return orders.where(F.col("order_id") == F.lit(order_id)).select("order_dt")
 
 
-def orders_today(orders: DataFrame, as_of) -> DataFrame:
-    """Ids of orders placed strictly after midnight of ``as_of``, with no upper bound."""
-    start = as_timestamp(as_of)
+def orders_today(orders: DataFrame, as_of=None) -> DataFrame:
+    """Ids of orders placed strictly after midnight of ``as_of`` (default: today), with no upper bound."""
+    start = as_date(as_of).cast("timestamp_ntz")
     return orders.where(F.col("order_dt") > start).select("order_id")
 
 
@@ -163,9 +165,9 @@ def unpaid_status_rows(orders: DataFrame, statuses: DataFrame, city_id: int = 1)
     """(status row, order row) pairs of unpaid orders of one city, counted without forming the pairs."""
     city = (orders.where(F.col("city_id") == F.lit(city_id))
             .groupBy("order_id").agg(F.count(F.lit(1)).alias("_orders")))
-    unpaid = city.join(_paid_orders(statuses), "order_id", "left_anti")
-    rows = statuses.groupBy("order_id").agg(F.count(F.lit(1)).alias("_rows"))
-    return unpaid.join(rows, "order_id").agg(
+    rows = (statuses.join(city, "order_id", "left_semi").groupBy("order_id")
+            .agg(F.count(F.lit(1)).alias("_rows"), F.count_if(F.col("status_id") == PAID).alias("_paid")))
+    return city.join(rows.where(F.col("_paid") == 0), "order_id").agg(
         F.coalesce(F.sum(F.col("_orders") * F.col("_rows")), F.lit(0)).cast("long").alias("count"))
 
 
@@ -173,15 +175,11 @@ def unpaid_by_city(orders: DataFrame, statuses: DataFrame) -> DataFrame:
     """Per city: unpaid order rows and their (status row, order row) pairs, in one pass."""
     per_order = orders.groupBy("city_id", "order_id").agg(F.count(F.lit(1)).alias("_orders"))
     rows = statuses.groupBy("order_id").agg(F.count(F.lit(1)).alias("_rows"),
-                                            F.max(F.when(F.col("status_id") == PAID, 1).otherwise(0)).alias("_paid"))
-    joined = per_order.join(rows, "order_id", "left").where(F.coalesce(F.col("_paid"), F.lit(0)) == 0)
-    unpaid = joined.groupBy("city_id").agg(
-        F.sum("_orders").cast("long").alias("unpaid_orders"),
-        F.coalesce(F.sum(F.col("_orders") * F.col("_rows")), F.lit(0)).cast("long").alias("unpaid_status_rows"))
-    cities = orders.select("city_id").distinct()
-    return (cities.join(unpaid, cities["city_id"].eqNullSafe(unpaid["city_id"]), "left")
-                  .select(cities["city_id"], F.coalesce("unpaid_orders", F.lit(0)).alias("unpaid_orders"),
-                          F.coalesce("unpaid_status_rows", F.lit(0)).alias("unpaid_status_rows")))
+                                            F.count_if(F.col("status_id") == PAID).alias("_paid"))
+    unpaid = F.when(F.coalesce("_paid", F.lit(0)) == 0, F.col("_orders")).otherwise(0)
+    return per_order.join(rows, "order_id", "left").groupBy("city_id").agg(
+        F.sum(unpaid).cast("long").alias("unpaid_orders"),
+        F.sum(unpaid * F.coalesce("_rows", F.lit(0))).cast("long").alias("unpaid_status_rows"))
 
 
 def statuses_reference_check(statuses: DataFrame, orders: DataFrame) -> DataFrame:
@@ -224,8 +222,8 @@ def birthdays(users: DataFrame, city_id: int = 4, day: int = 31, month: int = 12
                          F.col("city_id").cast("long").alias("city_id"), "gender"))
 
 
-def birth_window(users: DataFrame, as_of, city_id: int = 1, days: int = 3) -> DataFrame:
-    """Users of one city whose whole birth date is within ``days`` of ``as_of``."""
+def birth_window(users: DataFrame, as_of=None, city_id: int = 1, days: int = 3) -> DataFrame:
+    """Users of one city whose whole birth date is within ``days`` of ``as_of`` (default: today)."""
     born = iso_date("birth_date")
     day = as_date(as_of)
     return (users.where((F.col("city_id") == F.lit(city_id))
@@ -418,14 +416,14 @@ def visitor_events(logs: DataFrame, visitor, visitor_col: str = "user_id", event
                 .orderBy("datetime"))
 
 
-def logs_after_day(logs: DataFrame, as_of, time_col: str = "ts") -> DataFrame:
-    """Log rows whose calendar date is after ``as_of`` (the day itself excluded)."""
+def logs_after_day(logs: DataFrame, as_of=None, time_col: str = "ts") -> DataFrame:
+    """Log rows whose calendar date is after ``as_of`` (the day itself excluded; default: today)."""
     return logs.where(F.to_date(F.col(time_col)) > as_date(as_of))
 
 
-def logs_from_day(logs: DataFrame, as_of, time_col: str = "ts") -> DataFrame:
-    """Log rows from midnight of ``as_of`` on."""
-    return logs.where(F.col(time_col) >= as_timestamp(as_of))
+def logs_from_day(logs: DataFrame, as_of=None, time_col: str = "ts") -> DataFrame:
+    """Log rows from midnight of ``as_of`` (default: today) on."""
+    return logs.where(F.col(time_col) >= as_date(as_of).cast("timestamp_ntz"))
 
 
 def store_quarters(spark: SparkSession, logs: DataFrame, path: str, quarter: str, time_col: str = "ts") -> DataFrame:

@@ -90,9 +90,10 @@ PAID_ORDERS_SQL = PAID_ORDERS_VIEW.format(food_orders="food_orders", order_statu
 
 
 def paid_orders_view(spark: SparkSession, source_dir: str) -> DataFrame:
-    """A logical view of paid orders: SQL over the tables, planned again on every read."""
-    return spark.sql(PAID_ORDERS_VIEW, food_orders=load(spark, source_dir, "food_orders"),
-                     order_statuses=load(spark, source_dir, "order_statuses"))
+    """The logical view ``paid_orders``: stored as a plan under its name, and planned again on every read."""
+    spark.sql(PAID_ORDERS_VIEW, food_orders=load(spark, source_dir, "food_orders"),
+              order_statuses=load(spark, source_dir, "order_statuses")).createOrReplaceTempView("paid_orders")
+    return spark.table("paid_orders")
 
 
 CITY_YEAR_REVENUE_SQL = """
@@ -370,8 +371,10 @@ def restaurant_dish_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue per restaurant at current prices, built from named intermediate results."""
     items, prices, dishes = (load(spark, source_dir, t) for t in ("order_items", "dish_prices", "dishes"))
     current_prices = prices.where(F.col("date_end").isNull()).select("dishes_id", "price")
-    item_revenue = (items.join(current_prices, items["item"] == current_prices["dishes_id"])
-                         .groupBy("item").agg(F.sum(F.col("count") * F.col("price")).alias("revenue")))
+    # Units first: the most sold item meets its prices as one row.
+    units = items.groupBy("item").agg(F.sum("count").alias("units"))
+    item_revenue = (units.join(current_prices, units["item"] == current_prices["dishes_id"])
+                         .groupBy("item").agg(F.sum(F.col("units") * F.col("price")).alias("revenue")))
     return (item_revenue.join(dishes, dishes["object_id"] == item_revenue["item"])
                         .groupBy("rest_id").agg(F.count(F.lit(1)).alias("dishes"), F.sum("revenue").alias("revenue")))
 
@@ -644,9 +647,14 @@ FROM order_items GROUP BY item
 
 
 def dish_popularity_rank(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Items ranked by order lines with ``dense_rank``: ties share a place and leave no gap."""
+    """Items ranked by order lines: ties share a place and leave no gap.
+
+    Only the distinct counts are ranked in one task. There are few of them, as n different counts
+    need n * n / 2 order lines.
+    """
     counts = load(spark, source_dir, "order_items").groupBy("item").agg(F.count(F.lit(1)).alias("lines"))
-    return counts.withColumn("place", F.dense_rank().over(Window.orderBy(F.desc("lines"))))
+    places = counts.select("lines").distinct().withColumn("place", F.dense_rank().over(Window.orderBy(F.desc("lines"))))
+    return counts.join(places, "lines").select("item", "lines", "place")
 
 
 CAFE_CHECK_CHANGES_SQL = """

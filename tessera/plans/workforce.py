@@ -231,7 +231,8 @@ def logs_reference_check(logs: DataFrame, employees: DataFrame, projects: DataFr
 def best_workers_all(employees: DataFrame, logs: DataFrame, top: int = 3) -> DataFrame:
     """Per project, the ``top`` employee names by total hours (namesakes merge)."""
     names = employees.select(F.col("id").alias("employee_id"), F.col("name").alias("employee"))
-    per_name = (logs.select("project_id", "employee_id", "work_hours").join(names, "employee_id")
+    per_employee = logs.groupBy("project_id", "employee_id").agg(F.sum("work_hours").alias("work_hours"))
+    per_name = (per_employee.join(names, "employee_id")
                 .groupBy("project_id", "employee").agg(F.sum("work_hours").alias("work_hours")))
     w = Window.partitionBy("project_id").orderBy(F.desc_nulls_last("work_hours"), F.asc("employee"))
     return (per_name.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
@@ -240,7 +241,8 @@ def best_workers_all(employees: DataFrame, logs: DataFrame, top: int = 3) -> Dat
 
 def best_workers(employees: DataFrame, logs: DataFrame, project_id: str, top: int = 3) -> DataFrame:
     """The ``top`` employee names by total hours on one project."""
-    one = logs.where(F.col("project_id") == F.lit(project_id))
+    one = (logs.where(F.col("project_id") == F.lit(project_id))
+           .groupBy("employee_id").agg(F.sum("work_hours").alias("work_hours")))
     names = employees.select(F.col("id").alias("employee_id"), F.col("name").alias("employee"))
     per_name = one.join(names, "employee_id").groupBy("employee").agg(F.sum("work_hours").alias("work_hours"))
     return per_name.orderBy(F.desc_nulls_last("work_hours"), F.asc("employee")).limit(top)
