@@ -17,6 +17,9 @@ How it is spread out:
   than a thousand) are dealt by context instead, and their totals are shared.
 * Blocks are stored once. A first pass seats the customers to learn the table
   totals, a second pass samples seatings with them and scores every text.
+* Blocks know texts by their place in a piece of the corpus, a few megabytes that one
+  task read together. Only one block per piece carries the keys of its texts, and
+  a task adds up its blocks before it sends partial scores, one array per piece.
 """
 
 from __future__ import annotations
@@ -37,9 +40,14 @@ CONTEXTS = 1 << 16
 END = np.uint64(0x5851F42D4C957F2D)
 START = 1
 FREQUENT_SHARE = 1000
-PIECE_BYTES = 1 << 22
+PIECE_BYTES = 1 << 23
 #: Words that one block should hold; the number of blocks follows from the corpus.
 BLOCK_WORDS = 1_000_000
+#: Blocks that one task scores where there are more than two tasks per core.
+TASK_BLOCKS = 16
+#: Texts whose partial scores a task holds before it sends them on.
+HELD_TEXTS = 2_000_000
+PARTS = ["words", "sizes", "contexts", "texts", "piece", "rows", "lengths"]
 
 
 @dataclass
@@ -149,7 +157,14 @@ def _dealt(docs: DataFrame, text: str, learn: Column, row: Column, frequent: np.
                 word, context, text_ = _tokens(texts)
                 rows = batch.column("_row").slice(texts.first_row, len(texts)).to_numpy()
                 learned = batch.column("_learn").slice(texts.first_row, len(texts)).to_numpy(zero_copy_only=False)
-                order = np.argsort(word, kind="stable")
+                # Texts to learn from come first in their piece, so one number tells them apart.
+                listed = np.argsort(~learned, kind="stable")
+                place = np.empty(len(texts), np.uint32)
+                place[listed] = np.arange(len(texts))
+                lengths = np.bincount(text_, minlength=len(texts))[listed].astype(np.int32)
+                text_ = place[text_]
+                order = np.argsort(text_, kind="stable")
+                order = order[np.argsort(word[order], kind="stable")]
                 word, context, text_ = word[order], context[order], text_[order]
                 at = _runs(word)
                 size = np.diff(np.append(at, len(word)))
@@ -158,31 +173,34 @@ def _dealt(docs: DataFrame, text: str, learn: Column, row: Column, frequent: np.
                 block[by_context] = (mixed(word[by_context] + context[by_context]) % np.uint64(blocks)).astype(np.int64)
                 order = np.argsort(block, kind="stable")
                 cuts = np.append(_runs(block[order]), len(order))
-                columns: dict[str, list[bytes]] = {k: [] for k in ("words", "sizes", "contexts", "texts", "rows", "learned")}
+                name = mixed(rows[listed].view(np.uint64) + np.arange(len(texts), dtype=np.uint64)).sum(dtype=np.uint64)
+                piece = np.array([name.view(np.int64), len(texts), learned.sum()], np.int64).tobytes()
+                columns: dict[str, list[bytes]] = {k: [] for k in PARTS}
                 for a, b in zip(cuts, cuts[1:]):
                     part = order[a:b]
                     at = _runs(word[part])
-                    used, local = np.unique(text_[part], return_inverse=True)
-                    for name, x in (("words", word[part][at]), ("sizes", np.diff(np.append(at, len(part))).astype(np.int32)),
-                                    ("rows", rows[used]), ("learned", learned[used])):
-                        columns[name].append(x.tobytes())
+                    columns["words"].append(word[part][at].tobytes())
+                    columns["sizes"].append(np.diff(np.append(at, len(part))).astype(np.int32).tobytes())
                     columns["contexts"].append(_squeezed(context[part]))
-                    columns["texts"].append(_squeezed(np.diff(local.astype(np.uint32), prepend=np.uint32(0))))
+                    columns["texts"].append(_squeezed(np.diff(text_[part], prepend=np.uint32(0))))
+                    columns["piece"].append(piece)
+                    columns["rows"].append(b"")
+                    columns["lengths"].append(b"")
+                home = int(name % np.uint64(len(cuts) - 1))
+                columns["rows"][home], columns["lengths"][home] = rows[listed].tobytes(), lengths.tobytes()
                 yield _packed(columns, block[order[cuts[:-1]]])
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, list[list[bytes]]] = {}
-        names = ["words", "sizes", "contexts", "texts", "rows", "learned"]
         for batch in batches:
             for i, block in enumerate(batch.column("block").to_pylist()):
-                held.setdefault(block, []).append([batch.column(c)[i].as_py() for c in names])
+                held.setdefault(block, []).append([batch.column(c)[i].as_py() for c in PARTS])
         for block in list(held):
-            yield pa.RecordBatch.from_arrays([pa.array([x], pa.list_(pa.binary())) for x in zip(*held.pop(block))], names)
+            yield pa.RecordBatch.from_arrays([pa.array([x], pa.list_(pa.binary())) for x in zip(*held.pop(block))], PARTS)
 
     chosen = docs.select(F.col(text).alias("_text"), row.alias("_row"), learn.alias("_learn"))
-    fields = "words {0}, sizes {0}, contexts {0}, texts {0}, rows {0}, learned {0}"
-    return (chosen.mapInArrow(deal, "block int, " + fields.format("binary")).repartition(blocks, "block")
-            .mapInArrow(gather, fields.format("array<binary>")))
+    return (chosen.mapInArrow(deal, "block int, " + ", ".join(f"{x} binary" for x in PARTS)).repartition(blocks, "block")
+            .mapInArrow(gather, ", ".join(f"{x} array<binary>" for x in PARTS)))
 
 
 class _Block:
@@ -196,16 +214,14 @@ class _Block:
 
         words = np.repeat(joined("words", np.uint64), joined("sizes", np.int32))
         context = np.concatenate([_restored(x, np.uint16) for x in parts["contexts"]])
-        sizes = [len(x) // 8 for x in parts["rows"]]
-        texts = [np.cumsum(_restored(x, np.uint32), dtype=np.uint32).astype(np.int64) + shift
-                 for x, shift in zip(parts["texts"], np.cumsum(sizes) - sizes)]
-        self.rows, place = np.unique(joined("rows", np.int64), return_inverse=True)
-        self.text = place[np.concatenate(texts)]
-        learned = np.zeros(len(self.rows), bool)
-        learned[place] = joined("learned", bool)
+        pieces = [np.frombuffer(x, np.int64).tolist() for x in parts["piece"]]
+        texts = [np.cumsum(_restored(x, np.uint32), dtype=np.uint32) for x in parts["texts"]]
+        learned = np.concatenate([x < n_learned for x, (_, _, n_learned) in zip(texts, pieces)])
+        self.pieces = [(name, n, x) for x, (name, n, _) in zip(texts, pieces)]
+        self.keys = [(name, rows, lengths) for (name, _, _), rows, lengths in zip(pieces, parts["rows"], parts["lengths"]) if rows]
         self.words, self.word = np.unique(words, return_inverse=True)
         self.pairs, self.pair = np.unique(self.word * CONTEXTS + context, return_inverse=True)
-        self.count = np.bincount(self.pair[learned[self.text]], minlength=len(self.pairs))
+        self.count = np.bincount(self.pair[learned], minlength=len(self.pairs))
         self.pair_word, self.pair_context = self.pairs // CONTEXTS, self.pairs % CONTEXTS
 
 
@@ -330,14 +346,17 @@ def text_scores(docs: DataFrame, text: str = "text", key: str = "doc_id", held_o
     second = spark.sparkContext.broadcast(Totals(tokens, vocabulary, customers, tables, totals.frequent,
                                                  totals.frequent_counts, frequent_tables, float(tables.sum())))
 
-    def added(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-        """The sums of several blocks by text."""
-        rows, place = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
-        sums = np.concatenate([p[1] for p in parts], 1)
-        return rows, np.stack([np.bincount(place, x, len(rows)) for x in sums])
+    def sent(held: dict[int, np.ndarray], keys: list[tuple[int, bytes, bytes]]) -> pa.RecordBatch:
+        """Partial sums per piece, and the keys and lengths of the texts in some pieces."""
+        names = np.array([*held, *(k[0] for k in keys)], np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(names), *(pa.array(x, pa.binary()) for x in (
+            [*(_squeezed(x[0].astype(np.uint32)) for x in held.values()), *(None for _ in keys)],
+            [*(x[1:].astype(np.float32).tobytes() for x in held.values()), *(None for _ in keys)],
+            [*(None for _ in held), *(k[1] for k in keys)], [*(None for _ in held), *(k[2] for k in keys)]))],
+            ["piece", "unknown", "scores", "rows", "lengths"])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, parts = second.value, []
+        known, held, n_held = second.value, {}, 0
         for batch in batches:
             for i in range(len(batch)):
                 block = _Block(batch, i)
@@ -352,35 +371,42 @@ def text_scores(docs: DataFrame, text: str = "text", key: str = "doc_id", held_o
                 if len(known.frequent):
                     uses = np.where(seating.is_frequent, known.frequent_counts[seating.place], uses)
                 base = np.log10((uses + 0.5) / (known.tokens + 0.5 * (known.vocabulary + 1)))
-                values = (np.ones(len(uses))[block.word], uses[block.word] > 0, base[block.word], np.log10(mean)[block.pair])
-                parts.append((block.rows, np.stack([np.bincount(block.text, x, len(block.rows)) for x in values])))
-                parts = [added(parts)]
-        for rows, sums in parts:
-            group = (rows.view(np.uint64) % np.uint64(blocks)).astype(np.int64)
-            order = np.argsort(group, kind="stable")
-            cuts = np.append(_runs(group[order]), len(order))
-            packs = [(rows[p], sums[:, p]) for p in (order[i:j] for i, j in zip(cuts, cuts[1:]))]
-            yield _packed({"rows": [_squeezed(np.diff(r, prepend=0)) for r, _ in packs],
-                           "counts": [_squeezed(x[:2].astype(np.uint32).ravel()) for _, x in packs],
-                           "scores": [x[2:].astype(np.float32).tobytes() for _, x in packs]}, group[order[cuts[:-1]]])
+                values, at = ((uses == 0)[block.word], base[block.word], np.log10(mean)[block.pair]), 0
+                for name, n, texts in block.pieces:
+                    if name not in held:
+                        held[name], n_held = np.zeros((3, n)), n_held + n
+                    for sums, x in zip(held[name], values):
+                        sums += np.bincount(texts, x[at:at + len(texts)], n)
+                    at += len(texts)
+                if block.keys:
+                    yield sent({}, block.keys)
+                if n_held > HELD_TEXTS:
+                    yield sent(held, [])
+                    held, n_held = {}, 0
+        if held:
+            yield sent(held, [])
 
     def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = []
+        sums: dict[int, np.ndarray] = {}
+        keys: dict[int, tuple[bytes, bytes, int]] = {}
         for batch in batches:
-            for rows, counts, scores in zip(*(batch.column(c).to_pylist() for c in ("rows", "counts", "scores"))):
-                parts.append((np.cumsum(_restored(rows, np.int64)), np.concatenate(
-                    [_restored(counts, np.uint32).reshape(2, -1), np.frombuffer(scores, np.float32).reshape(2, -1)]).astype(float)))
-                if len(parts) > 500:
-                    parts = [added(parts)]
-        if parts:
-            rows, sums = added(parts)
+            for name, unknown, scores, rows, lengths in zip(*(c.to_pylist() for c in batch.columns)):
+                if rows is not None:
+                    keys[name] = rows, lengths, keys.get(name, (b"", b"", 0))[2] + 1
+                    continue
+                part = np.concatenate([_restored(unknown, np.uint32)[None], np.frombuffer(scores, np.float32).reshape(2, -1)])
+                sums[name] = sums[name] + part if name in sums else part.astype(float)
+        for name, (rows, lengths, copies) in keys.items():
+            length, (unknown, base, model) = np.frombuffer(lengths, np.int32).astype(np.int64) * copies, sums[name]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(rows), *(pa.array(x.astype(np.int64)) for x in sums[:2]), *map(pa.array, sums[2:])],
-                ["_row", "n_tokens", "n_known", "base_score", "score"])
-
-    # A text has words in many blocks, so its partial sums travel packed by group of texts.
-    sums = (stored.mapInArrow(score, "block int, rows binary, counts binary, scores binary").repartition(blocks, "block")
-            .mapInArrow(total, "_row bigint, n_tokens bigint, n_known bigint, base_score double, score double"))
+                [pa.array(np.frombuffer(rows, np.int64)), pa.array(length), pa.array(length - unknown.astype(np.int64)),
+                 pa.array(base), pa.array(model)], ["_row", "n_tokens", "n_known", "base_score", "score"])
+
+    tasks = max(2 * spark.sparkContext.defaultParallelism, blocks // TASK_BLOCKS)
+    sums = (stored.coalesce(tasks).mapInArrow(score, "piece bigint, unknown binary, scores binary, rows binary, lengths binary")
+            .repartition(blocks, "piece")
+            .mapInArrow(total, "_row bigint, n_tokens bigint, n_known bigint, base_score double, score double")
+            .groupBy("_row").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")]))
     rows = docs.select(key, held_out.alias("held_out"), row.alias("_row"))
     copies = rows.groupBy("_row").agg(F.count("*").alias("_copies"))
     return (rows.join(sums.join(copies, "_row"), "_row")
