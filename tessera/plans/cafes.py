@@ -32,6 +32,8 @@ from tessera.sources.sinks import materialize, store_and_reload, write_table
 CAFE_TYPES = ["coffee_shop", "restaurant", "bar", "pizzeria"]
 # Top-level menu category that lists pizzas.
 PIZZA_CATEGORY = "Пицца"
+# Name of the session view of the restaurants with the highest mean check per type.
+TOP_VIEW = "v_top_avg_by_type"
 
 _NATURAL = ["name", "longitude", "latitude", "type", "menu"]
 
@@ -127,6 +129,17 @@ def top_by_type(reports: DataFrame, menus: DataFrame, top: int = 3) -> DataFrame
                   .select("name", "type", round_money("_avg").alias("avg")))
 
 
+def manager_bonus(spark: SparkSession, reports: DataFrame, menus: DataFrame) -> DataFrame:
+    """Managers of the best restaurants per type, with the days they reported.
+
+    The best restaurants are offered to the session as the view TOP_VIEW, which is planned anew on every read.
+    """
+    top_by_type(reports, menus).createOrReplaceTempView(TOP_VIEW)
+    days = (clean_reports(reports).groupBy(F.col("cafe_name").alias("name"), "manager", "manager_phone")
+            .agg(F.countDistinct("report_date").alias("report_days")))
+    return spark.table(TOP_VIEW).join(days, "name").select("name", "type", "avg", "manager", "manager_phone", "report_days")
+
+
 def year_over_year(reports: DataFrame, menus: DataFrame) -> DataFrame:
     """Yearly mean check per restaurant and its change from the previous remaining year.
 
@@ -319,6 +332,10 @@ def top_by_type_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return top_by_type(*_inputs(spark, source_dir))
 
 
+def manager_bonus_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return manager_bonus(spark, *_inputs(spark, source_dir))
+
+
 def year_over_year_report(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """The year-over-year table, stored as a snapshot rebuilt on every run and read back."""
     result = year_over_year(*_inputs(spark, source_dir))

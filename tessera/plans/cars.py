@@ -212,6 +212,15 @@ def sales_key_violations(raw: DataFrame) -> DataFrame:
     return duplicate_keys(sales_fact(raw).select("sale_id"), ["sale_id"])
 
 
+def price_noise(raw: DataFrame) -> DataFrame:
+    """Distinct sales whose price has digits beyond cents, and what the fact's rounding changes."""
+    exact = F.col("price").try_cast("decimal(30,16)")  # from the shortest text of the double; NaN gives NULL
+    kept = F.round(exact, 4)
+    return (raw.distinct().where(exact != F.round(exact, 2))
+            .select("id", "price", kept.cast("decimal(18,4)").alias("fact_price"),
+                    F.round(kept - exact, 10).cast("decimal(18,10)").alias("rounding")))
+
+
 def required_field_violations(raw: DataFrame) -> DataFrame:
     """Raw rows that break a NOT NULL rule: ``model``, ``brand`` or ``discount``."""
     model = auto_model("auto")
@@ -286,6 +295,10 @@ def sales_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales_key_violations(_raw(spark, source_dir))
 
 
+def price_noise_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return price_noise(_raw(spark, source_dir))
+
+
 def required_fields_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return required_field_violations(_raw(spark, source_dir))
 

@@ -261,6 +261,80 @@ def users_migration(spark: SparkSession, users: DataFrame, out_dir: str) -> tupl
     return converted, failures
 
 
+# --- customers, stages and revenue ------------------------------------------------------------
+
+
+def customer_retention(orders: DataFrame) -> DataFrame:
+    """Per month of first order: how many of its customers ordered again in each later month.
+
+    Rows without a customer or a time count for nothing.
+    """
+    month = F.trunc("order_dt", "month")
+    active = orders.where("user_id IS NOT NULL AND order_dt IS NOT NULL").select("user_id", month.alias("month")).distinct()
+    since_first = active.withColumn("cohort", F.min("month").over(Window.partitionBy("user_id")))
+    months = F.months_between("month", "cohort").cast("int").alias("months_since")
+    counts = since_first.groupBy("cohort", months).agg(F.count("*").alias("customers"))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("customers"))).over(Window.partitionBy("cohort"))
+    return (counts.withColumn("cohort_size", size)
+            .withColumn("share", F.col("customers").cast("double") / F.col("cohort_size")))
+
+
+def stage_times(statuses: DataFrame, orders: DataFrame) -> DataFrame:
+    """Steps from one status to the next per city, with their exact mean and median length in minutes.
+
+    The median is found in two passes: whole minutes are counted first, and only
+    steps within the middle minutes are ranked, so no group is gathered or sorted whole.
+    """
+    minute, group = 60_000_000, ["city_id", "from_status", "to_status"]
+    in_order = Window.partitionBy("order_id").orderBy("status_dt", "status_id")
+    at = F.unix_micros(F.col("status_dt").cast("timestamp"))
+    moves = (statuses.select("order_id", "status_id", "status_dt").distinct()
+             .select("order_id", F.lag("status_id").over(in_order).alias("from_status"), F.col("status_id").alias("to_status"),
+                     F.row_number().over(in_order).alias("_n"), (at - F.lag(at).over(in_order)).alias("length"))
+             .where("_n > 1").drop("_n"))
+    cities = orders.groupBy("order_id").agg(F.min("city_id").alias("city_id"))
+    lengths = (moves.join(cities, "order_id", "left").groupBy(*group, "length").agg(F.count("*").alias("n"))
+               .withColumn("minute", F.floor(F.col("length") / minute)))
+    whole, so_far = Window.partitionBy(*group), Window.partitionBy(*group).orderBy("minute")
+    minutes = (lengths.groupBy(*group, "minute").agg(F.sum("n").alias("_in"), F.sum(F.col("n") * F.col("length")).alias("_sum"))
+               .withColumn("steps", F.sum("_in").over(whole)).withColumn("_total", F.sum("_sum").over(whole))
+               .withColumn("_before", F.sum("_in").over(so_far) - F.col("_in")))
+    low, high = F.floor((F.col("steps") + 1) / 2), F.floor(F.col("steps") / 2) + 1
+    middle = minutes.where((F.col("_before") < high) & (F.col("_before") + F.col("_in") >= low))
+    same = [F.col(f"l.{c}").eqNullSafe(F.col(f"m.{c}")) for c in [*group, "minute"]]
+    ranked = (lengths.alias("l").join(middle.alias("m"), same)
+              .select(*[f"m.{c}" for c in group], "m.minute", "steps", "_total", "_before", "length", "n")
+              .withColumn("_last", F.col("_before") + F.sum("n").over(
+                  Window.partitionBy(*group, "minute").orderBy("length"))))
+
+    def at_rank(rank):
+        return F.min(F.when(F.col("_last") >= rank, F.col("length")))
+
+    return (ranked.groupBy(*group, "steps", "_total").agg(((at_rank(low) + at_rank(high)) / (2 * minute)).alias("median_minutes"))
+            .select(*group, "steps", (F.col("_total") / F.col("steps") / minute).alias("mean_minutes"), "median_minutes"))
+
+
+def restaurant_revenue(orders: DataFrame, items: DataFrame, dishes: DataFrame, prices: DataFrame) -> DataFrame:
+    """Monthly units and revenue per restaurant, each dish at the price valid on the day of its order.
+
+    Of several valid prices the one that began last counts, then the highest. Units are summed per
+    dish and day before they meet prices, so a much-ordered dish stays small.
+    """
+    days = orders.where("order_dt IS NOT NULL").groupBy("order_id").agg(F.to_date(F.min("order_dt")).alias("day"))
+    sold = (items.where("count IS NOT NULL").groupBy("order_id", "item").agg(F.sum("count").alias("units"))
+            .join(days, "order_id").groupBy("item", "day").agg(F.sum("units").alias("units")))
+    valid = ((F.col("item") == F.col("dishes_id")) & (F.col("date_begin") <= F.col("day"))
+             & (F.col("date_end").isNull() | (F.col("date_end") >= F.col("day"))))
+    priced = (sold.join(prices.where("price IS NOT NULL"), valid, "left").groupBy("item", "day", "units")
+              .agg(F.max(F.struct("date_begin", "price"))["price"].alias("price")))
+    rests = dishes.select(F.col("object_id").alias("item"), "rest_id").distinct()
+    worth = F.col("units").cast("decimal(20,0)") * F.col("price")
+    return (priced.join(rests, "item").groupBy("rest_id", F.trunc("day", "month").alias("month"))
+            .agg(F.sum("units").alias("units"),
+                 F.sum(F.when(F.col("price").isNull(), F.col("units")).otherwise(0)).alias("unpriced_units"),
+                 F.sum(worth).cast("decimal(24,2)").alias("revenue")))
+
+
 # --- dishes and prices ----------------------------------------------------------------------
 
 
@@ -460,6 +534,18 @@ def device_orders_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return device_orders(load(spark, source_dir, "food_orders"))
 
 
+def customer_retention_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customer_retention(load(spark, source_dir, "food_orders"))
+
+
+def stage_times_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stage_times(*_t(spark, source_dir, "order_statuses", "food_orders"))
+
+
+def restaurant_revenue_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return restaurant_revenue(*_t(spark, source_dir, "food_orders", "order_items", "dishes", "dish_prices"))
+
+
 def orders_today_report(spark: SparkSession, source_dir: str, as_of="2023-12-31") -> DataFrame:
     return orders_today(load(spark, source_dir, "food_orders"), as_of)
 

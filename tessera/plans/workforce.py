@@ -104,6 +104,22 @@ def index_salary(employees: DataFrame, p: int = 22) -> DataFrame:
 # --- rate history -----------------------------------------------------------------------------
 
 
+def project_cost(logs: DataFrame, history: DataFrame) -> DataFrame:
+    """Monthly hours and labour cost per project, each hour at the employee's rate on the day of work.
+
+    ``history`` has ``employee_id, rate, from_date``, at most one rate per employee and day. Hours of
+    unknown employees, NULL rates and days before the first entry are counted apart.
+    """
+    periods = history.distinct().withColumn(
+        "_until", F.lead("from_date").over(Window.partitionBy("employee_id").orderBy("from_date")))
+    worked = logs.groupBy("project_id", "employee_id", "work_date").agg(F.sum("work_hours").alias("_hours")).alias("w")
+    valid = ((F.col("w.employee_id") == F.col("p.employee_id")) & (F.col("work_date") >= F.col("from_date"))
+             & (F.col("_until").isNull() | (F.col("work_date") < F.col("_until"))))
+    return (worked.join(periods.alias("p"), valid, "left").groupBy("project_id", F.trunc("work_date", "month").alias("month"))
+            .agg(F.sum("_hours").alias("hours"), F.sum(F.col("_hours") * F.col("rate")).alias("cost"),
+                 F.coalesce(F.sum(F.when(F.col("rate").isNull(), F.col("_hours"))), F.lit(0)).cast("long").alias("uncosted_hours")))
+
+
 def history_rows(employees: DataFrame, changes: DataFrame, as_of) -> DataFrame:
     """Seed rows, then a row per change whose old and new rate differ (NULL counts as a value).
 

@@ -121,3 +121,32 @@ def test_days_default_to_today(spark):
     placed = orders(spark, (1, now - dt.timedelta(days=2), "a", 1, None), (2, now + dt.timedelta(days=1), "a", 1, None))
     assert values(delivery.orders_today(placed)) == [(2,)]
     assert [r[0] for r in values(delivery.logs_from_day(placed, time_col="order_dt"))] == [2]
+
+
+def test_stage_times_take_the_middle_of_an_even_number_of_steps(spark):
+    minutes = [0, 1, 5, 100]
+    rows = [(i, 1, NOON) for i in range(4)] + [(i, 2, NOON + dt.timedelta(minutes=m)) for i, m in enumerate(minutes)]
+    rows += [rows[0], (9, 1, NOON), (50, 1, NOON), (50, 3, LATER)]
+    placed = orders(spark, *[(i, NOON, "a", 1, None) for i in (0, 0, 1, 2, 3, 9)])
+    got = values(delivery.stage_times(spark.createDataFrame(rows, STATUSES), placed))
+    assert sorted(got, key=str) == [(1, 1, 2, 4, 26.5, 3.0), (None, 1, 3, 1, 60.0, 60.0)]
+
+
+def test_retention_counts_customers_once_a_month(spark):
+    placed = orders(spark, (1, NOON, "a", 1, None), (2, LATER, "a", 1, None), (3, NOON, "b", 1, None), (4, NOON, None, 1, None),
+                    (5, dt.datetime(2022, 3, 1), "b", 1, None), (6, dt.datetime(2022, 3, 1), "c", 1, None))
+    january, march = dt.date(2022, 1, 1), dt.date(2022, 3, 1)
+    assert sorted(values(delivery.customer_retention(placed))) == [
+        (january, 0, 2, 2, 1.0), (january, 2, 1, 2, 0.5), (march, 0, 1, 1, 1.0)]
+
+
+def test_revenue_takes_the_price_that_began_last(spark):
+    placed = orders(spark, (1, NOON, "a", 1, None), (1, NOON, "a", 1, None))
+    items = spark.createDataFrame([(1, 7, 2), (1, 7, 1), (1, 8, 5), (1, 7, None), (1, 99, 1), (2, 7, 1)],
+                                  "order_id long, item long, count int")
+    dishes = spark.createDataFrame([(7, "r"), (8, "r")], "object_id long, rest_id string")
+    day = dt.date(2022, 1, 5)
+    prices = spark.createDataFrame([(7, Decimal(9), dt.date(2021, 1, 1), None), (7, Decimal(3), dt.date(2022, 1, 1), day),
+                                    (7, Decimal(4), dt.date(2022, 1, 1), day), (8, Decimal(1), dt.date(2022, 1, 6), None)],
+                                   "dishes_id long, price decimal(10,2), date_begin date, date_end date")
+    assert values(delivery.restaurant_revenue(placed, items, dishes, prices)) == [("r", dt.date(2022, 1, 1), 8, 5, Decimal(12))]
