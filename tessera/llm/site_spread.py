@@ -5,9 +5,8 @@ merge by aggregation, so a line on every page costs no more than a rare one.
 Estimates close to the limit are settled by exact distinct counts; lines on
 enough sites are then cut from every document.
 
-Copies of one article also spread over sites, but their lines keep the same
-neighbours. A second sketch counts the different lines beside each line, and
-only lines with varied neighbours are boilerplate.
+Copies of one article also spread over sites. Only lines that recur among
+otherwise unlike texts are boilerplate, be they single or in blocks.
 """
 
 from __future__ import annotations
@@ -15,9 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.line_contexts import SKETCH_LOG_SIZE, among_unlike_texts, recurring_lines
 from tessera.sources.sinks import materialize
 
-SKETCH_LOG_SIZE = 10
 #: Three standard errors of a HyperLogLog sketch with 2 ** SKETCH_LOG_SIZE registers.
 SKETCH_ERROR = 3 * 1.04 / 2 ** (SKETCH_LOG_SIZE / 2)
 
@@ -33,34 +32,26 @@ def _is_long(line: Column, min_words: int) -> Column:
 
 
 def site_lines(docs: DataFrame, text: str, site: str, min_words: int) -> DataFrame:
-    """(text_key, site, line, near) per line of at least ``min_words`` words; ``near`` is a neighbouring line."""
-    parts = F.split(F.col(text), "\n")
-    hashed = docs.select(F.xxhash64(text).alias("text_key"), F.coalesce(F.col(site), F.lit("")).alias("site"),
-                         F.transform(parts, lambda x: F.struct(_line_hash(x).alias("line"),
-                                                               _is_long(x, min_words).alias("long"))).alias("lines"))
-    n = F.size("lines")
-    near = hashed.select("text_key", "site", n.alias("n"), "lines", F.posexplode("lines").alias("at", "l"))
-    beside = F.when(F.col("at") + 1 < F.col("n"), F.try_element_at("lines", F.col("at") + 2)["line"]).when(
-        F.col("n") > 1, F.try_element_at("lines", F.greatest("at", F.lit(1)))["line"]).otherwise(F.lit(0))
-    return near.where("l.long").select("text_key", "site", "l.line", beside.alias("near"))
-
-
-def boilerplate_lines(lines: DataFrame, min_sites: int, min_variety: float = 0.5) -> DataFrame:
-    """Hashes of lines on at least ``min_sites`` sites, beside different lines in ``min_variety`` of their places."""
+    """(text_key, site, at, line, size) per line of at least ``min_words`` words."""
+    placed = docs.select(F.xxhash64(text).alias("text_key"), F.coalesce(F.col(site), F.lit("")).alias("site"),
+                         F.posexplode(F.split(F.col(text), "\n")).alias("at", "l"))
+    return placed.where(_is_long(F.col("l"), min_words)).select(
+        "text_key", "site", "at", _line_hash(F.col("l")).alias("line"), F.length(F.trim("l")).alias("size"))
+
+
+def spread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
+    """(line, least) of the lines on at least ``min_sites`` sites; ``least`` is the number of sites."""
+    margin = max(1, round(SKETCH_ERROR * min_sites))
     sketched = materialize(
-        lines.groupBy("line").agg(
-            F.count("*").alias("places"),
-            F.hll_sketch_agg("site", F.lit(SKETCH_LOG_SIZE)).alias("sites"),
-            F.hll_sketch_agg("near", F.lit(SKETCH_LOG_SIZE)).alias("neighbours"))
+        lines.groupBy("line").agg(F.count("*").alias("places"),
+                                  F.hll_sketch_agg("site", F.lit(SKETCH_LOG_SIZE)).alias("sites"))
         .where(F.col("places") >= min_sites)
-        .select("line", F.hll_sketch_estimate("sites").alias("sites"),
-                (F.hll_sketch_estimate("neighbours") >= min_variety * F.col("places")).alias("varied"))
-        .where("varied"), "line-sites")
-    margin = max(1, round(SKETCH_ERROR * min_sites))
-    close = sketched.where(F.abs(F.col("sites") - min_sites) <= margin).select("line")
+        .select("line", F.hll_sketch_estimate("sites").alias("least"))
+        .where(F.col("least") >= min_sites - margin), "line-sites")
+    close = sketched.where(F.col("least") <= min_sites + margin).select("line")
     exact = (lines.join(close, "line", "left_semi").groupBy("line", "site").agg(F.lit(1))
-             .groupBy("line").agg(F.count("*").alias("sites")).where(F.col("sites") >= min_sites))
-    return sketched.where(F.col("sites") > min_sites + margin).select("line").unionAll(exact.select("line"))
+             .groupBy("line").agg(F.count("*").alias("least")).where(F.col("least") >= min_sites))
+    return sketched.where(F.col("least") > min_sites + margin).unionAll(exact)
 
 
 def without_boilerplate(docs: DataFrame, text: str = "text", site: str = "source", min_sites: int = 5,
@@ -73,8 +64,9 @@ def without_boilerplate(docs: DataFrame, text: str = "text", site: str = "source
     treated alike; an empty table gives no rows.
     """
     lines = materialize(site_lines(docs, text, site, min_words), "site-lines")
+    spread = materialize(recurring_lines(lines, spread_lines(lines, min_sites), "line"), "spread-lines")
     # Stored, so that the join below may split the partition of a text with very many copies.
-    cut = materialize(lines.select("text_key", "line").join(boilerplate_lines(lines, min_sites), "line", "left_semi")
+    cut = materialize(spread.select("text_key", "line").join(among_unlike_texts(spread, "line"), "line", "left_semi")
                       .groupBy("text_key").agg(F.collect_set("line").alias("_cut")), "cut-lines")
     parts = F.split(F.col(text), "\n")
     kept = F.filter(parts, lambda x: ~(F.array_contains("_cut", _line_hash(x)) & _is_long(x, min_words)))

@@ -85,6 +85,16 @@ def test_boilerplate_is_cut_and_other_text_unchanged(spark, docs):
     assert {r.doc_id: r.text for r in without_boilerplate(docs).collect()} == dict(enumerate(TEXTS))
 
 
+def test_boilerplate_blocks_are_cut_and_copied_articles_stay(spark):
+    block = "All rights are reserved\nPlease read our terms\nWrite to the editors"
+    article = "\n".join(" ".join(WORDS[i:i + 12]) for i in range(0, 120, 12))
+    texts = [f"{prose(30, i)}\n{block}" for i in range(16)] + [f"{prose(30, 3)} copied\n{block}"] * 60
+    articles = [article] * 20 + [f"{article}\nprinted by paper {i}" for i in range(20)]
+    rows = [(i, text, f"s{i % 8}", "") for i, text in enumerate(texts + articles)]
+    got = {r.doc_id: r.text for r in without_boilerplate(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {i: text.removesuffix(f"\n{block}") for i, text, *_ in rows}
+
+
 def fingerprint(text: str | None) -> int:
     words = WORD.findall(lowered(text))
     shingles = [" ".join(words[i:i + 4]) for i in range(max(len(words) - 3, min(len(words), 1)))]
