@@ -25,17 +25,11 @@ def _line_hash(line: Column) -> Column:
     return F.xxhash64(F.lower(F.trim(line)))
 
 
-def _is_long(line: Column, min_words: int) -> Column:
-    """Whether the line has ``min_words`` words, counted by single spaces between them."""
-    line = F.trim(line)
-    return F.length(line) - F.length(F.translate(line, " ", "")) >= min_words - 1
-
-
-def site_lines(docs: DataFrame, text: str, site: str, min_words: int) -> DataFrame:
-    """(text_key, site, at, line, size) per line of at least ``min_words`` words."""
+def site_lines(docs: DataFrame, text: str, site: str) -> DataFrame:
+    """(text_key, site, at, line, size) per line that is not blank."""
     placed = docs.select(F.xxhash64(text).alias("text_key"), F.coalesce(F.col(site), F.lit("")).alias("site"),
                          F.posexplode(F.split(F.col(text), "\n")).alias("at", "l"))
-    return placed.where(_is_long(F.col("l"), min_words)).select(
+    return placed.where(F.trim("l") != "").select(
         "text_key", "site", "at", _line_hash(F.col("l")).alias("line"), F.length(F.trim("l")).alias("size"))
 
 
@@ -55,22 +49,24 @@ def spread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
 
 
 def without_boilerplate(docs: DataFrame, text: str = "text", site: str = "source", min_sites: int = 5,
-                        min_words: int = 3, removed: str = "n_removed_lines") -> DataFrame:
+                        removed: str = "n_removed_lines") -> DataFrame:
     """``docs`` with boilerplate lines cut from ``text`` and their number in column ``removed``.
 
-    Lines are compared without case and surrounding spaces; lines under ``min_words`` words always
-    stay. All other text is returned as it was, NULL and empty texts included; a text of boilerplate
-    alone becomes empty. A NULL site counts as a site named by the empty text. Repeated rows are
-    treated alike; an empty table gives no rows.
+    Lines are compared without case and surrounding spaces; blank lines always stay. All
+    other text is returned as it was, NULL and empty texts included; a text of boilerplate alone
+    becomes empty. A NULL site counts as a site named by the empty text. Repeated rows are treated
+    alike; an empty table gives no rows.
     """
-    lines = materialize(site_lines(docs, text, site, min_words), "site-lines")
+    lines = materialize(site_lines(docs, text, site), "site-lines")
     spread = materialize(recurring_lines(lines, spread_lines(lines, min_sites), "line"), "spread-lines")
+    boilerplate = materialize(among_unlike_texts(spread, "line"), "boilerplate-lines")
     # Stored, so that the join below may split the partition of a text with very many copies.
-    cut = materialize(spread.select("text_key", "line").join(among_unlike_texts(spread, "line"), "line", "left_semi")
+    cut = materialize(spread.select("text_key", "line").join(boilerplate, "line", "left_semi")
                       .groupBy("text_key").agg(F.collect_set("line").alias("_cut")), "cut-lines")
     parts = F.split(F.col(text), "\n")
-    kept = F.filter(parts, lambda x: ~(F.array_contains("_cut", _line_hash(x)) & _is_long(x, min_words)))
-    joined = docs.withColumn("_key", F.xxhash64(text)).join(cut, F.col("_key") == F.col("text_key"), "left")
+    kept = F.filter(parts, lambda x: ~F.array_contains("_cut", _line_hash(x)))
+    # The table of cut lines grows with the texts, so it is never sent whole to every executor.
+    joined = docs.withColumn("_key", F.xxhash64(text)).join(cut.hint("merge"), F.col("_key") == F.col("text_key"), "left")
     return (joined.withColumn("_kept", F.when(F.col("_cut").isNotNull(), kept))
             .withColumn(removed, F.when(F.col("_kept").isNull(), 0).otherwise(F.size(parts) - F.size("_kept")).cast("long"))
             .withColumn(text, F.when(F.col("_kept").isNull(), F.col(text)).otherwise(F.array_join("_kept", "\n")))

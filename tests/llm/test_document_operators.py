@@ -95,6 +95,12 @@ def test_boilerplate_blocks_are_cut_and_copied_articles_stay(spark):
     assert got == {i: text.removesuffix(f"\n{block}") for i, text, *_ in rows}
 
 
+def test_short_boilerplate_lines_are_cut(spark):
+    rows = [(i, f"Log in\n{prose(30, i)}\n\n版权所有", f"s{i % 8}", "") for i in range(16)]
+    got = {r.doc_id: r.text for r in without_boilerplate(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {i: f"{prose(30, i)}\n" for i in range(16)}
+
+
 def fingerprint(text: str | None) -> int:
     words = WORD.findall(lowered(text))
     shingles = [" ".join(words[i:i + 4]) for i in range(max(len(words) - 3, min(len(words), 1)))]
