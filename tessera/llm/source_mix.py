@@ -5,81 +5,63 @@ source with weight ``w`` is released at slot ``(k - 1) / w`` and due at slot
 ``k / w``; each slot takes the released block that is due first. This
 proportionate-fair schedule keeps every source within one block of its share.
 
-Weights are whole parts of a cycle of slots, so the schedule repeats: one cycle
-is planned from the block counts, and each document's slot follows by
-arithmetic. When a source runs out, the others share its weight in proportion
-and a new cycle is planned.
+Releases and deadlines are computed from the weights themselves in whole
+numbers, so no error builds up however long the output gets. When a source runs
+out, the others share its weight in proportion, counted anew from that slot.
 """
 
 from __future__ import annotations
 
 import heapq
-import json
+from array import array
+from fractions import Fraction
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 MAX_SOURCES = 2_000
-_PLAN = "array<struct<_source: string, phases: array<struct<low: bigint, high: bigint, parts: bigint, base: bigint, cycle: bigint, slots: array<int>>>>>"
+#: Slots of a source that one row of the plan holds.
+PLAN_ROW = 1_000
 
 
-def cycle_parts(weights: dict[str, float], cycle: int) -> dict[str, int]:
-    """Weights as whole parts of the cycle: at least one each, rounded by largest remainder."""
-    total = sum(weights.values())
-    spare = cycle - len(weights)
-    exact = {s: spare * w / total for s, w in weights.items()}
-    parts = {s: 1 + int(x) for s, x in exact.items()}
-    rest = cycle - sum(parts.values())
-    for s in sorted(exact, key=lambda s: (int(exact[s]) - exact[s], s))[:rest]:
-        parts[s] += 1
-    return parts
+def whole_weights(weights: dict[str, float]) -> dict[str, int]:
+    """The weights as whole numbers in exactly the same proportions; all equal if none is above zero."""
+    exact = {s: Fraction(w) for s, w in weights.items() if w > 0} or dict.fromkeys(weights, Fraction(1))
+    unit = 1
+    for w in exact.values():
+        unit *= (w * unit).denominator
+    return {s: int(w * unit) for s, w in exact.items()}
 
 
-def fair_cycle(parts: dict[str, int]) -> list[str]:
-    """The source of each slot of a cycle: earliest deadline first among released blocks."""
-    cycle = sum(parts.values())
-    release: list[list[tuple[int, str]]] = [[] for _ in range(cycle)]
-    for source, n in parts.items():
-        for k in range(n):
-            release[k * cycle // n].append((-(-(k + 1) * cycle // n), source))
-    ready: list[tuple[int, str]] = []
-    slots = []
-    for released in release:
-        for block in released:
-            heapq.heappush(ready, block)
-        slots.append(heapq.heappop(ready)[1])
-    return slots
+def mix_plan(blocks: dict[str, int], weights: dict[str, float]) -> dict[str, array]:
+    """The slots of each source's blocks: earliest deadline first among released blocks.
 
-
-def mix_plan(blocks: dict[str, int], weights: dict[str, float], cycle: int = 1000) -> dict[str, list[dict]]:
-    """For each source, the runs of its blocks that follow one cycle, and their slots in it."""
-    cycle = max(cycle, 4 * len(blocks))
-    used, base = dict.fromkeys(blocks, 0), 0
-    plan: dict[str, list[dict]] = {s: [] for s in blocks}
-    active = {s for s, n in blocks.items() if n}
-    while active:
-        parts = cycle_parts({s: weights[s] for s in active}, cycle)
-        order = fair_cycle(parts)
-        places: dict[str, list[int]] = {s: [] for s in active}
-        for slot, source in enumerate(order):
-            places[source].append(slot)
-        whole = min((blocks[s] - used[s]) // parts[s] for s in active)
-        for s in active if whole else ():
-            plan[s].append({"low": used[s], "high": used[s] + whole * parts[s], "parts": parts[s], "base": base,
-                            "cycle": cycle, "slots": places[s]})
-            used[s] += whole * parts[s]
-        base += whole * cycle
-        # Part of one more cycle, up to the first slot whose source has run out.
-        end = min([cycle, *(places[s][blocks[s] - used[s]] for s in active if blocks[s] - used[s] < parts[s])])
-        for s in active:
-            taken = sum(slot < end for slot in places[s])
-            if taken:
-                plan[s].append({"low": used[s], "high": used[s] + taken, "parts": taken, "base": base, "cycle": cycle,
-                                "slots": places[s][:taken]})
-                used[s] += taken
-        base += end
-        active = {s for s in active if blocks[s] > used[s]}
+    Sources of weight zero follow after all others.
+    """
+    plan = {s: array("q") for s in blocks}
+    base = 0
+    while active := [s for s, n in blocks.items() if len(plan[s]) < n]:
+        whole = whole_weights({s: weights[s] for s in active})
+        total = sum(whole.values())
+        done = dict.fromkeys(whole, 0)
+        ready = [(-(-total // w), s) for s, w in whole.items()]
+        heapq.heapify(ready)
+        later: list[tuple[int, str]] = []
+        slot = 0
+        while True:
+            while later and later[0][0] <= slot:
+                source = heapq.heappop(later)[1]
+                heapq.heappush(ready, (-(-(done[source] + 1) * total // whole[source]), source))
+            source = heapq.heappop(ready)[1]
+            plan[source].append(base + slot)
+            slot += 1
+            if len(plan[source]) == blocks[source]:
+                break
+            done[source] += 1
+            heapq.heappush(later, (done[source] * total // whole[source], source))
+        base += slot
     return plan
 
 
@@ -102,25 +84,27 @@ def mixed_sources(docs: DataFrame, weights: dict[str, float] | None = None, sour
         targets = {s: weights.get(s, least) for s in sizes}
     else:
         targets = {s: n ** evenness for s, n in sizes.items()}
-    phases = mix_plan({s: -(-n // block_rows) for s, n in sizes.items()}, targets)
-    plan = json.dumps([{"_source": s, "n": sizes[s], "phases": p} for s, p in phases.items()])
+    plan = mix_plan({s: -(-n // block_rows) for s, n in sizes.items()}, targets)
+    rows = [(s, at // PLAN_ROW, slots[at:at + PLAN_ROW]) for s, slots in plan.items() for at in range(0, len(slots), PLAN_ROW)]
     spark = docs.sparkSession
-    # One row per source, so its size is bound by MAX_SOURCES and the length of a cycle.
-    planned = F.broadcast(spark.range(1).select(F.inline(F.from_json(F.lit(plan), _PLAN.replace(
-        "phases:", "n: bigint, phases:", 1)))))
+    # Eight bytes per block of rows.
+    planned = F.broadcast(spark.createDataFrame(pa.table({
+        "_source": pa.array([r[0] for r in rows], pa.string()), "_part": pa.array([r[1] for r in rows], pa.int64()),
+        "_slots": pa.array([r[2] for r in rows], pa.list_(pa.int64()))})))
+    # One row per source, so its size is bound by MAX_SOURCES.
+    counted = F.broadcast(spark.createDataFrame(pa.table({
+        "_source": pa.array(list(sizes), pa.string()), "n": pa.array(list(sizes.values()), pa.int64())})))
 
     # Number a source's rows without sorting them all in one task: by hash buckets of about 10,000 rows.
     content = F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns if "map<" not in docs.schema[c].dataType.simpleString()])
-    dealt = (named.withColumn("_hash", content).join(planned, "_source")
+    dealt = (named.withColumn("_hash", content).join(counted, "_source")
              .withColumn("_bucket", F.pmod("_hash", F.ceil(F.col("n") / 10_000))))
     filled = dealt.groupBy("_source", "_bucket").count()
     before = Window.partitionBy("_source").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     filled = filled.select("_source", "_bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
     number = F.row_number().over(Window.partitionBy("_source", "_bucket").orderBy("_hash")) - 1
     block = F.floor((F.col("_before") + F.col("_number")) / block_rows)
-    phase = F.filter("phases", lambda p: (p["low"] <= F.col("_block")) & (F.col("_block") < p["high"]))[0]
-    step = F.col("_block") - F.col("_phase.low")
-    place = (F.col("_phase.base") + F.floor(step / F.col("_phase.parts")) * F.col("_phase.cycle")
-             + F.element_at("_phase.slots", (step % F.col("_phase.parts") + 1).cast("int")))
+    place = F.element_at("_slots", (F.col("_block") % PLAN_ROW + 1).cast("int"))
     return (dealt.withColumn("_number", number).join(filled, ["_source", "_bucket"]).withColumn("_block", block)
-            .withColumn("_phase", phase).withColumn(slot, place.cast("long")).select(*docs.columns, slot))
+            .withColumn("_part", F.floor(F.col("_block") / PLAN_ROW)).join(planned, ["_source", "_part"])
+            .withColumn(slot, place).select(*docs.columns, slot))

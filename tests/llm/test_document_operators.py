@@ -19,7 +19,7 @@ from tessera.llm.line_frequency import accepted_documents, quality_verdicts
 from tessera.llm.personal_data import personal_data
 from tessera.llm.phrase_index import benchmark_overlap, clean_documents
 from tessera.llm.site_spread import without_boilerplate
-from tessera.llm.source_mix import cycle_parts, fair_cycle, mixed_sources
+from tessera.llm.source_mix import mix_plan, mixed_sources
 from tessera.llm.text_quality import quality_scores
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -162,15 +162,26 @@ def test_near_match_with_an_added_word(spark):
     assert (row.n_hit, row.n_items, row.n_near_items) == (0, 0, 1)
 
 
-def test_every_prefix_of_a_mixture_is_within_one_block():
-    parts = cycle_parts({"a": 5.0, "b": 3.1, "c": 1.0, "d": 0.01}, 200)
-    order = fair_cycle(parts)
-    for source, n in parts.items():
-        done = 0
-        for slot, taken in enumerate(order, 1):
-            done += taken == source
-            assert abs(done - slot * n / 200) < 1
-        assert done == n
+@pytest.mark.parametrize("weights", [
+    {"a": 5.0, "b": 3.1, "c": 1.0, "d": 0.01}, {"big": 9.5, **{f"s{i}": 1 for i in range(19)}},
+    {"big": 249.5, **{f"s{i}": 1 for i in range(499)}}, {f"s{i}": (i + 1) ** 0.5 for i in range(30)}])
+def test_every_prefix_of_a_mixture_is_within_one_block(weights):
+    total = sum(weights.values())
+    plan = mix_plan({s: int(20_000 * w / total) + 2 for s, w in weights.items()}, weights)
+    order = sorted((slot, s) for s, slots in plan.items() for slot in slots)
+    assert [slot for slot, _ in order] == list(range(len(order)))
+    done = dict.fromkeys(weights, 0)
+    for slot, source in order[:20_000]:
+        # Shares only move down between a source's blocks, so these two places are the extremes.
+        assert done[source] - (slot * weights[source] / total) > -1
+        done[source] += 1
+        assert done[source] - ((slot + 1) * weights[source] / total) < 1
+    assert all(abs(n - 20_000 * weights[s] / total) < 1 for s, n in done.items())
+
+
+def test_sources_without_weight_come_last():
+    assert {s: list(x) for s, x in mix_plan({"a": 2, "b": 2, "c": 0}, {"a": 0, "b": 1, "c": 1}).items()} == {
+        "a": [2, 3], "b": [0, 1], "c": []}
 
 
 def test_mixture_keeps_every_row(docs, nothing):
