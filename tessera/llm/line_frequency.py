@@ -5,9 +5,9 @@ text does not. Lines are normalised (words lower-cased, digits equal, white
 space ignored), hashed, and counted once per document and host. A line above
 the limit is furniture; a document that mostly consists of it is rejected.
 
-Copies of one document also repeat their lines, but always beside the same
-neighbours. A line is therefore furniture only if it appears beside many
-different lines, so a copied article is left to deduplication.
+Copies of one document also repeat their lines. A line is therefore furniture
+only if it recurs among otherwise unlike texts, be it single or part of a menu,
+so a copied article is left to deduplication.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.line_contexts import among_unlike_texts, recurring_lines
 from tessera.llm.words import (LOWER_NO_DIGITS, WHITE_SPACE, Texts, byte_set, byte_values, counts_between,
                                hash_runs, mixed, signed,
                                split_words, text_pieces)
@@ -82,19 +83,13 @@ def _measure_piece(texts: Texts) -> dict[str, np.ndarray | pa.Array]:
     again = order[1:][line_keys[order[1:]] == line_keys[order[:-1]]]
 
     lines = hash_runs(words.hashes(texts, LOWER_NO_DIGITS), line_first, line_last)
-    # A line's neighbour: the next line of the text, or the previous one for the last.
-    last = np.diff(line_owner, append=-1) != 0
-    only = last & (np.diff(line_owner, prepend=-1) != 0)
-    near = np.where(last, np.roll(lines, 1), np.roll(lines, -1))
-    near[only] = 0
-    # One entry per text and distinct line, with the words of all its occurrences.
+    # One entry per text and distinct line, in order of first occurrence, with the words of all its occurrences.
     _, entry, places = np.unique(mixed(lines + mixed(line_owner.astype(np.uint64))),
                                  return_index=True, return_inverse=True)
     n_words = np.bincount(places, line_last - line_first, len(entry)).astype(np.int64)
     order = np.argsort(entry)
     entry, n_words = entry[order], n_words[order]
-    entries = pa.StructArray.from_arrays(
-        [pa.array(signed(lines[entry])), pa.array(signed(near[entry])), pa.array(n_words)], ["line", "near", "words"])
+    entries = pa.StructArray.from_arrays([pa.array(signed(lines[entry])), pa.array(n_words)], ["line", "words"])
     line_offsets = np.searchsorted(line_owner[entry], np.arange(len(texts) + 1)).astype(np.int32)
     return {
         "n_words": np.diff(first),
@@ -123,20 +118,22 @@ def text_measures(docs: DataFrame, text: str | Column, *keep: str | Column) -> D
     chosen = docs.select(*keep, (F.col(text) if isinstance(text, str) else text).alias("_text"))
     fields = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in chosen.schema.fields[:-1]]
                        + [f"{name} bigint" for name in _MEASURES]
-                       + ["lines array<struct<line: bigint, near: bigint, words: bigint>>"])
+                       + ["lines array<struct<line: bigint, words: bigint>>"])
     return chosen.mapInArrow(_measure, fields)
 
 
-def furniture_lines(lines: DataFrame, max_documents: int = 20, min_variety: float = 0.5) -> DataFrame:
-    """(host, line) pairs found in more than ``max_documents`` documents of the host.
+def furniture_lines(lines: DataFrame, max_documents: int = 20) -> DataFrame:
+    """(host, line) pairs found in more than ``max_documents`` documents of the host, among unlike texts.
 
-    ``lines`` has one row per document and distinct line (host, line, near). Counts are exact; the
-    number of different neighbours, which only separates copies from furniture, is estimated.
+    ``lines`` has one row per document and distinct line (row, text_key, host, at, line, size). Counts
+    are exact; the variety of the texts, which only separates copies from furniture, is estimated.
     """
-    return (lines.groupBy("host", "line")
-            .agg(F.count("*").alias("documents"), F.approx_count_distinct("near", 0.1).alias("neighbours"))
-            .where((F.col("documents") > max_documents)
-                   & (F.col("neighbours") >= min_variety * F.col("documents"))))
+    frequent = (lines.groupBy("row", "host", "line").agg(F.lit(1)).groupBy("host", "line")
+                .agg(F.count("*").alias("documents")).where(F.col("documents") > max_documents)
+                .select("host", "line", F.lit(max_documents).alias("least")))
+    recurring = materialize(recurring_lines(lines, materialize(frequent, "frequent-lines"), "host", "line"),
+                            "recurring-lines")
+    return materialize(among_unlike_texts(recurring, "host", "line"), "furniture-lines")
 
 
 def _row_hash(text: str, host: str, key: tuple[str, ...]) -> Column:
@@ -155,17 +152,19 @@ def quality_verdicts(docs: DataFrame, text: str = "text", host: str = "source",
     rows are judged alike, each keeping its row; an empty table gives no rows.
     """
     row = _row_hash(text, host, key).alias("_row")
-    measured = materialize(text_measures(docs, text, *[F.col(c) for c in key], F.col(host).alias("_host"), row),
+    measured = materialize(text_measures(docs, text, *[F.col(c) for c in key], F.col(host).alias("_host"), row,
+                                         F.xxhash64(text).alias("_text_key")),
                            "line-frequency")
-    lines = (measured.select("_row", F.coalesce("_host", F.lit("")).alias("host"),
-                             F.explode("lines").alias("l")).select("_row", "host", "l.*")
-             .groupBy("_row", "host", "line").agg(F.min("near").alias("near"), F.max("words").alias("words")))
-    removed = (lines.join(furniture_lines(lines, max_documents).select("host", "line"), ["host", "line"], "left_semi")
-               .groupBy("_row").agg(F.sum("words").alias("_removed")))
+    lines = (measured.select("_row", "_text_key", F.coalesce("_host", F.lit("")).alias("host"), F.posexplode("lines").alias("at", "l"))
+             .select(F.col("_row").alias("row"), F.xxhash64("host", "_text_key").alias("text_key"), "host", "at", "l.line",
+                     F.col("l.words").alias("size")))
+    removed = (lines.join(furniture_lines(lines, max_documents), ["host", "line"], "left_semi")
+               .groupBy("row", "line").agg(F.max("size").alias("size"))
+               .groupBy(F.col("row").alias("_row")).agg(F.sum("size").alias("_removed")))
     failed = ((F.col("n_words") < min_words)
               | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")))
     left = F.col("n_words") - F.coalesce("_removed", F.lit(0))
-    return (measured.drop("lines", "_host").join(removed, "_row", "left")
+    return (measured.drop("lines", "_host", "_text_key").join(removed, "_row", "left")
             .select(*key, *_MEASURES, failed.alias("base_failed"),
                     (~failed & (100 * left >= min_left_percent * F.col("n_words"))).alias("kept"),
                     left.alias("left_words"), "_row"))

@@ -73,6 +73,14 @@ def test_furniture_depletes_a_document_and_copies_do_not(spark):
     assert kept == {r[0] for r in rows} - {100}
 
 
+def test_a_menu_of_several_lines_is_furniture(spark):
+    menu = "Home and latest news\nAll our opening hours\nWrite to the editors\nTerms of use and privacy"
+    rows = [(i, f"{menu}\n{prose(40, i)}", "s", "") for i in range(30)] + [(100, menu, "s", "")]
+    rows += [(200 + i, f"{menu}\n{prose(40, 99)}", "s", "") for i in range(90)]
+    kept = {r.doc_id for r in accepted_documents(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert kept == {r[0] for r in rows} - {100}
+
+
 def test_boilerplate_is_cut_and_other_text_unchanged(spark, docs):
     notice = "All rights are reserved"
     rows = [(i, f"{prose(30, i)}\n{notice}\n{prose(9, i + 50)}", f"s{i % 8}", "") for i in range(16)]
