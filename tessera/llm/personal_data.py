@@ -113,13 +113,26 @@ def _fits(kind: Column, shape: Column, value: Column) -> Column:
         ((kind == "phone") & n.between(7, 15)) | ((kind == "card") & n.between(12, 19)))
 
 
+def _pattern_places(docs: DataFrame, text: str, patterns: DataFrame) -> DataFrame:
+    """(pattern, places): how often each pattern's words stand anywhere in the texts that may hold identifiers."""
+    words = docs.where(F.col(text).rlike(_SIGNS)).select(F.split(F.lower(text), r"\s+").alias("w"))
+    pairs = F.zip_with(F.slice("w", 1, F.greatest(F.size("w") - 1, F.lit(0))), F.slice("w", 2, F.greatest(F.size("w") - 1, F.lit(0))),
+                       lambda a, b: F.concat(a, F.lit(" "), b))
+    # The few patterns are sent to the texts, so that no other words are shuffled.
+    keys = F.broadcast(patterns.select(F.xxhash64("pattern").alias("key")))
+    counts = (words.select(F.explode(F.concat("w", pairs)).alias("gram")).select(F.xxhash64("gram").alias("key"))
+              .join(keys, "key").groupBy("key").agg(F.count("*").alias("places")))
+    return patterns.withColumn("key", F.xxhash64("pattern")).join(counts, "key").select("pattern", "places")
+
+
 def contextual_matches(docs: DataFrame, text: str, row: Column, matches: DataFrame, min_seeds: int = 3,
-                       min_share: float = 0.8, rounds: int = 2) -> DataFrame:
+                       min_share: float = 0.8) -> DataFrame:
     """(row, kind, start, end) of identifiers that only their context reveals.
 
     A pattern needs ``min_seeds`` different known identifiers behind it, and ``min_share`` of its
-    places in texts with digits or an @ must hold one of the kind. Places with an identifier that is
-    still undecided count neither way. Later rounds also learn from what earlier ones found.
+    places in texts with digits or an @ must hold one of the kind. Places with an identifier that is still undecided
+    count neither way. What a round finds is known in the next one, so it can reveal new patterns;
+    rounds go on until one finds nothing new.
     """
     known, open_ = matches.where("known"), matches.where("kind in ('number', 'address')")
     overlap = (F.col("o.row") == F.col("k.row")) & (F.col("o.start") < F.col("k.end")) & (F.col("k.start") < F.col("o.end"))
@@ -127,27 +140,35 @@ def contextual_matches(docs: DataFrame, text: str, row: Column, matches: DataFra
     words = F.filter(F.split("before", r"\s+"), lambda w: w != "")
     edges = materialize(known.unionByName(open_).withColumn("pattern", F.explode(_patterns(words))).drop("before"), "patterns")
 
-    # How often each pattern's words stand anywhere in the texts that may hold identifiers.
-    texts = docs.where(F.col(text).rlike(_SIGNS)).select(F.split(F.lower(text), r"\s+").alias("w"))
-    n_grams = F.concat(F.col("w"), F.transform(F.sequence(F.lit(1), F.greatest(F.size("w") - 1, F.lit(1))),
-                                               lambda i: F.array_join(F.slice("w", i, F.lit(2)), " ")))
-    seeded = edges.where("known").groupBy("pattern").agg(F.countDistinct("value").alias("seeds")).where(F.col("seeds") >= min_seeds)
-    places = (texts.select(F.explode(n_grams).alias("pattern")).groupBy("pattern").agg(F.count("*").alias("places"))
-              .join(seeded, "pattern"))
-    edges = edges.join(materialize(places, "pattern-places"), "pattern")
-
-    scores = edges.where("known").select("value", "kind", F.lit(1.0).alias("score")).distinct()
-    for _ in range(rounds):
-        hits = edges.select("pattern", "places", "value").join(scores, "value").groupBy("pattern", "kind").agg(
-            F.sum("score").alias("hits"), F.first("places").alias("places"))
-        undecided = edges.where("not known").join(scores.select("value").distinct(), "value", "left_anti").groupBy(
-            "pattern").agg(F.count("*").alias("undecided"))
-        share = F.col("hits") / F.greatest(F.col("places") - F.coalesce("undecided", F.lit(0)), "hits")
-        good = hits.join(undecided, "pattern", "left").where(share >= min_share).select("pattern", F.col("kind").alias("as"), share.alias("share"))
-        found = edges.where("not known").join(good, "pattern").where(_fits(F.col("as"), F.col("kind"), F.col("value")))
-        scores = scores.unionByName(found.groupBy("value", F.col("as").alias("kind")).agg(F.max("share").alias("score"))
-                                    .join(scores.select("value").distinct(), "value", "left_anti"))
-    return found.groupBy("row", "start", "end").agg(F.max(F.struct("share", "as"))["as"].alias("kind"))
+    # Patterns before fewer different values can never have enough known ones.
+    possible = materialize(edges.groupBy("pattern").agg(F.countDistinct("value").alias("values"))
+                           .where(F.col("values") >= min_seeds).select("pattern"), "possible-patterns")
+    places = materialize(_pattern_places(docs, text, possible), "pattern-places")
+    # One row per pattern and value: rounds need no single places.
+    links = materialize(edges.join(places.select("pattern"), "pattern", "left_semi").groupBy("pattern", "value").agg(
+        F.count("*").alias("n"), F.count_if(~F.col("known")).alias("n_open")), "pattern-values")
+
+    scores = materialize(edges.where("known").select("value", "kind", F.lit(1.0).alias("score")).distinct(), "known-values")
+    found = None
+    while True:
+        behind = links.join(scores, "value", "left")
+        seeds = behind.groupBy("pattern").agg(
+            F.countDistinct(F.when(F.col("score").isNotNull(), F.col("value"))).alias("seeds"),
+            F.sum(F.when(F.col("score").isNull(), F.col("n_open")).otherwise(0)).alias("undecided"))
+        hits = behind.where("score is not null").groupBy("pattern", "kind").agg(F.sum(F.col("score") * F.col("n")).alias("hits"))
+        share = F.col("hits") / F.greatest(F.col("places") - F.col("undecided"), "hits")
+        good = materialize(hits.join(seeds.where(F.col("seeds") >= min_seeds), "pattern").join(places, "pattern")
+                           .where(share >= min_share).select("pattern", F.col("kind").alias("as"), share.alias("share")),
+                           "good-patterns")
+        revealed = edges.where("not known").join(good, "pattern").where(_fits(F.col("as"), F.col("kind"), F.col("value")))
+        # Kept from every round: a pattern's share may fall once more identifiers are decided.
+        found = materialize(revealed.select("row", "start", "end", "value", "share", "as") if found is None else
+                            found.unionByName(revealed.select(*found.columns)).distinct(), "found")
+        new = materialize(revealed.groupBy("value", F.col("as").alias("kind")).agg(F.max("share").alias("score"))
+                          .join(scores.select("value").distinct(), "value", "left_anti"), "new-values")
+        if new.isEmpty():
+            return found.groupBy("row", "start", "end").agg(F.max(F.struct("share", "as"))["as"].alias("kind"))
+        scores = materialize(scores.unionByName(new), "known-values")
 
 
 def personal_data(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:

@@ -215,6 +215,16 @@ def test_identifiers_by_format_and_context(spark):
     assert got[103].base_sha256 == hashlib.sha256(got[103].spans.encode()).hexdigest()
 
 
+def test_found_identifiers_reveal_further_contexts(spark):
+    # Made-up numbers.
+    numbers = [f"555-771-22{i:02d}" for i in range(5)]
+    texts = [f"please call me +1 (017) 555-77{i:02d} today" for i in range(10)]
+    texts += [f"you can call me {n} now" for n in numbers] + [f"or ring us {n} now" for n in numbers]
+    texts += ["or ring us 555-883-1234 now", "then text them 555-883-1234"]
+    got = {r.doc_id: r.spans for r in personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert [got[i] for i in (10, 15, 20, 21)] == ["phone:16:28", "phone:11:23", "phone:11:23", ""]
+
+
 def test_quality_model_on_held_out_texts(spark):
     rows = [(i, prose(40, i) if i % 3 else prose(40, i).replace(" ", " | "), "s", "") for i in range(600)] + [(999, None, "s", "")]
     labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(600)] + [(1, None)], "doc_id long, quality int")
