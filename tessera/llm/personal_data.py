@@ -114,8 +114,8 @@ def _fits(kind: Column, shape: Column, value: Column) -> Column:
 
 
 def _pattern_places(docs: DataFrame, text: str, patterns: DataFrame) -> DataFrame:
-    """(pattern, places): how often each pattern's words stand anywhere in the texts that may hold identifiers."""
-    words = docs.where(F.col(text).rlike(_SIGNS)).select(F.split(F.lower(text), r"\s+").alias("w"))
+    """(pattern, places): how often each pattern's words stand anywhere in the texts."""
+    words = docs.select(F.split(F.lower(text), r"\s+").alias("w"))
     pairs = F.zip_with(F.slice("w", 1, F.greatest(F.size("w") - 1, F.lit(0))), F.slice("w", 2, F.greatest(F.size("w") - 1, F.lit(0))),
                        lambda a, b: F.concat(a, F.lit(" "), b))
     # The few patterns are sent to the texts, so that no other words are shuffled.
@@ -130,7 +130,7 @@ def contextual_matches(docs: DataFrame, text: str, row: Column, matches: DataFra
     """(row, kind, start, end) of identifiers that only their context reveals.
 
     A pattern needs ``min_seeds`` different known identifiers behind it, and ``min_share`` of its
-    places in texts with digits or an @ must hold one of the kind. Places with an identifier that is still undecided
+    places in all texts must hold one of the kind. Places with an identifier that is still undecided
     count neither way. What a round finds is known in the next one, so it can reveal new patterns;
     rounds go on until one finds nothing new.
     """

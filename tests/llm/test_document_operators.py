@@ -225,6 +225,13 @@ def test_found_identifiers_reveal_further_contexts(spark):
     assert [got[i] for i in (10, 15, 20, 21)] == ["phone:16:28", "phone:11:23", "phone:11:23", ""]
 
 
+def test_words_common_in_other_texts_reveal_nothing(spark):
+    # Made-up numbers.
+    texts = [f"x{i} and +1 (017) 555-77{i:02d}" for i in range(10)] + ["parts y and 555-771-2234"] + ["bread and butter"] * 20
+    got = personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).where("doc_id = 10").first()
+    assert got.spans == ""
+
+
 def test_quality_model_on_held_out_texts(spark):
     rows = [(i, prose(40, i) if i % 3 else prose(40, i).replace(" ", " | "), "s", "") for i in range(600)] + [(999, None, "s", "")]
     labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(600)] + [(1, None)], "doc_id long, quality int")
