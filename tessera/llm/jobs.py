@@ -12,6 +12,7 @@ from tessera.llm.personal_data import personal_data
 from tessera.llm.phrase_index import benchmark_overlap
 from tessera.llm.site_spread import without_boilerplate
 from tessera.llm.source_mix import mixed_sources
+from tessera.llm.subwords import subword_digests
 from tessera.llm.text_quality import quality_scores
 from tessera.llm.token_attribution import section_tokens
 
@@ -68,3 +69,8 @@ def articles(spark: SparkSession, source_dir: str) -> DataFrame:
 def language_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Log probability of every document under a language model of the documents not held out."""
     return text_scores(_table(spark, source_dir, "documents"))
+
+
+def subword_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Subword count of every document, with digests of its ids and of the text that they decode to."""
+    return subword_digests(_table(spark, source_dir, "documents"))
