@@ -55,6 +55,7 @@ class Vocabulary(dict):
         if any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.ids):
             raise ValueError(f"{model_file} has pieces that span words")
         self.parts = _unjoined(self.ids)
+        self.known_parts: dict[str, list[int]] = {}
         self.unchecked: list[str] = []
 
     def merge_short(self, part: str) -> list[str]:
@@ -92,12 +93,19 @@ class Vocabulary(dict):
                 heapq.heappush(agenda, (ranks[pair], h, pair))
         return [s for s in symbols if s]
 
+    def part_ids(self, part: str) -> list[int]:
+        """The ids of a part of a word, remembered because words share parts with and without punctuation."""
+        ids: list[int] = []
+        for piece in self.merge_short(part) if len(part) < LONG else self.merge_long(part):
+            known = self.ids.get(piece)
+            ids += [self.byte_ids[b] for b in piece.encode()] if known is None else [known]
+        self.known_parts[part] = ids
+        return ids
+
     def __missing__(self, word: str) -> tuple[bytes, str]:
         ids: list[int] = []
         for part in self.parts.findall(SPACE + word):
-            for piece in self.merge_short(part) if len(part) < LONG else self.merge_long(part):
-                known = self.ids.get(piece)
-                ids += [self.byte_ids[b] for b in piece.encode()] if known is None else [known]
+            ids += self.known_parts.get(part) or self.part_ids(part)
         if word:  # a lone space sign is the one word that the library never meets by itself
             self.unchecked.append(word)
         self[word] = found = array("i", ids).tobytes(), self.decode(ids)
@@ -174,6 +182,7 @@ def subword_ids(docs: DataFrame, text: str = "text", key: str = "doc_id", model_
                 vocabulary.check()
                 if len(vocabulary) > remembered:
                     vocabulary.clear()
+                    vocabulary.known_parts.clear()
                 ids = [x[0] + tail for x in found]
                 ends = np.cumsum([0, *map(len, ids)]) // 4
                 yield pa.RecordBatch.from_arrays(
