@@ -12,6 +12,8 @@ variants read it from a folder of Parquet tables.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,15 +21,17 @@ from tessera.functions.dates import iso_date, is_bad_iso_date, year_bounds
 from tessera.functions.numeric import exact_mean, fail_if, round_money
 from tessera.functions.text import auto_brand, auto_colour, auto_model
 from tessera.operators.constraints import duplicate_keys, null_violations
-from tessera.operators.dedupe import first_per_key
-from tessera.operators.keys import dense_ids
+from tessera.operators.dedupe import first_per_key, not_stored
+from tessera.operators.keys import continue_sequence
 from tessera.session import work_path
 from tessera.sources import load
 from tessera.sources.csv_files import read_csv
-from tessera.sources.sinks import store_and_reload, write_table
+from tessera.sources.sinks import append_rows, materialize, store_and_reload, write_table
 from tessera.sources.tables import SCHEMAS
 
 RAW = "car_sales_raw"
+TABLES = ["countries", "colors", "car_brands", "car_models", "clients", "sales"]
+DEFAULT_DISCOUNT = 0
 
 
 def parse_sales(raw: DataFrame) -> DataFrame:
@@ -78,36 +82,54 @@ def sales_fact(raw: DataFrame) -> DataFrame:
     )
 
 
-def build_tables(raw: DataFrame) -> dict[str, DataFrame]:
-    """Countries, colours, brands, models, clients and sales with dense surrogate ids."""
-    parsed = parse_sales(raw)
-    countries = dense_ids(parsed.where(F.col("brand_origin").isNotNull())
-                          .select(F.col("brand_origin").alias("name")).distinct(), ["name"])
-    colors = dense_ids(parsed.select(F.lower("colour").alias("name")).distinct(), ["name"])
-    brands = dense_ids(brand_rows(parsed), ["brand"])
-    brands = (brands.join(countries.select(F.col("id").alias("country_id"), F.col("name").alias("brand_origin")),
-                          "brand_origin", "left")
-                    .select("id", F.col("brand").alias("name"), "country_id"))
-    models = dense_ids(model_rows(parsed), ["brand", "model"])
-    models = (models.join(brands.select(F.col("id").alias("brand_id"), F.col("name").alias("brand")), "brand", "left")
-                    .select("id", F.col("model").alias("name"),
-                            F.col("gasoline_consumption").cast("decimal(18,4)").alias("gasoline_consumption"),
-                            "brand_id"))
-    keyed_clients = first_per_key(parsed.select("person_name", "phone", "id"), ["person_name", "phone"], ["id"])
-    clients = dense_ids(keyed_clients, ["person_name", "phone", "id"]).select(
-        "id", F.col("person_name").alias("name"), "phone")
-    sales = (parsed
-             .join(models.select(F.col("id").alias("car_model_id"), F.col("name").alias("_m")),
-                   F.col("model") == F.col("_m"), "left")
-             .join(clients.select(F.col("id").alias("client_id"), F.col("name").alias("_cn"), F.col("phone").alias("_cp")),
-                   (F.col("person_name") == F.col("_cn")) & (F.col("phone") == F.col("_cp")), "left")
-             .join(colors.select(F.col("id").alias("color_id"), F.col("name").alias("_col")),
-                   F.col("colour") == F.col("_col"), "left")
-             .select("id", "car_model_id", "color_id", iso_date("date").alias("date"), "client_id",
-                     _discount().alias("discount"),
-                     F.round(F.col("price"), 4).cast("decimal(18,4)").alias("price")))
-    return {"countries": countries, "colors": colors, "car_brands": brands,
-            "car_models": models, "clients": clients, "sales": sales}
+def build_tables(raw: DataFrame, stored: dict[str, DataFrame] | None = None,
+                 store: Callable[[str, DataFrame], DataFrame] = lambda name, rows: rows) -> dict[str, DataFrame]:
+    """New rows of countries, colours, brands, models, clients and sales with dense surrogate ids.
+
+    ``store`` may write each table once it is built and return it as written; later tables then read that.
+
+    Without ``stored`` tables this is a full load. With them, sales whose id is stored are left out,
+    so are countries, colours, brands, models and clients whose key is stored, and new ids continue
+    from the highest stored one. The parsed rows are written once, as every table reads them.
+    """
+    stored = stored or {}
+    if stored:
+        raw = raw.join(stored["sales"].select("id").distinct(), "id", "left_anti")
+    parsed = materialize(parse_sales(raw), "parsed-sales")
+
+    def build(name: str, rows: DataFrame, order_by: list[str], columns: list, keys: tuple = ("name",),
+              null_keys_conflict: bool = True) -> None:
+        fresh = not_stored(rows, stored.get(name), keys, null_keys_conflict)
+        tables[name] = store(name, continue_sequence(fresh, stored.get(name), "id", order_by).select("id", *columns))
+
+    def whole(name: str) -> DataFrame:
+        return stored[name].unionByName(tables[name]) if stored else tables[name]
+
+    tables: dict[str, DataFrame] = {}
+    origins = parsed.where(F.col("brand_origin").isNotNull()).select(F.col("brand_origin").alias("name")).distinct()
+    build("countries", origins, ["name"], ["name"])
+    build("colors", parsed.select(F.lower("colour").alias("name")).distinct(), ["name"], ["name"])
+    countries = whole("countries").select(F.col("id").alias("country_id"), F.col("name").alias("brand_origin"))
+    brands = brand_rows(parsed).withColumnRenamed("brand", "name").join(countries, "brand_origin", "left")
+    build("car_brands", brands, ["name"], ["name", "country_id"])
+    brand_ids = whole("car_brands").select(F.col("id").alias("brand_id"), F.col("name").alias("brand"))
+    models = model_rows(parsed).withColumnRenamed("model", "name").join(brand_ids, "brand", "left")
+    consumption = F.col("gasoline_consumption").cast("decimal(18,4)").alias("gasoline_consumption")
+    build("car_models", models, ["brand", "name"], ["name", consumption, "brand_id"], ("name", "brand_id"))
+    clients = first_per_key(parsed.select(F.col("person_name").alias("name"), "phone", F.col("id").alias("_sale")),
+                            ["name", "phone"], ["_sale"])
+    build("clients", clients, ["name", "phone", "_sale"], ["name", "phone"], ("name", "phone"), null_keys_conflict=False)
+    tables["sales"] = store("sales", (
+        parsed.join(whole("car_models").select(F.col("id").alias("car_model_id"), F.col("name").alias("_m")),
+                    F.col("model") == F.col("_m"), "left")
+        .join(whole("clients").select(F.col("id").alias("client_id"), F.col("name").alias("_cn"), F.col("phone").alias("_cp")),
+              (F.col("person_name") == F.col("_cn")) & (F.col("phone") == F.col("_cp")), "left")
+        .join(whole("colors").select(F.col("id").alias("color_id"), F.col("name").alias("_col")),
+              F.col("colour") == F.col("_col"), "left")
+        .select("id", "car_model_id", "color_id", iso_date("date").alias("date"), "client_id",
+                _discount().alias("discount"),
+                F.round(F.col("price"), 4).cast("decimal(18,4)").alias("price"))))
+    return tables
 
 
 def fact_from_tables(t: dict[str, DataFrame]) -> DataFrame:
@@ -132,15 +154,30 @@ def load_normalized(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFr
     ids that break the sales primary key are written to
     ``sales_key_violations``.
     """
-    tables = build_tables(raw)
-    stored = {}
-    for name in ["countries", "colors", "car_brands", "car_models", "clients", "sales"]:
-        stored[name] = store_and_reload(spark, tables[name], f"{out_dir}/{name}")
+    stored = build_tables(raw, store=lambda name, rows: store_and_reload(spark, rows, f"{out_dir}/{name}"))
     write_table(duplicate_keys(stored["sales"], ["id"]).withColumnRenamed("id", "sale_id"),
                 f"{out_dir}/sales_key_violations")
     return fact_from_tables(stored)
 
 
+def append_sales(spark: SparkSession, batch: DataFrame, tables_dir: str) -> DataFrame:
+    """Add a later batch of raw sales to the tables of ``load_normalized``; returns the named fact of the added sales.
+
+    Stored rows keep their ids and values. A batch without a ``discount`` column gets its default, 0.
+    Sales are stored last, so an append that broke off can be repeated, and repeating a finished one
+    adds nothing. (Only clients without a name or phone, which no sale refers to, may then be stored
+    twice.)
+    """
+    if "discount" not in batch.columns:
+        batch = batch.withColumn("discount", F.lit(DEFAULT_DISCOUNT))
+    stored = {name: spark.read.parquet(f"{tables_dir}/{name}") for name in TABLES}
+    added = build_tables(batch, stored, lambda name, rows: materialize(rows, f"new-{name}"))
+    for name in TABLES:
+        append_rows(added[name], f"{tables_dir}/{name}")
+    whole = {name: stored[name].unionByName(added[name]) for name in TABLES}
+    return fact_from_tables(whole | {"sales": added["sales"]})
+
+
 # --- reports over the fact ------------------------------------------------------------------
 
 
@@ -214,7 +251,7 @@ def sales_key_violations(raw: DataFrame) -> DataFrame:
 
 def price_noise(raw: DataFrame) -> DataFrame:
     """Distinct sales whose price has digits beyond cents, and what the fact's rounding changes."""
-    exact = F.col("price").try_cast("decimal(30,16)")  # from the shortest text of the double; NaN gives NULL
+    exact = F.col("price").try_cast("decimal(38,20)")  # from the shortest text of the double; NaN gives NULL
     kept = F.round(exact, 4)
     return (raw.distinct().where(exact != F.round(exact, 2))
             .select("id", "price", kept.cast("decimal(18,4)").alias("fact_price"),

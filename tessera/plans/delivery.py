@@ -19,6 +19,7 @@ from tessera.functions.numeric import exact_mean, round_money
 from tessera.functions.text import canonical_id, is_uuid_text
 from tessera.operators.constraints import conflicting_keys, missing_references, null_violations
 from tessera.operators.keys import continue_sequence
+from tessera.operators.pairs import pair_counts
 from tessera.session import work_path
 from tessera.sources import load
 from tessera.sources.sinks import (append_rows, materialize, store_and_reload,
@@ -356,7 +357,7 @@ def restaurant_avg_price_all(dishes: DataFrame, prices: DataFrame, as_of) -> Dat
     per_dish = _valid_on(prices, as_of).groupBy("dishes_id").agg(
         F.sum("price").alias("_s"), F.count("price").alias("_n"))
     return (per_dish.join(rests, "dishes_id").groupBy("rest_id")
-                    .agg((F.sum("_s") / F.sum("_n")).cast("double").alias("avg")))
+                    .agg((F.sum("_s").cast("decimal(20,2)") / F.sum("_n")).cast("double").alias("avg")))
 
 
 def dish_price_on_date(prices: DataFrame, dishes: DataFrame, as_of) -> DataFrame:
@@ -405,6 +406,31 @@ def above_average_dishes(items: DataFrame, dishes: DataFrame) -> DataFrame:
                  .orderBy(F.desc("orders_quantity")))
 
 
+def dish_companions(items: DataFrame, dishes: DataFrame, top: int = 3) -> DataFrame:
+    """For every dish, the ``top`` dishes that share the largest part of their orders with it.
+
+    ``share`` is the number of orders that hold both dishes, divided by those that hold at least one.
+    It is ranked as an exact fraction, the smaller dish id first among equals. Order lines of unknown
+    dishes are left out; repeated lines and their units do not matter.
+    """
+    known = dishes.select(F.col("object_id").alias("item"))
+    held = materialize(items.select("order_id", "item").distinct().join(known, "item", "left_semi"), "ordered-dishes")
+    orders = held.groupBy("item").agg(F.count(F.lit(1)).alias("_n"))
+    pairs = (pair_counts(held, "order_id", "item")
+             .join(orders.select(F.col("item").alias("a"), F.col("_n").alias("_na")), "a")
+             .join(orders.select(F.col("item").alias("b"), F.col("_n").alias("_nb")), "b")
+             .withColumn("_either", F.col("_na") + F.col("_nb") - F.col("together")))
+    both = F.explode(F.array(F.struct(F.col("a").alias("item"), F.col("b").alias("companion")),
+                             F.struct(F.col("b").alias("item"), F.col("a").alias("companion"))))
+    # 23 decimals tell any two fractions of fewer than 10^11 orders apart.
+    exact = F.col("together").cast("decimal(22,10)") / F.col("_either").cast("decimal(12,0)")
+    best = Window.partitionBy("item").orderBy(F.desc("_exact"), "companion")
+    return (pairs.select(both.alias("_p"), "together", "_either", exact.alias("_exact"))
+            .select("_p.*", "together", "_either", "_exact")
+            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+            .select("item", "rank", "companion", "together", (F.col("together") / F.col("_either")).alias("share")))
+
+
 def items_reference_check(items: DataFrame, orders: DataFrame, dishes: DataFrame) -> DataFrame:
     """Order items whose order or dish does not exist."""
     return missing_references(items.select("order_id", "item", "count"),
@@ -630,6 +656,10 @@ def above_average_dishes_report(spark: SparkSession, source_dir: str) -> DataFra
     return above_average_dishes(*_t(spark, source_dir, "order_items", "dishes"))
 
 
+def dish_companions_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dish_companions(*_t(spark, source_dir, "order_items", "dishes"))
+
+
 def items_reference_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return items_reference_check(*_t(spark, source_dir, "order_items", "food_orders", "dishes"))
 

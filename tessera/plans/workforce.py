@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import as_date
-from tessera.functions.numeric import int_div, round_int
+from tessera.functions.numeric import fail_if, int_div, round_int
 from tessera.operators.constraints import missing_references
 from tessera.operators.fold import ordered_fold
 from tessera.operators.keys import continue_sequence
 from tessera.session import work_path
 from tessera.sources import load
-from tessera.sources.sinks import append_rows, store_and_reload, write_table
+from tessera.sources.sinks import append_rows, materialize, store_and_reload, write_table
 
 # Lowest hourly rate a percentage change may produce.
 RATE_FLOOR = 500
@@ -154,6 +154,43 @@ def rate_on_date(history: DataFrame, d) -> DataFrame:
     return valid.groupBy("employee_id").agg(F.max_by("rate", F.struct("from_date", "order")).alias("rate"))
 
 
+def merged_staff(employees: DataFrame, staff: DataFrame) -> DataFrame:
+    """Employees after merging the list ``staff`` (id, name, rate): ``id, name, rate, old_rate, change``.
+
+    Unknown ids are inserted, known ones take the list's name and rate, and employees not listed stay.
+    ``change`` is ``inserted``, ``updated`` or ``unchanged``; NULL counts as a value. Repeated rows of
+    the list count once; an id listed with two different rows fails the job.
+    """
+    row = F.struct("name", "rate")
+    listed = staff.groupBy("id").agg(F.min(row).alias("_new"), F.max(row).alias("_other"))
+    twice = fail_if(~F.col("_new").eqNullSafe(F.col("_other")), "an id is listed with two different rows")
+    listed = listed.select("id", F.coalesce(twice, F.col("_new")).alias("_new"))
+    stored = employees.select("id", F.struct("name", "rate").alias("_old"))
+    both = stored.join(listed, "id", "full")
+    change = (F.when(F.col("_old").isNull(), "inserted")
+              .when(F.col("_new").isNull() | F.col("_new").eqNullSafe(F.col("_old")), "unchanged").otherwise("updated"))
+    kept = F.coalesce("_new", "_old")
+    return both.select("id", kept["name"].alias("name"), kept["rate"].cast("int").alias("rate"),
+                       F.col("_old.rate").alias("old_rate"), change.alias("change"))
+
+
+def sync_staff(spark: SparkSession, employees: DataFrame, staff: DataFrame, history_path: str, out_path: str,
+               as_of=None) -> DataFrame:
+    """Merge a staff list, store the employees at ``out_path`` and record every new rate in the rate history.
+
+    History rows carry ``as_of``, by default the current date, and rank after all rows stored before.
+    Merging the same list into the result changes no employee and adds no history.
+    """
+    merged = materialize(merged_staff(employees, staff), "merged-staff")
+    stored = spark.read.parquet(history_path)
+    last = stored.agg(F.coalesce(F.max("order"), F.lit(-1)).alias("_last"))
+    moved = merged.where(~F.col("old_rate").eqNullSafe(F.col("rate"))).crossJoin(F.broadcast(last)).select(
+        F.col("id").alias("employee_id"), "rate", as_date(as_of or dt.date.today()).alias("from_date"),
+        (F.col("_last") + 1).alias("order"))
+    record_history(spark, moved, history_path, first_run=False)
+    return store_and_reload(spark, merged.drop("old_rate"), out_path)
+
+
 # --- projects and work logs -------------------------------------------------------------------
 
 

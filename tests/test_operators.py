@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from tessera.operators.constraints import conflicting_keys, missing_references
 from tessera.operators.dedupe import first_per_key, insert_ignore
 from tessera.operators.fold import ordered_fold
 from tessera.operators.keys import continue_sequence, dense_ids
+from tessera.operators.pairs import pair_counts
 from tessera.operators import spatial
 from tessera.operators.spatial import nearest_positions, points_in_polygons
 
@@ -157,3 +159,13 @@ def test_a_key_listed_twice_folds_once_per_listing_in_order(spark):
     assert all(len(v) == 2 for k, v in chains.items() if k[0] == "a")
     assert chains[("b", 1000)] == [(None, None)]
     assert not any(k[0] == "z" for k in chains)
+
+
+def test_pair_counts_of_small_and_huge_groups_equal_brute_force(spark):
+    from itertools import combinations
+    groups = {1: range(90), 2: range(40, 130), 3: [5], 4: [5, 77], 5: [77, 5, 101]}
+    rows = spark.createDataFrame([(g, i) for g, items in groups.items() for i in items], "g long, i long")
+    want = Counter(pair for items in groups.values() for pair in combinations(sorted(items), 2))
+    for block in (16, 500):
+        assert {(r.a, r.b): r.together for r in pair_counts(rows, "g", "i", block).collect()} == want
+    assert pair_counts(rows.where("g = 0"), "g", "i").count() == 0

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators.spatial import nearest_positions
-from tessera.plans import cars, delivery, workforce
+from tessera.plans import cars, delivery, payments, workforce
 from tessera.sources.sinks import write_table
 
 DAY = dt.date(2023, 6, 15)
@@ -89,3 +89,85 @@ def test_nearest_position_across_the_date_line(spark):
     found = {r.lon: (r.near_lon, r.dist) for r in near.where("lat = 0").collect()}
     assert found[179.99][0] == -179.99 and found[-179.99][0] == 179.99
     assert found[179.99][1] == pytest.approx(2226.4, abs=1)
+
+
+RAW_SALE = "id long, auto string, gasoline_consumption float, price double, date string, person_name string, phone string, discount int, brand_origin string"
+
+
+def _tables(spark, path):
+    return {name: sorted(map(tuple, spark.read.parquet(f"{path}/{name}").collect()), key=str) for name in cars.TABLES}
+
+
+def test_a_later_batch_of_sales_keeps_stored_rows_and_repeats_nothing(spark, tmp_path):
+    first = [(1, "Audi A1, red", 5.0, 10.0, "2022-01-01", "Ann", "1", 5, "DE"), (2, "BMW A1, Blue ", None, 20.0, None, None, "2", 0, None)]
+    later = [(3, "Audi A1, red", 9.0, 30.0, "2023-01-01", "Ann", "1", 7, "XX"), (3, "Audi A1, red", 9.0, 30.0, "2023-01-01", "Ann", "1", 7, "XX"),
+             (4, "Kia Rio, green", 6.0, 40.00005, "2023-01-02", "Bob", None, 7, "KR"), (1, "Kia Ceed, black", 1.0, 1.0, "2023-01-02", "Eve", "9", 0, "KR")]
+    path = str(tmp_path)
+    cars.load_normalized(spark, spark.createDataFrame(first, RAW_SALE), path)
+    before = _tables(spark, path)
+    batch = spark.createDataFrame(later, RAW_SALE).drop("discount")
+    added = cars.append_sales(spark, batch, path).collect()
+    assert sorted((r.sale_id, r.brand, r.model, r.color, r.client_name, r.discount) for r in added) == [
+        (3, "Audi", "A1", "red", "Ann", 0), (3, "BMW", "A1", "red", "Ann", 0), (4, "Kia", "Rio", "green", None, 0)]
+    after = _tables(spark, path)
+    for name in cars.TABLES:
+        assert set(before[name]) <= set(after[name])
+        if name != "sales":
+            assert sorted(r[0] for r in after[name]) == list(range(1, len(after[name]) + 1))
+    assert [r[1] for r in after["countries"]] == ["DE", "KR", "XX"]
+    assert "Ceed" not in {r[1] for r in after["car_models"]}  # sale 1 is stored, so another row of it brings nothing
+    assert cars.append_sales(spark, batch, path).count() == 0
+    assert _tables(spark, path) == after
+
+
+def test_a_staff_list_merges_once(spark, tmp_path):
+    people = "id string, name string, rate int"
+    employees = spark.createDataFrame([("a", "A", 500), ("b", "B", None), ("c", "C", 700), ("d", "D", 800)], people)
+    staff = spark.createDataFrame([("a", "A", 600), ("b", "B", None), ("d", "Dee", 800), ("e", "E", 900), ("e", "E", 900), ("f", "F", None)], people)
+    none = spark.createDataFrame([], "employee_id string, seq long, old_rate int, new_rate int")
+    history, out = str(tmp_path / "history"), str(tmp_path / "employees")
+    workforce.record_history(spark, workforce.history_rows(employees, none, DAY), history, first_run=True)
+    merged = workforce.sync_staff(spark, employees, staff, history, out, DAY)
+    assert sorted(map(tuple, merged.collect())) == [
+        ("a", "A", 600, "updated"), ("b", "B", None, "unchanged"), ("c", "C", 700, "unchanged"), ("d", "Dee", 800, "updated"),
+        ("e", "E", 900, "inserted"), ("f", "F", None, "inserted")]
+    rows = spark.read.parquet(history).where("id > 4").collect()
+    assert sorted((r.employee_id, r.rate, r.from_date) for r in rows) == [("a", 600, DAY), ("e", 900, DAY)]
+    again = workforce.sync_staff(spark, merged.drop("change"), staff, history, str(tmp_path / "again"))
+    assert {r.change for r in again.collect()} == {"unchanged"} and spark.read.parquet(history).count() == 6
+    with pytest.raises(Exception, match="two different rows"):
+        workforce.merged_staff(employees, staff.unionByName(staff.withColumn("rate", F.lit(1)))).collect()
+
+
+def test_old_payments_move_once_and_stored_sales_stay(spark, tmp_path):
+    noon = dt.datetime(2023, 6, 15, 12)
+    orders = spark.createDataFrame([(1, "u"), (1, "u"), (2, "v"), (3, "w")], "order_id long, user_id string")
+    statuses = spark.createDataFrame([(1, 2, noon), (1, 2, noon + dt.timedelta(days=1)), (1, 7, noon), (2, 2, noon), (9, 2, noon)],
+                                     "order_id long, status_id int, status_dt timestamp_ntz")
+    old = spark.createDataFrame([(1, Decimal("5.00")), (2, None), (3, Decimal("7.00"))], "order_id long, payment_sum decimal(14,2)")
+    request = spark.createDataFrame([(1, 3, Decimal("1.005"))], "seq long, order_id long, sum decimal(14,3)")
+    path = str(tmp_path / "sales_new")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")  # times are UTC in any session
+    try:
+        payments.add_payments_merged(spark, request, orders, str(tmp_path / "statuses"), path, noon)
+        moved = payments.backfill_sales(spark, old, orders, statuses, path)
+        rows = moved.selectExpr("sale_id", "order_id", "unix_seconds(sale_dt) AS t", "user_id", "amount").orderBy("order_id").collect()
+        assert payments.backfill_sales(spark, old, orders, statuses, path).count() == 0
+        assert {r.t for r in spark.read.parquet(path).where("sale_id = 1").selectExpr("unix_seconds(sale_dt) AS t").collect()} == {rows[0].t}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    second = int(noon.replace(tzinfo=dt.timezone.utc).timestamp())
+    assert [tuple(r)[1:] for r in rows] == [(1, second, "u", Decimal("5.00")), (2, second, "v", None), (3, None, "w", Decimal("7.00"))]
+    assert sorted(r.sale_id for r in spark.read.parquet(path).collect()) == [1, 2, 3, 4]
+
+
+def test_mean_price_of_all_restaurants_equals_that_of_each(spark):
+    dishes = spark.createDataFrame([(i, "r") for i in range(17)], "object_id long, rest_id string")
+    prices = spark.createDataFrame([(i, Decimal(i * i * 7 + 3) / 100, DAY, None) for i in range(17)],
+                                   "dishes_id long, price decimal(10,2), date_begin date, date_end date")
+    assert delivery.restaurant_avg_price_all(dishes, prices, DAY).first().avg == delivery.restaurant_avg_price(dishes, prices, "r", DAY).first().avg
+
+
+def test_price_noise_of_small_prices(spark):
+    rows = [(1, "A B, c", None, 0.30000000000000004, None, None, None, 0, None), (2, "A B, c", None, 0.3, None, None, None, 0, None)]
+    assert [r.id for r in cars.price_noise(spark.createDataFrame(rows, RAW_SALE)).collect()] == [1]
