@@ -453,8 +453,8 @@ def age_band(age) -> F.Column:
     return band.otherwise(OTHER_AGE_BAND)
 
 
-def age_preferences(orders: DataFrame, items: DataFrame, dishes: DataFrame, users: DataFrame, as_of) -> DataFrame:
-    """Quantity-weighted percent of spicy, fish and meat dishes per order day and age band.
+def preference_sums(orders: DataFrame, items: DataFrame, dishes: DataFrame, users: DataFrame, as_of) -> DataFrame:
+    """Units ordered per day and age band: all (``q``), spicy (``s``), fish (``f``) and meat (``m``).
 
     Age is completed years from the birth date to ``as_of``. Items meet
     dishes and are summed per order, orders are summed per (user, day), and
@@ -474,10 +474,34 @@ def age_preferences(orders: DataFrame, items: DataFrame, dishes: DataFrame, user
                           age_band(completed_years(iso_date("birth_date"), as_date(as_of))).alias("age"))
              .groupBy("ukey", "age").agg(F.count(F.lit(1)).alias("w")))
     joined = per_user_day.join(bands, "ukey")
-    sums = joined.groupBy("day", "age").agg(*[F.sum(F.col(c) * F.col("w")).alias(c) for c in "qsfm"])
-    share = {name: F.try_divide(F.col(c) * 100.0, F.col("q")).cast("double")
-             for name, c in (("spicy", "s"), ("fish", "f"), ("meat", "m"))}
-    return sums.select("day", "age", *[v.alias(k) for k, v in share.items()])
+    return joined.groupBy("day", "age").agg(*[F.sum(F.col(c) * F.col("w")).alias(c) for c in "qsfm"])
+
+
+def _shares() -> list:
+    return [F.try_divide(F.col(c) * 100.0, F.col("q")).cast("double").alias(name)
+            for name, c in (("spicy", "s"), ("fish", "f"), ("meat", "m"))]
+
+
+def age_preferences(orders: DataFrame, items: DataFrame, dishes: DataFrame, users: DataFrame, as_of) -> DataFrame:
+    """Quantity-weighted percent of spicy, fish and meat dishes per order day and age band."""
+    return preference_sums(orders, items, dishes, users, as_of).select("day", "age", *_shares())
+
+
+def add_preferences(spark: SparkSession, orders: DataFrame, items: DataFrame, dishes: DataFrame, users: DataFrame,
+                    store_path: str, batch: str, as_of) -> DataFrame:
+    """Fold a batch of new orders into the stored preference report; returns the groups that it touches.
+
+    The store keeps the unit sums of every batch in a folder of its own, and the report of a group is
+    the sum over its batches. Earlier orders are never read again. A batch is known by its name, and
+    running it again replaces its own sums, so late orders count once. ``new_units`` are those of this
+    batch, ``units`` those of all.
+    """
+    write_table(preference_sums(orders, items, dishes, users, as_of), f"{store_path}/batch={batch}")
+    stored = spark.read.parquet(store_path)
+    touched = stored.where(F.col("batch").cast("string") == batch).select("day", "age", F.col("q").alias("new_units"))
+    sums = stored.join(touched.select("day", "age"), ["day", "age"], "left_semi").groupBy("day", "age").agg(
+        *[F.sum(c).alias(c) for c in "qsfm"])
+    return sums.join(touched, ["day", "age"]).select("day", "age", "new_units", F.col("q").alias("units"), *_shares())
 
 
 def refresh_age_preferences(spark: SparkSession, orders: DataFrame, items: DataFrame, dishes: DataFrame,

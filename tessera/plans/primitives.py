@@ -27,8 +27,9 @@ from tessera.operators.constraints import check_foreign_key, duplicate_keys
 from tessera.operators.dedupe import insert_ignore
 from tessera.operators.keys import dense_ids
 from tessera.plans.cafes import clean_reports, restaurants
+from tessera.plans.workforce import store_by_month
 from tessera.session import work_path
-from tessera.sources.sinks import append_rows, store_and_reload, write_table
+from tessera.sources.sinks import append_rows, rewrite_changed, store_and_reload, write_table
 from tessera.sources.tables import SCHEMAS, load
 
 # --- scans and sinks ---------------------------------------------------------------------------
@@ -222,13 +223,17 @@ def mark_logs_paid(spark: SparkSession, source_dir: str, date_from: str = "2023-
                    date_to: str = "2023-10-31", out_dir: str | None = None) -> DataFrame:
     """``UPDATE logs SET is_paid = true WHERE`` the day is in the pay period and needs no review.
 
-    A NULL condition leaves the row as it was. The result is written as a
-    new snapshot of the log table.
+    A NULL condition leaves the row as it was. The log table is stored by month, and only months with
+    changed rows are written again.
     """
-    logs = load(spark, source_dir, "work_logs")
+    path = out_dir or work_path(spark, "paid_logs")
+    store_by_month(load(spark, source_dir, "work_logs"), path)
+    logs = spark.read.parquet(path)
     due = F.col("work_date").between(F.lit(date_from).cast("date"), F.lit(date_to).cast("date")) & ~F.col("required_review")
-    updated = logs.withColumn("is_paid", F.when(due, F.lit(True)).otherwise(F.col("is_paid")))
-    return store_and_reload(spark, updated, out_dir or work_path(spark, "paid_logs"))
+    changed = F.coalesce(due & ~F.col("is_paid").eqNullSafe(F.lit(True)), F.lit(False))
+    updated = logs.withColumn("_changed", changed).withColumn("is_paid", F.when(due, F.lit(True)).otherwise(F.col("is_paid")))
+    rewrite_changed(updated, path, "month", "_changed")
+    return spark.read.parquet(path).drop("month")
 
 
 # --- projections and filters -------------------------------------------------------------------

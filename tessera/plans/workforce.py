@@ -21,7 +21,7 @@ from tessera.operators.fold import ordered_fold
 from tessera.operators.keys import continue_sequence
 from tessera.session import work_path
 from tessera.sources import load
-from tessera.sources.sinks import append_rows, materialize, store_and_reload, write_table
+from tessera.sources.sinks import append_rows, materialize, rewrite_changed, store_and_reload, write_table
 
 # Lowest hourly rate a percentage change may produce.
 RATE_FLOOR = 500
@@ -332,6 +332,45 @@ def salary_by_month(employees: DataFrame, logs: DataFrame, year: int = 2023) ->
                          _salary("worked_hours", "rate").alias("salary"))
 
 
+# --- payroll ----------------------------------------------------------------------------------
+
+
+def store_by_month(logs: DataFrame, path: str) -> None:
+    """Store work logs in a folder per month (``month`` is e.g. 202310), as ``pay_month`` expects them."""
+    month = F.year("work_date") * 100 + F.month("work_date")
+    write_table(logs.withColumn("month", month), path, partition_by=["month"], one_file_per_partition=True)
+
+
+def pay_month(spark: SparkSession, employees: DataFrame, logs_path: str, payments_path: str, date_from, date_to) -> DataFrame:
+    """Pay the salaries due for ``[date_from, date_to]`` and mark their logs as paid.
+
+    One row per employee with logs in the range: hours and salary paid now, hours paid earlier, and
+    hours held back (under review, without a flag, or without a rate). Payments are appended to
+    ``payments_path``. Only months whose logs change are written again, and a second run pays
+    nothing. Payments are stored before the logs are marked: if the job is stopped in between, take
+    the last payments back before running it again.
+    """
+    first, last = as_date(date_from), as_date(date_to)
+    months = F.col("month").between(F.year(first) * 100 + F.month(first), F.year(last) * 100 + F.month(last))
+    logs = spark.read.parquet(logs_path).where(months)
+    due = materialize(month_salary(employees, logs, date_from, date_to).where("salary IS NOT NULL"), "salaries")
+    inside = F.col("work_date").between(first, last)
+    hours = logs.where(inside).groupBy(F.col("employee_id").alias("id")).agg(
+        F.coalesce(F.sum("work_hours"), F.lit(0)).alias("_all"),
+        F.coalesce(F.sum(F.when(F.col("is_paid"), F.col("work_hours"))), F.lit(0)).alias("earlier_hours"))
+    paid = F.coalesce("worked_hours", F.lit(0)).cast("long")
+    report = employees.select("id", F.col("name").alias("employee")).join(hours, "id").join(
+        due.select("id", "worked_hours", "salary"), "id", "left").select(
+        "id", "employee", paid.alias("paid_hours"), "salary", "earlier_hours", (F.col("_all") - F.col("earlier_hours") - paid).alias("held_hours"))
+    report = materialize(report, "payroll")
+    append_rows(due.select("id", first.alias("date_from"), last.alias("date_to"), "worked_hours", "salary"), payments_path)
+    marked = logs.join(due.select(F.col("id").alias("employee_id"), F.lit(True).alias("_due")), "employee_id", "left")
+    now = F.coalesce(F.col("_due") & inside & F.col("work_hours").isNotNull() & ~F.col("is_paid") & ~F.col("required_review"), F.lit(False))
+    updated = marked.withColumn("_changed", now).withColumn("is_paid", F.when(now, F.lit(True)).otherwise(F.col("is_paid")))
+    rewrite_changed(updated.select(*logs.columns, "_changed"), logs_path, "month", "_changed")
+    return report
+
+
 # --- readers: (spark, source_dir) -> DataFrame ----------------------------------------------
 
 
@@ -368,3 +407,10 @@ def write_close_results(out: dict[str, DataFrame], logs_path: str, projects_path
     """Persist a closing batch: the new projects snapshot and the appended bonus logs."""
     write_table(out["projects"], projects_path)
     append_rows(out["bonus_logs"], logs_path)
+
+
+def pay_month_job(spark: SparkSession, source_dir: str, date_from="2023-10-01", date_to="2023-10-31") -> DataFrame:
+    """Store the logs by month, then run the payroll of one month over them."""
+    target = work_path(spark, "payroll")
+    store_by_month(load(spark, source_dir, "work_logs"), f"{target}/work_logs")
+    return pay_month(spark, load(spark, source_dir, "employees"), f"{target}/work_logs", f"{target}/payments", date_from, date_to)

@@ -39,6 +39,21 @@ def append_rows(df: DataFrame, path: str, partition_by: list[str] | None = None)
     write_table(df, path, "append", partition_by)
 
 
+def rewrite_changed(updated: DataFrame, path: str, partition_by: str, changed: str) -> None:
+    """Store an update of the table at ``path``, rewriting only the partitions with changed rows.
+
+    ``updated`` holds the table's rows after the update and a boolean column ``changed``. Partitions
+    that it leaves out, or whose rows are all unchanged, keep their files. The distinct partition
+    values of changed rows pass through the driver, never rows.
+    """
+    touched = [r[0] for r in updated.where(changed).select(partition_by).distinct().collect()]
+    if touched:
+        # A partition cannot replace itself while it is read, so its new rows are stored first.
+        rows = materialize(updated.where(F.col(partition_by).isin(touched)).drop(changed), "updated-partitions")
+        (rows.repartition(partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(partition_by).parquet(path))
+
+
 def write_lookup_layout(df: DataFrame, path: str, key: str, rows_per_file: int = 200_000,
                         files: int | None = None) -> None:
     """Cluster rows by ``key`` so a point lookup reads few files.

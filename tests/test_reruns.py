@@ -171,3 +171,46 @@ def test_mean_price_of_all_restaurants_equals_that_of_each(spark):
 def test_price_noise_of_small_prices(spark):
     rows = [(1, "A B, c", None, 0.30000000000000004, None, None, None, 0, None), (2, "A B, c", None, 0.3, None, None, None, 0, None)]
     assert [r.id for r in cars.price_noise(spark.createDataFrame(rows, RAW_SALE)).collect()] == [1]
+
+
+LOGS = "employee_id string, project_id string, work_date date, work_hours int, required_review boolean, is_paid boolean"
+
+
+def _files(path):
+    return {str(f.relative_to(path)): f.stat().st_mtime_ns for f in path.rglob("*.parquet")}
+
+
+def test_a_month_is_paid_once_and_other_months_keep_their_files(spark, tmp_path):
+    june, july = dt.date(2023, 6, 5), dt.date(2023, 7, 5)
+    logs = [("a", "p", june, 100, False, False), ("a", "q", june, 70, False, False), ("a", "p", june, None, False, False),
+            ("a", "p", june, 5, True, False), ("a", "p", june, 6, None, False), ("a", "p", june, 7, False, True),
+            ("b", "p", june, 8, False, False), ("x", "p", june, 9, False, False), ("a", "p", july, 8, False, False)]
+    employees = spark.createDataFrame([("a", "A", 100), ("b", "B", None), ("c", "C", 1)], "id string, name string, rate int")
+    stored, payments_path = tmp_path / "logs", str(tmp_path / "payments")
+    workforce.store_by_month(spark.createDataFrame(logs, LOGS), str(stored))
+    before = _files(stored)
+    first = workforce.pay_month(spark, employees, str(stored), payments_path, "2023-06-01", "2023-06-30")
+    assert sorted(map(tuple, first.collect())) == [("a", "A", 170, Decimal("17250.00"), 7, 11), ("b", "B", 0, None, 0, 8)]
+    after = _files(stored)
+    assert {f for f in before if f in after} == {f for f in before if "month=202307" in f}
+    rows = spark.read.parquet(str(stored))
+    assert rows.count() == len(logs) and rows.where("is_paid").count() == 3
+    again = workforce.pay_month(spark, employees, str(stored), payments_path, "2023-06-01", "2023-06-30")
+    assert sorted(map(tuple, again.collect())) == [("a", "A", 0, None, 177, 11), ("b", "B", 0, None, 0, 8)]
+    assert _files(stored) == after and spark.read.parquet(payments_path).count() == 1
+
+
+def test_late_orders_are_folded_in_once(spark, tmp_path):
+    user = "00000000-0000-0000-0000-000000000001"
+    users = spark.createDataFrame([(user, "1990-01-01")], "user_id string, birth_date string")
+    dishes = spark.createDataFrame([(1, 1, 0, 0), (2, 0, 1, 0)], "object_id long, spicy int, fish int, meat int")
+    items = spark.createDataFrame([(1, 1, 3), (2, 2, 1), (3, 1, 5)], "order_id long, item long, count int")
+    noon = dt.datetime(2023, 6, 15, 12)
+    orders = _orders(spark, [(1, noon, user), (2, noon, user), (3, noon + dt.timedelta(days=1), user)])
+    store = tmp_path / "store"
+    delivery.add_preferences(spark, orders.where("order_id <> 2"), items, dishes, users, str(store), "first", "2024-01-01")
+    old = _files(store)
+    for _ in range(2):
+        touched = delivery.add_preferences(spark, orders.where("order_id = 2"), items, dishes, users, str(store), "late", "2024-01-01")
+        assert [tuple(r) for r in touched.collect()] == [(DAY, "30-40", 1, 4, 75.0, 25.0, 0.0)]
+        assert old.items() <= _files(store).items()

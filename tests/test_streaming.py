@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tessera.plans import delivery
 from tessera.sources import load
-from tessera.streaming import current_status, rate_history, visitor_logs
+from tessera.sources.sinks import append_rows
+from tessera.streaming import current_status, rate_history, rate_updates, visitor_logs
 
 
 def _write_in_parts(df, path, parts):
@@ -61,3 +62,17 @@ def test_log_ingest_survives_a_restart(spark, sf0001, tmp_path):
     again = visitor_logs.run(spark, feed, work, max_files_per_trigger=1)
     assert again.count() == events.count()
     assert again.select("log_quarter").distinct().collect()[0].log_quarter == "2024-Q1"
+
+
+def test_rates_carry_over_between_files_and_restarts(spark, tmp_path):
+    employees = spark.createDataFrame([("a", "A", 1000), ("b", "B", None), ("c", "C", 700)], "id string, name string, rate int")
+    feed, work = str(tmp_path / "feed"), str(tmp_path / "work")
+    files = [[(2, "a", -10), (1, "a", 10), (3, "b", 5)], [(4, "a", 10), (5, "nobody", 5)], [(6, "a", None), (7, "a", 10)]]
+    for rows in files:  # one run per file: each starts from where the last one stopped
+        append_rows(spark.createDataFrame(rows, rate_updates.REQUEST_SCHEMA).coalesce(1), feed)
+        changes = rate_updates.run(spark, feed, employees, work)
+    rate_updates.run(spark, feed, employees, work)
+    assert sorted((r.seq, r.employee_id, r.old_rate, r.new_rate) for r in changes.collect()) == [
+        (1, "a", 1000, 1100), (2, "a", 1100, 990), (3, "b", None, None), (4, "a", 990, 990), (6, "a", 990, None), (7, "a", None, None)]
+    assert sorted(map(tuple, rate_updates.current_rates(employees, changes).collect())) == [
+        ("a", "A", None, 5), ("b", "B", None, 1), ("c", "C", 700, 0)]
