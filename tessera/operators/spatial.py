@@ -9,9 +9,11 @@ outside the block could have; other positions move on to a grid four times
 coarser. Once a cell spans the whole extent every position is resolved, so
 the answer is exact.
 
-``points_in_polygons`` joins points to the polygons containing them: each
-polygon is listed in the grid cells its bounding box touches, each point in
-its own cell, and the exact even-odd test runs only on equal cells.
+``points_in_polygons`` joins points to the polygons containing them. Each
+polygon is listed on a grid whose cells are as large as the polygon, so a
+street block and a country each touch at most a few cells. Each distinct
+position is looked up in its cell of every grid in use, and the exact even-odd
+test runs only on equal cells.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ _NEIGHBOURS = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1)]
 # Most distinct positions one (group, cell) may hold in the first round, whose
 # 3x3 block join is quadratic in the cell's positions.
 CELL_CAPACITY = 64
+# Side of the finest grid of polygons, in degrees (about a tenth of a millimetre).
+SMALLEST_CELL = 1e-9
 
 
 def _fullest_cell(positions: DataFrame, group: str, lon: str, lat: str, cell: float) -> int:
@@ -112,39 +116,38 @@ def nearest_positions(positions: DataFrame, group: str, lon: str, lat: str) -> D
     return out
 
 
-def bounding_cells(polygons: DataFrame, rings: str, cell: float) -> DataFrame:
-    """Each polygon row once per grid cell its bounding box touches, with the box."""
+def bounding_cells(polygons: DataFrame, rings: str) -> DataFrame:
+    """Each polygon row once per cell that its bounding box touches, at most four, with the box.
+
+    ``_level`` is the power of two that is the side of the polygon's cells.
+    """
     pts = F.flatten(F.col(rings))
     boxed = polygons.select("*",
                             F.array_min(F.transform(pts, lambda p: p["lon"])).alias("_x0"),
                             F.array_max(F.transform(pts, lambda p: p["lon"])).alias("_x1"),
                             F.array_min(F.transform(pts, lambda p: p["lat"])).alias("_y0"),
                             F.array_max(F.transform(pts, lambda p: p["lat"])).alias("_y1"))
-    return (boxed
-            .withColumn("_cx", F.explode(F.sequence(F.floor(F.col("_x0") / cell), F.floor(F.col("_x1") / cell))))
-            .withColumn("_cy", F.explode(F.sequence(F.floor(F.col("_y0") / cell), F.floor(F.col("_y1") / cell)))))
+    size = F.greatest(F.col("_x1") - F.col("_x0"), F.col("_y1") - F.col("_y0"), F.lit(SMALLEST_CELL))
+    side = F.pow(F.lit(2.0), "_level")
+    return (boxed.withColumn("_level", F.ceil(F.log2(size)).cast("int"))
+            .withColumn("_cx", F.explode(F.sequence(F.floor(F.col("_x0") / side), F.floor(F.col("_x1") / side))))
+            .withColumn("_cy", F.explode(F.sequence(F.floor(F.col("_y0") / side), F.floor(F.col("_y1") / side)))))
 
 
-def points_in_polygons(points: DataFrame, lon: str, lat: str, polygons: DataFrame, rings: str,
-                       keep: list[str], cell: float | None = None) -> DataFrame:
-    """Every point row with the ``keep`` columns of the polygon strictly containing it.
+def points_in_polygons(points: DataFrame, lon: str, lat: str, polygons: DataFrame, rings: str, keep: list[str]) -> DataFrame:
+    """Every point row with the ``keep`` columns of each polygon strictly containing it.
 
-    Points inside no polygon keep NULLs (a left join). ``cell`` defaults to
-    the mean bounding-box size of the polygons, so each polygon touches a
-    few cells and each point meets a few polygons.
+    Points inside no polygon keep NULLs (a left join). The grids in use, one number each and at most
+    a few dozen, pass through Spark's driver.
     """
-    if cell is None:
-        pts = F.flatten(F.col(rings))
-        size = polygons.select(
-            (F.array_max(F.transform(pts, lambda p: p["lon"])) - F.array_min(F.transform(pts, lambda p: p["lon"]))).alias("w"),
-            (F.array_max(F.transform(pts, lambda p: p["lat"])) - F.array_min(F.transform(pts, lambda p: p["lat"]))).alias("h"),
-        ).agg(F.avg(F.greatest("w", "h")).alias("s")).first()["s"]
-        cell = float(size or 1.0) or 1.0
-    cells = bounding_cells(polygons.select(*keep, rings), rings, cell)
-    located = points.withColumn("_pcx", F.floor(F.col(lon) / cell)).withColumn("_pcy", F.floor(F.col(lat) / cell))
-    cond = ((located["_pcx"] == cells["_cx"]) & (located["_pcy"] == cells["_cy"])
-            & (F.col(lon) > cells["_x0"]) & (F.col(lon) < cells["_x1"])
-            & (F.col(lat) > cells["_y0"]) & (F.col(lat) < cells["_y1"])
-            & point_in_polygon(F.col(lon), F.col(lat), cells[rings]))
-    joined = located.join(cells, cond, "left")
-    return joined.select(*points.columns, *[cells[k] for k in keep])
+    cells = materialize(bounding_cells(polygons.select(*keep, rings), rings), "polygon-cells")
+    levels = [r[0] for r in cells.select("_level").distinct().collect()]
+    grids = F.explode(F.array(*[F.lit(level) for level in levels]).cast("array<int>"))
+    side = F.pow(F.lit(2.0), "_level")
+    placed = points.select(F.col(lon).alias("_lon"), F.col(lat).alias("_lat")).distinct().withColumn("_level", grids).select(
+        "*", F.floor(F.col("_lon") / side).alias("_cx"), F.floor(F.col("_lat") / side).alias("_cy"))
+    inside = placed.join(cells, ["_level", "_cx", "_cy"]).where(
+        (F.col("_lon") > F.col("_x0")) & (F.col("_lon") < F.col("_x1")) & (F.col("_lat") > F.col("_y0")) & (F.col("_lat") < F.col("_y1"))
+        & point_in_polygon(F.col("_lon"), F.col("_lat"), F.col(rings))).select("_lon", "_lat", *keep)
+    joined = points.join(inside, (points[lon] == inside["_lon"]) & (points[lat] == inside["_lat"]), "left")
+    return joined.select(*[points[c] for c in points.columns], *[inside[k] for k in keep])

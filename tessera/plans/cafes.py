@@ -48,44 +48,53 @@ def quarantined_reports(reports: DataFrame) -> DataFrame:
     return enum_violations(reports.distinct(), "type", CAFE_TYPES)
 
 
+def stored_reports(reports: DataFrame) -> DataFrame:
+    """``clean_reports`` written once, for jobs that build several tables from them."""
+    return materialize(clean_reports(reports), "clean-reports")
+
+
 def restaurants(reports: DataFrame, menus: DataFrame) -> DataFrame:
     """Distinct restaurants with a deterministic ``rkey`` from their natural key."""
-    rows = (clean_reports(reports).select(F.col("cafe_name").alias("name"), "longitude", "latitude", "type")
+    return _restaurants(clean_reports(reports), menus)
+
+
+def _restaurants(clean: DataFrame, menus: DataFrame) -> DataFrame:
+    rows = (clean.select(F.col("cafe_name").alias("name"), "longitude", "latitude", "type")
             .distinct()
             .join(menus.select(F.col("cafe_name").alias("name"), "menu"), "name", "inner")
             .distinct())
     return rows.withColumn("rkey", F.sha2(F.to_json(F.struct(*_NATURAL)), 256))
 
 
-def managers(reports: DataFrame) -> DataFrame:
+def _managers(clean: DataFrame) -> DataFrame:
     """Distinct (manager, phone) pairs with a deterministic ``mkey``."""
-    rows = clean_reports(reports).select(F.col("manager").alias("name"), F.col("manager_phone").alias("phone")).distinct()
+    rows = clean.select(F.col("manager").alias("name"), F.col("manager_phone").alias("phone")).distinct()
     return rows.withColumn("mkey", F.sha2(F.to_json(F.struct("name", "phone")), 256))
 
 
-def _daily_reports(reports: DataFrame) -> DataFrame:
+def _daily_reports(clean: DataFrame) -> DataFrame:
     """The checks reported per (date, cafe name).
 
     Every restaurant of a name gets all of the name's reports, so a date that
     has two rows for the name has them for each of its restaurants.
     """
-    return (clean_reports(reports).groupBy("report_date", F.col("cafe_name").alias("name"))
+    return (clean.groupBy("report_date", F.col("cafe_name").alias("name"))
             .agg(F.collect_list(F.struct("avg_check")).alias("_checks")))
 
 
-def _per_restaurant(daily: DataFrame, reports: DataFrame, menus: DataFrame) -> DataFrame:
-    places = restaurants(reports, menus).select("rkey", "name", "type", "longitude", "latitude")
+def _per_restaurant(daily: DataFrame, clean: DataFrame, menus: DataFrame) -> DataFrame:
+    places = _restaurants(clean, menus).select("rkey", "name", "type", "longitude", "latitude")
     return daily.select("name", "report_date", F.inline("_checks")).join(places, "name")
 
 
-def sales_fact(reports: DataFrame, menus: DataFrame) -> DataFrame:
+def _sales_fact(clean: DataFrame, menus: DataFrame) -> DataFrame:
     """Daily sales per restaurant, without keys claimed by two different report rows."""
-    return _per_restaurant(_daily_reports(reports).where(F.size("_checks") == 1), reports, menus)
+    return _per_restaurant(_daily_reports(clean).where(F.size("_checks") == 1), clean, menus)
 
 
-def key_conflicts(reports: DataFrame, menus: DataFrame) -> DataFrame:
+def _key_conflicts(clean: DataFrame, menus: DataFrame) -> DataFrame:
     """Fact rows dropped because two different report rows share their (date, restaurant)."""
-    return _per_restaurant(_daily_reports(reports).where(F.size("_checks") > 1), reports, menus)
+    return _per_restaurant(_daily_reports(clean).where(F.size("_checks") > 1), clean, menus)
 
 
 def position_drift(reports: DataFrame) -> DataFrame:
@@ -103,10 +112,14 @@ def position_drift(reports: DataFrame) -> DataFrame:
 
 def manager_tenure(reports: DataFrame, menus: DataFrame) -> DataFrame:
     """First to last report date of every (restaurant, manager) pair, as ``[start, end)``."""
-    rests = restaurants(reports, menus).select(F.col("name").alias("cafe_name"), "rkey", F.col("name").alias("restaurant_name"))
-    mans = managers(reports).select(F.col("name").alias("manager"), "mkey",
+    return _manager_tenure(stored_reports(reports), menus)
+
+
+def _manager_tenure(clean: DataFrame, menus: DataFrame) -> DataFrame:
+    rests = _restaurants(clean, menus).select(F.col("name").alias("cafe_name"), "rkey", F.col("name").alias("restaurant_name"))
+    mans = _managers(clean).select(F.col("name").alias("manager"), "mkey",
                                     F.col("name").alias("manager_name"), F.col("phone").alias("manager_phone"))
-    periods = clean_reports(reports).groupBy("cafe_name", "manager").agg(
+    periods = clean.groupBy("cafe_name", "manager").agg(
         F.min("report_date").alias("period_start"), F.date_add(F.max("report_date"), 1).alias("period_end"))
     return (periods.join(rests, "cafe_name").join(mans, "manager")
             .select("rkey", "mkey", "restaurant_name", "manager_name", "manager_phone", "period_start", "period_end"))
@@ -122,7 +135,7 @@ def manager_turnover(reports: DataFrame, menus: DataFrame, top: int = 3) -> Data
 
 def top_by_type(reports: DataFrame, menus: DataFrame, top: int = 3) -> DataFrame:
     """Per type, the ``top`` (name, type) groups by mean check; NULL means rank first."""
-    fact = sales_fact(reports, menus)
+    fact = _sales_fact(stored_reports(reports), menus)
     groups = fact.groupBy("name", "type").agg(exact_mean("avg_check").alias("_avg"))
     w = Window.partitionBy("type").orderBy(F.desc_nulls_first("_avg"), F.asc("name"))
     return (groups.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= top)
@@ -145,7 +158,7 @@ def year_over_year(reports: DataFrame, menus: DataFrame) -> DataFrame:
 
     2023 is removed before the comparison, so 2024 is compared with 2022.
     """
-    fact = sales_fact(reports, menus).withColumn("year", F.year("report_date")).where(F.col("year") != 2023)
+    fact = _sales_fact(stored_reports(reports), menus).withColumn("year", F.year("report_date")).where(F.col("year") != 2023)
     yearly = fact.groupBy("rkey", "name", "type", "year").agg(round_money(exact_mean("avg_check")).alias("avg_check"))
     w = Window.partitionBy("rkey").orderBy("year")
     prev = F.lag("avg_check").over(w)
@@ -242,6 +255,20 @@ def restaurant_districts(reports: DataFrame, menus: DataFrame, districts: DataFr
     return points_in_polygons(rests, "longitude", "latitude", districts, "rings", ["district_name"])
 
 
+def area_summary(reports: DataFrame, menus: DataFrame, areas: DataFrame) -> DataFrame:
+    """Restaurants and mean check per area (area_name, rings); areas may differ in size and overlap.
+
+    Checks are summed per restaurant before the restaurants meet the areas that hold them.
+    """
+    clean = stored_reports(reports)
+    rests = _restaurants(clean, menus).select("rkey", "longitude", "latitude")
+    checks = _sales_fact(clean, menus).groupBy("rkey").agg(F.sum("avg_check").alias("_sum"), F.count("avg_check").alias("_n"))
+    located = points_in_polygons(rests.join(checks, "rkey", "left"), "longitude", "latitude", areas, "rings", ["area_name"])
+    mean = F.try_divide(F.sum("_sum"), F.sum("_n").cast("decimal(20,0)"))
+    return located.where("area_name IS NOT NULL").groupBy("area_name").agg(
+        F.count(F.lit(1)).alias("restaurants"), round_money(mean).alias("avg_check"))
+
+
 def district_extremes(reports: DataFrame, menus: DataFrame, districts: DataFrame) -> DataFrame:
     """Districts holding the most and the fewest restaurants (among occupied ones)."""
     located = restaurant_districts(reports, menus, districts).where(F.col("district_name").isNotNull())
@@ -272,22 +299,23 @@ def load_normalized(spark: SparkSession, reports: DataFrame, menus: DataFrame, o
     violations are written beside the tables.
     """
     write_table(quarantined_reports(reports), f"{out_dir}/quarantine_reports")
-    rests = store_and_reload(spark, restaurants(reports, menus).withColumn("restaurant_uuid", F.expr("uuid()")),
+    clean = stored_reports(reports)
+    rests = store_and_reload(spark, _restaurants(clean, menus).withColumn("restaurant_uuid", F.expr("uuid()")),
                              f"{out_dir}/restaurants_keyed")
-    mans = store_and_reload(spark, managers(reports).withColumn("manager_uuid", F.expr("uuid()")),
+    mans = store_and_reload(spark, _managers(clean).withColumn("manager_uuid", F.expr("uuid()")),
                             f"{out_dir}/managers_keyed")
     write_table(rests.select("restaurant_uuid", "name", F.struct(F.col("longitude").alias("lon"),
                              F.col("latitude").alias("lat")).alias("position"), "type", "menu"),
                 f"{out_dir}/restaurants")
     write_table(mans.select("manager_uuid", "name", "phone"), f"{out_dir}/managers")
-    tenure = manager_tenure(reports, menus)
+    tenure = _manager_tenure(clean, menus)
     periods = (tenure.join(rests.select("rkey", "restaurant_uuid"), "rkey")
                      .join(mans.select("mkey", "manager_uuid"), "mkey")
                      .select("restaurant_uuid", "manager_uuid",
                              F.struct(F.col("period_start").alias("lower"), F.col("period_end").alias("upper")).alias("period")))
     write_table(periods, f"{out_dir}/restaurant_manager_work_dates")
-    fact = sales_fact(reports, menus).join(rests.select("rkey", "restaurant_uuid"), "rkey")
-    write_table(key_conflicts(reports, menus), f"{out_dir}/sales_key_conflicts")
+    fact = _sales_fact(clean, menus).join(rests.select("rkey", "restaurant_uuid"), "rkey")
+    write_table(_key_conflicts(clean, menus), f"{out_dir}/sales_key_conflicts")
     sales = store_and_reload(spark, fact.select(F.col("report_date").alias("date"), "restaurant_uuid", "avg_check"),
                              f"{out_dir}/sales")
     stored_rests = spark.read.parquet(f"{out_dir}/restaurants")

@@ -8,6 +8,7 @@ from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.functions import geo
 from tessera.functions.json_objects import nested_object_entries, object_entries
@@ -19,6 +20,7 @@ from tessera.operators.keys import continue_sequence, dense_ids
 from tessera.operators.pairs import pair_counts
 from tessera.operators import spatial
 from tessera.operators.spatial import nearest_positions, points_in_polygons
+from tessera.sources.csv_files import read_csv
 
 
 def test_dense_ids_follow_the_order_without_gaps(spark):
@@ -169,3 +171,30 @@ def test_pair_counts_of_small_and_huge_groups_equal_brute_force(spark):
     for block in (16, 500):
         assert {(r.a, r.b): r.together for r in pair_counts(rows, "g", "i", block).collect()} == want
     assert pair_counts(rows.where("g = 0"), "g", "i").count() == 0
+
+
+def test_polygons_of_very_different_sizes_equal_brute_force(spark):
+    rnd = random.Random(4)
+    boxes = [("country", -20.0, -20.0, 40.0), *((f"b{i}", rnd.uniform(-1, 1), rnd.uniform(-1, 1), 10 ** rnd.uniform(-4, 0)) for i in range(60))]
+    rows = [(n, [[{"lon": x, "lat": y}, {"lon": x + s, "lat": y}, {"lon": x + s, "lat": y + s}, {"lon": x, "lat": y + s}]]) for n, x, y, s in boxes]
+    polygons = spark.createDataFrame(rows, "name string, rings array<array<struct<lon:double,lat:double>>>")
+    points = [(i, rnd.uniform(-1.5, 1.5), rnd.uniform(-1.5, 1.5)) for i in range(300)] + [(900, 99.0, 0.0), (901, 99.0, 0.0), (902, None, 0.0)]
+    found = points_in_polygons(spark.createDataFrame(points, "id int, lon double, lat double"), "lon", "lat", polygons, "rings", ["name"])
+    want = {(i, n) for i, x, y in points if x is not None for n, x0, y0, s in boxes if x0 < x < x0 + s and y0 < y < y0 + s}
+    assert {(r.id, r.name) for r in found.collect()} == want | {(900, None), (901, None), (902, None)}
+    assert spatial.bounding_cells(polygons, "rings").count() <= 4 * len(boxes)
+    assert points_in_polygons(spark.createDataFrame(points, "id int, lon double, lat double"), "lon", "lat",
+                              polygons.limit(0), "rings", ["name"]).where("name IS NULL").count() == len(points)
+
+
+def test_csv_tells_quoted_null_from_null(spark, tmp_path):
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("a", T.StringType()), T.StructField("b", T.StringType())])
+    (tmp_path / "a.csv").write_text('id,a,b\n1,null,"null"\n2,"null","null"\n3,"x,""null"",y",\n4, null,"nullx"\n')
+    want = [(1, None, "null"), (2, "null", "null"), (3, 'x,"null",y', None), (4, " null", "nullx")]
+    assert sorted(map(tuple, read_csv(spark, str(tmp_path), schema).collect())) == want
+    (tmp_path / "b.csv").write_text('id,a,b\r\n5,"two\nlines, ""null""","null"\r\nnull,null,z\r\n')
+    rows = read_csv(spark, str(tmp_path), schema).collect()
+    assert {tuple(r) for r in rows} == {*want, (5, 'two\nlines, "null"', "null"), (None, None, "z")} and len(rows) == 6
+    (tmp_path / "c.csv").write_text("id,a,b\nsix,a,b\n")
+    with pytest.raises(Exception, match="MALFORMED|FAILFAST"):
+        read_csv(spark, str(tmp_path), schema).collect()
