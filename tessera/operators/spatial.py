@@ -66,6 +66,52 @@ def _grid_start(positions: DataFrame, group: str, lon: str, lat: str) -> tuple[f
     return cell, extent
 
 
+def _neighbour_pairs(positions: DataFrame, others: DataFrame, group: str, lon: str, lat: str, cell: float) -> DataFrame:
+    """Pairs of different positions in the same or adjoining cells, with their distance ``_d``.
+
+    ``others`` has the longitude to find a position by in ``_x``.
+    """
+    keyed = positions.select(group, lon, lat, F.floor(F.col(lon) / cell).alias("_cx"), F.floor(F.col(lat) / cell).alias("_cy"))
+    candidates = others.select(F.col(group).alias("_g"), F.col(lon).alias("_lon2"), F.col(lat).alias("_lat2"),
+                               F.floor(F.col("_x") / cell).alias("_cx"), F.floor(F.col(lat) / cell).alias("_cy"))
+    shifts = F.explode(F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in _NEIGHBOURS]))
+    probes = keyed.select("*", shifts.alias("_s")).select(
+        group, lon, lat, (F.col("_cx") + F.col("_s.dx")).alias("_cx"), (F.col("_cy") + F.col("_s.dy")).alias("_cy"))
+    pairs = probes.join(candidates, (F.col(group) == F.col("_g")) & (probes["_cx"] == candidates["_cx"])
+                        & (probes["_cy"] == candidates["_cy"]))
+    pairs = pairs.where((F.col(lon) != F.col("_lon2")) | (F.col(lat) != F.col("_lat2")))
+    return add_geodesic_distance(pairs.select(group, lon, lat, "_lon2", "_lat2"), lon, lat, "_lon2", "_lat2", "_d")
+
+
+def closest_positions(positions: DataFrame, group: str, lon: str, lat: str) -> DataFrame:
+    """The rows of ``nearest_positions`` with the least distance of all, without the search for the others.
+
+    Positions that share a cell bound that distance from above. One join on cells as wide as the bound
+    then meets every pair within it.
+    """
+    pts = materialize(positions.select(group, lon, lat).distinct(), "closest-points")
+    cell, extent = _grid_start(pts, group, lon, lat)
+    here = pts.select(group, F.col(lon).alias("_lon1"), F.col(lat).alias("_lat1"))
+    bound = None
+    while bound is None and cell < extent:
+        def cells(x: str, y: str) -> list:
+            return [F.floor(F.col(x) / cell).alias("_cx"), F.floor(F.col(y) / cell).alias("_cy")]
+
+        shared = pts.select(group, lon, lat, *cells(lon, lat)).join(here.select("*", *cells("_lon1", "_lat1")), [group, "_cx", "_cy"])
+        ordered = (F.col(lon) < F.col("_lon1")) | ((F.col(lon) == F.col("_lon1")) & (F.col(lat) < F.col("_lat1")))
+        bound = add_geodesic_distance(shared.where(ordered), lon, lat, "_lon1", "_lat1", "_d").agg(F.min("_d")).first()[0]
+        cell *= 4
+    degree = pts.agg(F.min(metres_per_degree_lower_bound(F.abs(F.col(lat)) + 1))).first()[0]
+    if bound is None or extent > 180 or bound / degree >= min(extent, 1.0):
+        near = nearest_positions(pts, group, lon, lat)  # too few or too spread out for a bound to help
+    else:
+        pairs = _neighbour_pairs(pts, pts.withColumn("_x", F.col(lon)), group, lon, lat, max(bound / degree, SMALLEST_CELL))
+        near = pairs.where(F.col("_d") <= bound).select(
+            group, lon, lat, F.col("_d").alias("dist"), F.col("_lon2").alias("near_lon"), F.col("_lat2").alias("near_lat"))
+    near = materialize(near, "closest-pairs")
+    return near.join(F.broadcast(near.agg(F.min("dist").alias("_least"))), F.col("dist") == F.col("_least")).drop("_least")
+
+
 def nearest_positions(positions: DataFrame, group: str, lon: str, lat: str) -> DataFrame:
     """For distinct ``(group, lon, lat)`` rows: ``dist`` to the nearest other position of the group.
 
@@ -83,18 +129,7 @@ def nearest_positions(positions: DataFrame, group: str, lon: str, lat: str) -> D
     found = []
     while True:
         final = cell >= extent
-        keyed = pending.select(group, lon, lat,
-                               F.floor(F.col(lon) / cell).alias("_cx"), F.floor(F.col(lat) / cell).alias("_cy"))
-        candidates = turned.select(F.col(group).alias("_g"), F.col(lon).alias("_lon2"), F.col(lat).alias("_lat2"),
-                                   F.floor(F.col("_x") / cell).alias("_cx"), F.floor(F.col(lat) / cell).alias("_cy"))
-        shifts = F.explode(F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
-                                     for dx, dy in _NEIGHBOURS]))
-        probes = keyed.select("*", shifts.alias("_s")).select(
-            group, lon, lat, (F.col("_cx") + F.col("_s.dx")).alias("_cx"), (F.col("_cy") + F.col("_s.dy")).alias("_cy"))
-        pairs = probes.join(candidates, (F.col(group) == F.col("_g")) & (probes["_cx"] == candidates["_cx"])
-                            & (probes["_cy"] == candidates["_cy"]))
-        pairs = pairs.where((F.col(lon) != F.col("_lon2")) | (F.col(lat) != F.col("_lat2")))
-        pairs = add_geodesic_distance(pairs.select(group, lon, lat, "_lon2", "_lat2"), lon, lat, "_lon2", "_lat2", "_d")
+        pairs = _neighbour_pairs(pending, turned, group, lon, lat, cell)
         nearest = F.min(F.struct(F.col("_d").alias("d"), F.col("_lon2").alias("x"), F.col("_lat2").alias("y")))
         best = pairs.groupBy(group, lon, lat).agg(nearest.alias("_n")).select(
             group, lon, lat, F.col("_n.d").alias("dist"),

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tessera.functions.json_objects import nested_object_entries
 from tessera.functions.numeric import exact_mean, round_money
 from tessera.operators.constraints import check_foreign_key, enum_violations, null_violations
-from tessera.operators.spatial import nearest_positions, points_in_polygons
+from tessera.operators.spatial import closest_positions, nearest_positions, points_in_polygons
 from tessera.session import work_path
 from tessera.sources import load
 from tessera.sources.sinks import materialize, store_and_reload, write_table
@@ -229,17 +229,14 @@ def nearest_same_type(reports: DataFrame, menus: DataFrame) -> DataFrame:
 def closest_pair(reports: DataFrame, menus: DataFrame) -> DataFrame:
     """The single closest pair of distinct same-type restaurants, ``name_1 <= name_2``.
 
-    Co-located restaurants are pairs at distance 0; otherwise the pair is
-    found among each position's nearest neighbour, so no quadratic join is
-    needed. Ties take the smallest ``(name_1, name_2, type)``.
+    Co-located restaurants are pairs at distance 0; all others meet in one
+    join on a grid as fine as the least distance allows. Ties take the smallest ``(name_1, name_2, type)``.
     """
     rests = materialize(restaurants(reports, menus).select("name", "type", "longitude", "latitude"), "restaurants")
     groups = _position_groups(rests)
-    near = nearest_positions(groups, "type", "longitude", "latitude")
+    ends = closest_positions(groups, "type", "longitude", "latitude")
     co_located = groups.where(F.col("n") >= 2).select(
         F.col("name_a").alias("name_1"), F.col("name_b").alias("name_2"), "type", F.lit(0.0).alias("dist"))
-    best = near.agg(F.min("dist").alias("_m"))
-    ends = near.join(F.broadcast(best), F.col("dist") == F.col("_m"))
     here = groups.select("type", "longitude", "latitude", F.col("name_a").alias("a"))
     there = groups.select("type", F.col("longitude").alias("near_lon"), F.col("latitude").alias("near_lat"),
                           F.col("name_a").alias("b"))

@@ -22,7 +22,7 @@ from tessera.operators.keys import continue_sequence
 from tessera.operators.pairs import pair_counts
 from tessera.session import work_path
 from tessera.sources import load
-from tessera.sources.sinks import (append_rows, materialize, store_and_reload,
+from tessera.sources.sinks import (append_rows, materialize, store_and_reload, store_bucketed,
                                    write_lookup_layout, write_table)
 
 PAID = 2
@@ -336,6 +336,37 @@ def restaurant_revenue(orders: DataFrame, items: DataFrame, dishes: DataFrame, p
                  F.sum(worth).cast("decimal(24,2)").alias("revenue")))
 
 
+def open_order_peaks(orders: DataFrame, statuses: DataFrame) -> DataFrame:
+    """The most orders open at one moment, and the first such moment, per city and day.
+
+    An order is open from its first created status until its first delivered, cancelled or refunded
+    one. Openings and closings are summed per moment before they are put in order.
+    """
+    times = statuses.groupBy("order_id").agg(
+        F.min(F.when(F.col("status_id") == 1, F.col("status_dt"))).alias("_from"),
+        F.min(F.when(F.col("status_id").isin(5, 6, 7), F.col("status_dt"))).alias("_to")).where("_to > _from")
+    cities = orders.groupBy("order_id").agg(F.max("city_id").alias("city_id"))
+    # An order that ends at midnight is not open on the day that begins then.
+    last_day = F.to_date(F.col("_to") - F.expr("INTERVAL 1 MICROSECOND"))
+    days = times.join(cities, "order_id", "left").withColumn("day", F.explode(F.sequence(F.to_date("_from"), last_day)))
+    midnight = F.col("day").cast("timestamp_ntz")
+    moves = F.inline(F.array(F.struct(F.greatest("_from", midnight).alias("at"), F.lit(1).alias("n")),
+                             F.struct(F.col("_to").alias("at"), F.lit(-1).alias("n"))))
+    moves = days.select("city_id", "day", moves).where(F.to_date("at") == F.col("day")).groupBy("city_id", "day", "at").agg(F.sum("n").alias("n"))
+    so_far = Window.partitionBy("city_id", "day").orderBy("at")
+    best = F.min(F.struct((-F.col("open")).alias("less"), "at"))
+    return (moves.withColumn("open", F.sum("n").over(so_far)).groupBy("city_id", "day").agg(best.alias("b"))
+            .select("city_id", "day", (-F.col("b.less")).alias("peak"), F.col("b.at").alias("peak_at")))
+
+
+def order_units(orders: DataFrame, items: DataFrame, path: str, buckets: int) -> DataFrame:
+    """Lines and units of every order, from tables stored by order id, so that joining them needs no shuffle."""
+    orders = store_bucketed(orders.select("order_id", "city_id").distinct(), f"{path}/orders", "order_id", buckets)
+    items = store_bucketed(items.select("order_id", "item", "count"), f"{path}/items", "order_id", buckets)
+    lines = items.groupBy("order_id").agg(F.count(F.lit(1)).alias("lines"), F.sum("count").alias("units"))
+    return orders.join(lines, "order_id", "left").select("order_id", "city_id", F.coalesce("lines", F.lit(0)).alias("lines"), "units")
+
+
 # --- dishes and prices ----------------------------------------------------------------------
 
 
@@ -540,6 +571,32 @@ def visitor_events(logs: DataFrame, visitor, visitor_col: str = "user_id", event
                 .orderBy("datetime"))
 
 
+def visitor_sessions(logs: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Visits: a visitor's actions with at most ``gap_minutes`` between one and the next.
+
+    Actions are put in order within (visitor, day), and days are linked through their first and last
+    action, so a visitor with a large part of the log is spread over many tasks. Repeated rows count
+    once; rows without a visitor or time are left out.
+    """
+    rows = logs.distinct().where("user_id IS NOT NULL AND ts IS NOT NULL").select(
+        F.col("user_id").alias("visitor"), "ts", F.to_date("ts").alias("day"), F.col("event_type").alias("event"))
+    within = Window.partitionBy("visitor", "day").orderBy("ts")
+    rows = materialize(rows.withColumn("_before", F.lag("ts").over(within)), "visitor-actions")
+    days = rows.groupBy("visitor", "day").agg(F.max("ts").alias("_last"))
+    by_day = Window.partitionBy("visitor").orderBy("day")
+    rows = rows.join(days.withColumn("_last", F.lag("_last").over(by_day)), ["visitor", "day"])
+    before = F.coalesce("_before", "_last")
+    opens = before.isNull() | (F.col("ts") > before + F.make_dt_interval(mins=F.lit(gap_minutes)))
+    rows = materialize(rows.select("visitor", "day", "ts", "event", opens.cast("long").alias("_opens")), "visitor-opens")
+    opened = rows.groupBy("visitor", "day").agg(F.sum("_opens").alias("_n")).select(
+        "visitor", "day", F.coalesce(F.sum("_n").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_earlier"))
+    so_far = F.sum("_opens").over(within.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    visits = rows.withColumn("_visit", so_far).join(opened, ["visitor", "day"]).withColumn("_visit", F.col("_visit") + F.col("_earlier"))
+    return visits.groupBy("visitor", "_visit").agg(
+        F.min("ts").alias("started"), F.max("ts").alias("ended"), F.count(F.lit(1)).alias("actions"),
+        F.count_if(F.col("event") == "error").alias("errors"), F.count_if(F.col("event") == "purchase").alias("purchases")).drop("_visit")
+
+
 def logs_after_day(logs: DataFrame, as_of=None, time_col: str = "ts") -> DataFrame:
     """Log rows whose calendar date is after ``as_of`` (the day itself excluded; default: today)."""
     return logs.where(F.to_date(F.col(time_col)) > as_date(as_of))
@@ -684,6 +741,19 @@ def dish_companions_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return dish_companions(*_t(spark, source_dir, "order_items", "dishes"))
 
 
+def visitor_sessions_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return visitor_sessions(load(spark, source_dir, "events"))
+
+
+def open_order_peaks_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return open_order_peaks(*_t(spark, source_dir, "food_orders", "order_statuses"))
+
+
+def order_units_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return order_units(*_t(spark, source_dir, "food_orders", "order_items"), work_path(spark, "by_order"), buckets)
+
+
 def items_reference_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return items_reference_check(*_t(spark, source_dir, "order_items", "food_orders", "dishes"))
 

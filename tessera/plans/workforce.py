@@ -371,6 +371,27 @@ def pay_month(spark: SparkSession, employees: DataFrame, logs_path: str, payment
     return report
 
 
+def review_long_days(spark: SparkSession, employees: DataFrame, logs_path: str) -> DataFrame:
+    """Days on which an employee logged more than REVIEW_HOURS in total; their logs go to review.
+
+    ``newly_flagged`` counts the logs that were not under review before. The logs are stored by month,
+    and only months with newly flagged logs are written again.
+    """
+    logs = spark.read.parquet(logs_path)
+    flagged = F.coalesce("required_review", F.lit(False))
+    days = logs.groupBy("employee_id", "work_date").agg(
+        F.sum("work_hours").alias("work_hours"), F.count_distinct("project_id").alias("projects"),
+        F.count_if(~flagged).alias("newly_flagged")).where(F.col("work_hours") > REVIEW_HOURS)
+    days = materialize(days, "long-days")
+    long = days.select("employee_id", "work_date", F.lit(True).alias("_long"))
+    marked = logs.join(long, ["employee_id", "work_date"], "left")
+    updated = marked.withColumn("_changed", F.col("_long").isNotNull() & ~flagged).withColumn(
+        "required_review", F.when(F.col("_long"), F.lit(True)).otherwise(F.col("required_review")))
+    rewrite_changed(updated.select(*logs.columns, "_changed"), logs_path, "month", "_changed")
+    names = employees.select(F.col("id").alias("employee_id"), F.col("name").alias("employee"))
+    return days.join(names, "employee_id", "left").select("employee_id", "employee", "work_date", "work_hours", "projects", "newly_flagged")
+
+
 # --- readers: (spark, source_dir) -> DataFrame ----------------------------------------------
 
 
@@ -414,3 +435,10 @@ def pay_month_job(spark: SparkSession, source_dir: str, date_from="2023-10-01",
     target = work_path(spark, "payroll")
     store_by_month(load(spark, source_dir, "work_logs"), f"{target}/work_logs")
     return pay_month(spark, load(spark, source_dir, "employees"), f"{target}/work_logs", f"{target}/payments", date_from, date_to)
+
+
+def review_long_days_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the logs by month, then send the long days among them to review."""
+    path = work_path(spark, "reviewed_logs")
+    store_by_month(load(spark, source_dir, "work_logs"), path)
+    return review_long_days(spark, load(spark, source_dir, "employees"), path)

@@ -6,6 +6,8 @@ folder it reads from: callers write a new snapshot folder and read it back.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,6 +70,18 @@ def write_lookup_layout(df: DataFrame, path: str, key: str, rows_per_file: int =
        .write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(path))
 
 
+def store_bucketed(df: DataFrame, path: str, key: str, buckets: int) -> DataFrame:
+    """Store ``df`` in ``buckets`` files by the hash of ``key`` and return the stored table.
+
+    Tables with the same number of buckets join and group by ``key`` without a shuffle. The session's
+    catalog keeps the bucketing under a name of its own; the files stay at ``path``.
+    """
+    name = f"bucketed_{uuid.uuid4().hex}"
+    (df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key).mode("overwrite")
+       .option("path", path).saveAsTable(name))
+    return df.sparkSession.table(name)
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once to a new folder under the shared root and read it back.
 

@@ -2,7 +2,9 @@
 
 Each micro-batch is reduced to its latest rows per order and written as a
 change set of its own (replaced if the batch is replayed after a failure).
-``merge_changes`` folds the change sets into the current table. An order keeps
+``merge_changes`` folds the change sets into the current table, which is split by
+ranges of order ids: new statuses mostly belong to recent orders, so most parts
+keep their files. An order keeps
 the status rows of its latest time, ties included, so a late row, a repeated
 row or a repeated merge changes nothing, and the stream needs no state of its
 own beside its checkpoint.
@@ -17,13 +19,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.plans.delivery import latest_statuses
-from tessera.sources.sinks import table_exists
+from tessera.sources.sinks import rewrite_changed, table_exists
 
 STATUS_SCHEMA = T.StructType([
     T.StructField("order_id", T.LongType()),
     T.StructField("status_id", T.IntegerType()),
     T.StructField("status_dt", T.TimestampNTZType()),
 ])
+STATUS_DDL = "order_id long, status_id int, status_dt timestamp_ntz"
+ORDERS_PER_PART = 1_000_000
 
 
 def start(spark: SparkSession, feed_path: str, table_path: str, checkpoint_path: str,
@@ -51,22 +55,42 @@ def _newest(spark: SparkSession, path: str, column: str) -> int:
     return max((int(n.split("=")[1]) for n in done), default=-1)
 
 
+def _changes(spark: SparkSession, table_path: str, merged: int) -> DataFrame:
+    """The rows of all change sets after number ``merged``."""
+    last = _newest(spark, f"{table_path}/changes", "batch")
+    parts = [spark.read.schema(STATUS_SCHEMA).parquet(f"{table_path}/changes/batch={n}") for n in range(merged + 1, last + 1)]
+    return reduce(DataFrame.unionAll, parts, spark.createDataFrame([], STATUS_SCHEMA))
+
+
+def _merged_rows(spark: SparkSession, table_path: str) -> DataFrame | None:
+    path = f"{table_path}/merged"
+    return spark.read.schema(f"{STATUS_DDL}, part long").parquet(path) if table_exists(spark, path) else None
+
+
 def read_current(spark: SparkSession, table_path: str) -> DataFrame:
     """The status rows at each order's latest time: the merged table and the change sets after it."""
-    merged, last = _newest(spark, f"{table_path}/merged", "upto"), _newest(spark, f"{table_path}/changes", "batch")
-    paths = [f"{table_path}/merged/upto={merged}"] * (merged >= 0)
-    paths += [f"{table_path}/changes/batch={n}" for n in range(merged + 1, last + 1)]
-    parts = [spark.read.schema(STATUS_SCHEMA).parquet(p) for p in paths]
-    if len(parts) == 1 and merged >= 0:
-        return parts[0]
-    return latest_statuses(reduce(DataFrame.unionAll, parts, spark.createDataFrame([], STATUS_SCHEMA)))
+    merged, stored = _newest(spark, f"{table_path}/done", "upto"), _merged_rows(spark, table_path)
+    if stored is not None and merged == _newest(spark, f"{table_path}/changes", "batch"):
+        return stored.drop("part")
+    changes = _changes(spark, table_path, merged)
+    return latest_statuses(changes if stored is None else changes.unionAll(stored.drop("part")))
 
 
 def merge_changes(spark: SparkSession, table_path: str) -> DataFrame:
-    """Fold all change sets into a new current table, one row set per order, and return it."""
-    last = _newest(spark, f"{table_path}/changes", "batch")
-    if last > _newest(spark, f"{table_path}/merged", "upto"):
-        read_current(spark, table_path).write.mode("overwrite").parquet(f"{table_path}/merged/upto={last}")
+    """Fold all change sets into the current table and return it.
+
+    Only the parts whose orders changed are written again. How far the table has come is noted last,
+    so a merge that broke off is repeated, which changes nothing.
+    """
+    merged, last = _newest(spark, f"{table_path}/done", "upto"), _newest(spark, f"{table_path}/changes", "batch")
+    if last > merged:
+        part = F.floor(F.col("order_id") / ORDERS_PER_PART).alias("part")
+        rows = _changes(spark, table_path, merged).select("*", part)
+        if (stored := _merged_rows(spark, table_path)) is not None:
+            rows = rows.unionAll(stored.join(F.broadcast(rows.select("part").distinct()), "part", "left_semi").select(rows.columns))
+        updated = latest_statuses(rows.drop("part")).select("*", part, F.lit(True).alias("_changed"))
+        rewrite_changed(updated, f"{table_path}/merged", "part", "_changed")
+        spark.range(1).write.mode("overwrite").parquet(f"{table_path}/done/upto={last}")
     return read_current(spark, table_path)
 
 

@@ -119,6 +119,17 @@ def test_a_dense_cluster_gets_a_finer_first_grid_and_exact_answers(spark):
     assert all(math.isclose(got[k], want[k], rel_tol=1e-9) for k in want)
 
 
+def test_closest_positions_are_the_nearest_of_all(spark):
+    rnd = random.Random(12)
+    for n in (2, 3, 400):
+        rows = [(rnd.choice("ab") if n > 3 else "a", 37 + rnd.random(), 55 + rnd.random()) for _ in range(n)]
+        df = spark.createDataFrame(rows, "g string, lon double, lat double")
+        near = nearest_positions(df, "g", "lon", "lat").collect()
+        least = min(r.dist for r in near)
+        assert sorted(map(tuple, spatial.closest_positions(df, "g", "lon", "lat").collect())) == sorted(tuple(r) for r in near if r.dist == least)
+    assert spatial.closest_positions(df.limit(1), "g", "lon", "lat").count() == 0
+
+
 def test_point_in_polygon_with_a_hole(spark):
     outer = [{"lon": 0.0, "lat": 0.0}, {"lon": 4.0, "lat": 0.0}, {"lon": 4.0, "lat": 4.0}, {"lon": 0.0, "lat": 4.0}]
     hole = [{"lon": 1.0, "lat": 1.0}, {"lon": 2.0, "lat": 1.0}, {"lon": 2.0, "lat": 2.0}, {"lon": 1.0, "lat": 2.0}]

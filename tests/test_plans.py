@@ -78,3 +78,13 @@ def test_rate_fold_streams_sorted_rows_without_collecting_a_key(spark):
     text = plan(ordered_fold(reqs, "k", "seq", "v", init, "s", lambda cur, v: cur + v))
     assert "MapInArrow" in text or "PythonMapInArrow" in text
     assert "collect_list" not in text
+
+
+def test_tables_stored_by_order_join_without_a_shuffle(spark, sf001, tmp_path):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = delivery.order_units(load(spark, sf001, "food_orders"), load(spark, sf001, "order_items"), str(tmp_path), 4)
+        text = plan(df)
+        assert "SortMergeJoin" in text and "Exchange" not in text and "Bucketed: true" in text
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

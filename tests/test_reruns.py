@@ -214,3 +214,25 @@ def test_late_orders_are_folded_in_once(spark, tmp_path):
         touched = delivery.add_preferences(spark, orders.where("order_id = 2"), items, dishes, users, str(store), "late", "2024-01-01")
         assert [tuple(r) for r in touched.collect()] == [(DAY, "30-40", 1, 4, 75.0, 25.0, 0.0)]
         assert old.items() <= _files(store).items()
+
+
+def test_long_days_go_to_review_once(spark, tmp_path):
+    logs = [("a", "p", DAY, 10, False, False), ("a", "q", DAY, 7, None, True), ("b", "p", DAY, 16, False, False), ("x", "p", DAY, 17, True, False),
+            ("a", "p", dt.date(2023, 7, 1), 9, False, False)]
+    employees, path = spark.createDataFrame([("a", "A", 1)], "id string, name string, rate int"), tmp_path / "logs"
+    workforce.store_by_month(spark.createDataFrame(logs, LOGS), str(path))
+    july = {k: v for k, v in _files(path).items() if "month=202307" in k}
+    for newly in (2, 0):
+        rows = workforce.review_long_days(spark, employees, str(path)).orderBy("employee_id").collect()
+        assert [tuple(r) for r in rows] == [("a", "A", DAY, 17, 2, newly), ("x", None, DAY, 17, 1, 0)]
+    assert spark.read.parquet(str(path)).where("required_review").count() == 3 and july.items() <= _files(path).items()
+
+
+def test_visits_cross_midnight_and_end_after_the_gap(spark):
+    def at(minutes):
+        return dt.datetime(2024, 1, 1, 23) + dt.timedelta(minutes=minutes)
+    rows = [(1, 7, "view", at(m)) for m in (0, 30, 59)] + [(2, 7, "error", at(89)), (2, 7, "error", at(89)), (3, 7, "purchase", at(89)),
+            (4, 7, None, at(120)), (5, 7, "view", at(3000)), (6, None, "view", at(0)), (7, 7, "view", None)]
+    visits = delivery.visitor_sessions(spark.createDataFrame(rows, "event_id long, user_id long, event_type string, ts timestamp_ntz"))
+    assert sorted(map(tuple, visits.collect())) == [
+        (7, at(0), at(89), 5, 1, 1), (7, at(120), at(120), 1, 0, 0), (7, at(3000), at(3000), 1, 0, 0)]
