@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.columns import any_column_names
 from tessera.llm.components import component_labels
 from tessera.llm.words import LOWER, WHITE_SPACE, Texts, signed, split_words, text_pieces
 from tessera.sources.sinks import materialize
@@ -215,6 +216,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", sh
             .select(key, F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"))
 
 
+@any_column_names("text", "key")
 def one_per_group(docs: DataFrame, text: str = "text", key: str = "doc_id", shingle: int = 4,
                   radius: int = 4) -> DataFrame:
     """``docs`` with one row of each near-duplicate group: the one with the smallest key.

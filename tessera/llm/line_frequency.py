@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.columns import any_column_names
 from tessera.llm.line_contexts import among_unlike_texts, recurring_lines
 from tessera.llm.words import (LOWER_NO_DIGITS, WHITE_SPACE, Texts, byte_set, byte_values, counts_between,
                                hash_runs, mixed, signed,
@@ -170,6 +171,7 @@ def quality_verdicts(docs: DataFrame, text: str = "text", host: str = "source",
                     left.alias("left_words"), "_row"))
 
 
+@any_column_names("text", "host", "key")
 def accepted_documents(docs: DataFrame, text: str = "text", host: str = "source", key: tuple[str, ...] = ("doc_id",),
                        **limits: int) -> DataFrame:
     """The rows of ``docs`` that ``quality_verdicts`` keeps, unchanged."""

@@ -15,6 +15,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -28,7 +29,7 @@ _BLOCK = frozenset("address article aside blockquote body center dd details dial
                    "footer form h1 h2 h3 h4 h5 h6 header hr html legend li main nav ol p pre section summary table tbody "
                    "td tfoot th thead tr ul".split())
 #: Elements whose content is not markup; they end at their own end tag only.
-_RAW = frozenset("script style textarea title noscript iframe template svg math object".split())
+_RAW = frozenset("script style textarea title noscript iframe template svg object".split())
 _NO_ARTICLE = _RAW | frozenset("head nav footer aside form button select option dialog canvas audio video menu".split())
 _ROLES = frozenset("navigation banner contentinfo complementary search alert alertdialog dialog menu menubar form".split())
 _NAMES = re.compile(
@@ -48,6 +49,9 @@ class _Page:
         self.tags, self.parents, self.left_out, self.by_name = ["#"], [0], [False], [False]
         self.texts: list[tuple[int, int, str]] = []
         self._block, self._open = 0, [0]
+        #: How deep the open elements of each name, and the open blocks, lie in _open.
+        self._depths: defaultdict[str, list[int]] = defaultdict(list)
+        self._blocks = [0]
         at = 0
         while found := _TAG.search(source, at):
             self._add_text(source[at:found.start()])
@@ -91,27 +95,31 @@ class _Page:
         self.left_out.append(left_out)
         self.by_name.append(named and name not in ("html", "body"))
         if name not in _VOID:
+            self._depths[name].append(len(self._open))
+            if name in _BLOCK:
+                self._blocks.append(len(self._open))
             self._open.append(len(self.tags) - 1)
 
+    def _close(self, depth: int) -> None:
+        """Close the element at ``depth`` and all that is open inside it."""
+        for i in self._open[depth:]:
+            self._depths[self.tags[i]].pop()
+        del self._open[depth:]
+        while self._blocks[-1] >= depth:
+            self._blocks.pop()
+
     def _end_implied(self, names: set[str]) -> None:
         """Close the innermost open element of ``names``, unless another container was opened inside it."""
-        for depth in range(len(self._open) - 1, 0, -1):
-            tag = self.tags[self._open[depth]]
-            if tag in names:
-                del self._open[depth:]
-                return
-            if tag in _BLOCK:
-                return
+        depth = max((self._depths[name][-1] for name in names if self._depths[name]), default=0)
+        if depth and depth >= self._blocks[-1]:
+            self._close(depth)
 
     def _end(self, name: str) -> None:
         if name in _BLOCK:
             self._block += 1
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self.tags[self._open[depth]] == name:
-                del self._open[depth:]
-                return
-            if name not in _BLOCK and self.tags[self._open[depth]] in _BLOCK:
-                return
+        depth = self._depths[name][-1] if self._depths[name] else 0
+        if depth and (name in _BLOCK or depth > self._blocks[-1]):
+            self._close(depth)
 
 
 def _densities(page: _Page, out: list[bool]) -> tuple[list[float], list[int]]:

@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.columns import any_column_names
 from tessera.llm.words import LOWER, NO_LETTER_OR_DIGIT, split_words, text_pieces
 from tessera.sources.sinks import materialize
 
@@ -202,6 +203,7 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, text: str = "text", key
         F.size("near_items").cast("long").alias("n_near_items"))
 
 
+@any_column_names("text")
 def clean_documents(docs: DataFrame, items: DataFrame, text: str = "text", min_percent: int = 5) -> DataFrame:
     """The rows of ``docs`` that are not contaminated with test passages, unchanged."""
     marked = docs.withColumn("_row", F.xxhash64(text))

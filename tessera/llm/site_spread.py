@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.columns import any_column_names
 from tessera.llm.line_contexts import SKETCH_LOG_SIZE, among_unlike_texts, recurring_lines
 from tessera.sources.sinks import materialize
 
@@ -48,6 +49,7 @@ def spread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     return sketched.where(F.col("least") > min_sites + margin).unionAll(exact)
 
 
+@any_column_names("text", "site")
 def without_boilerplate(docs: DataFrame, text: str = "text", site: str = "source", min_sites: int = 5,
                         removed: str = "n_removed_lines") -> DataFrame:
     """``docs`` with boilerplate lines cut from ``text`` and their number in column ``removed``.

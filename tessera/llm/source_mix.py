@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tessera.llm.columns import any_column_names
+
 MAX_SOURCES = 2_000
 #: Slots of a source that one row of the plan holds.
 PLAN_ROW = 1_000
@@ -65,6 +67,7 @@ def mix_plan(blocks: dict[str, int], weights: dict[str, float]) -> dict[str, arr
     return plan
 
 
+@any_column_names("source")
 def mixed_sources(docs: DataFrame, weights: dict[str, float] | None = None, source: str = "source",
                   block_rows: int = 10, evenness: float = 0.5, slot: str = "mix_slot") -> DataFrame:
     """``docs`` with the output slot of each row's block; ordering by it gives the mixture.

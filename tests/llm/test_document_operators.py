@@ -257,3 +257,22 @@ def test_language_scores(docs, nothing):
         assert row.base_score == pytest.approx(base, rel=1e-5)
         assert row.score < 0
     assert text_scores(nothing).count() == 0
+
+
+def test_extra_columns_may_have_any_name(spark):
+    taken = ["n", "_slots", "_source", "text_key", "_text", "_row", "_key", "_cut", "_print", "line", "host", "fingerprint", "count", "_hash"]
+    rows = [(i, f"{prose(40, i % 20)}\nAll rights are reserved", f"s{i % 6}", *[f"{c}{i}" for c in taken]) for i in range(30)]
+    columns = ["doc_id", "text", "source", *taken]
+    docs = spark.createDataFrame(rows, columns)
+    items = spark.createDataFrame([("q", prose(40, 3))], "item_id string, text string")
+    found = {"mixture": mixed_sources(docs), "lines": without_boilerplate(docs), "groups": one_per_group(docs),
+             "tests": clean_documents(docs, items), "rules": accepted_documents(docs)}
+    added = {"mixture": ["mix_slot"], "lines": ["n_removed_lines"]}
+    kept = {"mixture": 30, "lines": 30, "groups": 20, "tests": 28, "rules": 30}
+    for name, df in found.items():
+        assert df.columns == columns + added.get(name, []), name
+        got = df.collect()
+        assert len(got) == kept[name], name
+        assert all(row[c] == f"{c}{row.doc_id}" for row in got for c in taken)
+    again = mixed_sources(found["mixture"], slot="mix_slot")
+    assert again.columns == found["mixture"].columns and again.count() == 30

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 
 from tessera.llm.page_text import main_text, page_texts
@@ -26,6 +28,18 @@ def test_odd_pages():
     assert main_text("<div>" * 20_000 + "deep") == "deep"
 
 
+def test_unclosed_tags_take_time_in_proportion():
+    start = time.process_time()
+    assert main_text("<div><i>" + "<b></i>" * 150_000 + "text") == "text"
+    assert main_text("<i><div>" + "<b></i>" * 150_000 + "text") == "text"
+    assert time.process_time() - start < 60
+
+
+def test_formulas_stay():
+    article = f"<article><p>{'The area of a circle of radius r is known. ' * 5}<math><mi>A</mi><mo>=</mo><mn>3</mn></math> it says.</p></article>"
+    assert "A=3 it says." in main_text(f"<body><nav>menu</nav>{article}</body>")
+
+
 def test_page_rows(spark):
     pages = spark.createDataFrame([(1, "u", PAGE), (2, None, None), (2, None, None)], "page_id long, url string, html string")
     rows = page_texts(pages).collect()
