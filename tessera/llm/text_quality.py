@@ -54,6 +54,16 @@ def text_features(docs: DataFrame, text: str, *keep: Column) -> DataFrame:
     return chosen.mapInArrow(measure, f"{fields}, features array<double>")
 
 
+def lowest_hashes(rows: DataFrame, order: str, wanted: int) -> DataFrame:
+    """The rows among which the ``wanted`` lowest hashes are, and hardly more.
+
+    Hashes are even, so a limit follows from the number of rows. Sorting then starts from few rows in
+    each partition, however many there are in all.
+    """
+    share = 1.2 * (wanted + 1000) / max(rows.count(), 1)
+    return rows if share >= 1 else rows.where(F.col(order) < int((share - 0.5) * 2 ** 64))
+
+
 def quality_scores(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id",
                    label: str = "quality", held_out: Column | None = None, threshold: float = 0.7,
                    max_rows: int = 20_000) -> DataFrame:
@@ -68,8 +78,9 @@ def quality_scores(docs: DataFrame, labels: DataFrame, text: str = "text", key:
         held_out = F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % 4 == 2, F.lit(False))
     measured = materialize(text_features(docs, text, F.col(key), held_out.alias("held_out")), "text-features")
     known = labels.where(F.col(label).isNotNull()).groupBy(key).agg(F.max(label).cast("double").alias("label"))
-    sample = (measured.where(~F.col("held_out")).join(known, key).select("features", "label", F.xxhash64(key).alias("_order"))
-              .orderBy("_order", "features").limit(max_rows).collect())
+    labelled = materialize(measured.where(~F.col("held_out")).join(known, key)
+                           .select("features", "label", F.xxhash64(key).alias("_order")), "labelled-features")
+    sample = lowest_hashes(labelled, "_order", max_rows).orderBy("_order", "features").limit(max_rows).collect()
     features = np.array([row[0] for row in sample], float).reshape(-1, len(FEATURES))
     model = fit_additive_model(features, np.array([row[1] for row in sample], float))
 

@@ -20,7 +20,7 @@ from tessera.llm.personal_data import personal_data
 from tessera.llm.phrase_index import benchmark_overlap, clean_documents
 from tessera.llm.site_spread import without_boilerplate
 from tessera.llm.source_mix import mix_plan, mixed_sources
-from tessera.llm.text_quality import quality_scores
+from tessera.llm.text_quality import lowest_hashes, quality_scores
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, source string, _extra string"
@@ -276,3 +276,11 @@ def test_extra_columns_may_have_any_name(spark):
         assert all(row[c] == f"{c}{row.doc_id}" for row in got for c in taken)
     again = mixed_sources(found["mixture"], slot="mix_slot")
     assert again.columns == found["mixture"].columns and again.count() == 30
+
+
+def test_the_lowest_hashes_are_all_among_few_rows(spark):
+    rows = spark.range(100_000).select(F.xxhash64("id").alias("h")).cache()
+    few = lowest_hashes(rows, "h", 500)
+    assert few.count() < 2500
+    assert few.orderBy("h").limit(500).collect() == rows.orderBy("h").limit(500).collect()
+    assert lowest_hashes(rows, "h", 100_000).count() == 100_000 and lowest_hashes(rows.limit(0), "h", 5).count() == 0
