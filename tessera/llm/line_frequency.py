@@ -7,7 +7,8 @@ the limit is furniture; a document that mostly consists of it is rejected.
 
 Copies of one document also repeat their lines. A line is therefore furniture
 only if it recurs among otherwise unlike texts, be it single or part of a menu,
-so a copied article is left to deduplication.
+so exact copies are left to deduplication. Of documents that hold hardly anything but the same
+recurring lines, one stays.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.columns import any_column_names
-from tessera.llm.line_contexts import among_unlike_texts, recurring_lines
+from tessera.llm.line_contexts import among_unlike_texts, lines_to_cut, recurring_lines, texts_that_keep
 from tessera.llm.words import (LOWER_NO_DIGITS, WHITE_SPACE, Texts, byte_set, byte_values, counts_between,
                                hash_runs, mixed, signed,
                                split_words, text_pieces)
@@ -124,7 +125,7 @@ def text_measures(docs: DataFrame, text: str | Column, *keep: str | Column) -> D
 
 
 def furniture_lines(lines: DataFrame, max_documents: int = 20) -> DataFrame:
-    """(host, line) pairs found in more than ``max_documents`` documents of the host, among unlike texts.
+    """The rows of ``lines`` found in more than ``max_documents`` documents of the host, among unlike texts.
 
     ``lines`` has one row per document and distinct line (row, text_key, host, at, line, size). Counts
     are exact; the variety of the texts, which only separates copies from furniture, is estimated.
@@ -134,7 +135,9 @@ def furniture_lines(lines: DataFrame, max_documents: int = 20) -> DataFrame:
                 .select("host", "line", F.lit(max_documents).alias("least")))
     recurring = materialize(recurring_lines(lines, materialize(frequent, "frequent-lines"), "host", "line"),
                             "recurring-lines")
-    return materialize(among_unlike_texts(recurring, "host", "line"), "furniture-lines")
+    furniture = materialize(among_unlike_texts(recurring, "host", "line"), "furniture-lines")
+    keepers = materialize(texts_that_keep(recurring, furniture, "host", "line"), "texts-that-keep")
+    return lines_to_cut(lines, furniture, keepers, "host", "line")
 
 
 def _row_hash(text: str, host: str, key: tuple[str, ...]) -> Column:
@@ -159,7 +162,7 @@ def quality_verdicts(docs: DataFrame, text: str = "text", host: str = "source",
     lines = (measured.select("_row", "_text_key", F.coalesce("_host", F.lit("")).alias("host"), F.posexplode("lines").alias("at", "l"))
              .select(F.col("_row").alias("row"), F.xxhash64("host", "_text_key").alias("text_key"), "host", "at", "l.line",
                      F.col("l.words").alias("size")))
-    removed = (lines.join(furniture_lines(lines, max_documents), ["host", "line"], "left_semi")
+    removed = (furniture_lines(lines, max_documents)
                .groupBy("row", "line").agg(F.max("size").alias("size"))
                .groupBy(F.col("row").alias("_row")).agg(F.sum("size").alias("_removed")))
     failed = ((F.col("n_words") < min_words)

@@ -6,7 +6,8 @@ Estimates close to the limit are settled by exact distinct counts; lines on
 enough sites are then cut from every document.
 
 Copies of one article also spread over sites. Only lines that recur among
-otherwise unlike texts are boilerplate, be they single or in blocks.
+otherwise unlike texts are boilerplate, be they single or in blocks. Where texts are hardly more than
+shared lines, one text for each set of such lines keeps them.
 """
 
 from __future__ import annotations
@@ -15,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.columns import any_column_names
-from tessera.llm.line_contexts import SKETCH_LOG_SIZE, among_unlike_texts, recurring_lines
+from tessera.llm.line_contexts import (SKETCH_LOG_SIZE, among_unlike_texts, lines_to_cut, recurring_lines,
+                                       texts_that_keep)
 from tessera.sources.sinks import materialize
 
 #: Three standard errors of a HyperLogLog sketch with 2 ** SKETCH_LOG_SIZE registers.
@@ -56,14 +58,15 @@ def without_boilerplate(docs: DataFrame, text: str = "text", site: str = "source
 
     Lines are compared without case and surrounding spaces; blank lines always stay. All
     other text is returned as it was, NULL and empty texts included; a text of boilerplate alone
-    becomes empty. A NULL site counts as a site named by the empty text. Repeated rows are treated
+    becomes empty, unless it is the one that keeps its lines. A NULL site counts as a site named by the empty text. Repeated rows are treated
     alike; an empty table gives no rows.
     """
     lines = materialize(site_lines(docs, text, site), "site-lines")
     spread = materialize(recurring_lines(lines, spread_lines(lines, min_sites), "line"), "spread-lines")
     boilerplate = materialize(among_unlike_texts(spread, "line"), "boilerplate-lines")
+    keepers = materialize(texts_that_keep(spread, boilerplate, "line"), "texts-that-keep")
     # Stored, so that the join below may split the partition of a text with very many copies.
-    cut = materialize(spread.select("text_key", "line").join(boilerplate, "line", "left_semi")
+    cut = materialize(lines_to_cut(spread.select("text_key", "line"), boilerplate, keepers, "line")
                       .groupBy("text_key").agg(F.collect_set("line").alias("_cut")), "cut-lines")
     parts = F.split(F.col(text), "\n")
     kept = F.filter(parts, lambda x: ~F.array_contains("_cut", _line_hash(x)))

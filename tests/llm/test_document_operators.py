@@ -81,6 +81,24 @@ def test_a_menu_of_several_lines_is_furniture(spark):
     assert kept == {r[0] for r in rows} - {100}
 
 
+def test_of_depleted_pages_one_is_kept(spark):
+    menu = "\n".join(" ".join(WORDS[i:i + 9]) for i in range(0, 342, 9))
+    rows = [(i, f"{menu}\n{prose(15, i)}", "s", "") for i in range(60)] + [(99, prose(40, 99), "s", "")]
+    verdicts = {r.doc_id: r for r in quality_verdicts(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert sum(verdicts[i].kept for i in range(60)) == 1 and verdicts[99].kept
+    assert all(r.kept or r.left_words == 15 for r in verdicts.values())
+
+
+@pytest.mark.parametrize("own_words", [4, 11, 14, 60])
+def test_a_menu_is_cut_however_little_else_a_page_holds(spark, own_words):
+    menu = "\n".join(" ".join(WORDS[i:i + 6]) for i in range(0, 36, 6))
+    rows = [(i, f"{menu}\n{' '.join(prose(own_words, i).split())}", f"s{i % 20}", "") for i in range(100)]
+    got = {r.doc_id: r.text for r in without_boilerplate(spark.createDataFrame(rows, SCHEMA)).collect()}
+    whole = [i for i, text, *_ in rows if got[i] == text]
+    assert len(whole) <= 1
+    assert all(got[i] == text.removeprefix(f"{menu}\n") for i, text, *_ in rows if i not in whole)
+
+
 def test_boilerplate_is_cut_and_other_text_unchanged(spark, docs):
     notice = "All rights are reserved"
     rows = [(i, f"{prose(30, i)}\n{notice}\n{prose(9, i + 50)}", f"s{i % 8}", "") for i in range(16)]
@@ -93,14 +111,24 @@ def test_boilerplate_is_cut_and_other_text_unchanged(spark, docs):
     assert {r.doc_id: r.text for r in without_boilerplate(docs).collect()} == dict(enumerate(TEXTS))
 
 
-def test_boilerplate_blocks_are_cut_and_copied_articles_stay(spark):
+def test_boilerplate_blocks_are_cut_and_a_copied_article_survives(spark):
     block = "All rights are reserved\nPlease read our terms\nWrite to the editors"
     article = "\n".join(" ".join(WORDS[i:i + 12]) for i in range(0, 120, 12))
     texts = [f"{prose(30, i)}\n{block}" for i in range(16)] + [f"{prose(30, 3)} copied\n{block}"] * 60
-    articles = [article] * 20 + [f"{article}\nprinted by paper {i}" for i in range(20)]
-    rows = [(i, text, f"s{i % 8}", "") for i, text in enumerate(texts + articles)]
+    footers = [f"printed by paper {i}" for i in range(20)]
+    rows = [(i, text, f"s{i % 8}", "") for i, text in enumerate(texts + [f"{article}\n{x}" for x in footers])]
+    got = {r.doc_id: r.text for r in without_boilerplate(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert [got[i] for i in range(76)] == [text.removesuffix(f"\n{block}") for text in texts]
+    whole = [i for i in range(20) if got[76 + i] == f"{article}\n{footers[i]}"]
+    assert len(whole) == 1 and all(got[76 + i] == footers[i] for i in range(20) if i not in whole)
+
+
+def test_exact_and_edited_copies_of_an_article_stay_whole(spark):
+    article = [" ".join(WORDS[i:i + 12]) for i in range(0, 240, 12)]
+    edited = ["\n".join([*article[:i], f"edited {i}", *article[i + 1:]]) for i in range(0, 20, 2)]
+    rows = [(i, text, f"s{i % 8}", "") for i, text in enumerate(["\n".join(article)] * 20 + edited)]
     got = {r.doc_id: r.text for r in without_boilerplate(spark.createDataFrame(rows, SCHEMA)).collect()}
-    assert got == {i: text.removesuffix(f"\n{block}") for i, text, *_ in rows}
+    assert got == {i: text for i, text, *_ in rows}
 
 
 def test_short_boilerplate_lines_are_cut(spark):
