@@ -33,9 +33,11 @@ _RAW = frozenset("script style textarea title noscript iframe template svg objec
 _NO_ARTICLE = _RAW | frozenset("head nav footer aside form button select option dialog canvas audio video menu".split())
 _ROLES = frozenset("navigation banner contentinfo complementary search alert alertdialog dialog menu menubar form".split())
 _NAMES = re.compile(
-    r"""(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer
+    r"""(?:^|[\s_-])(ads?|adverts?|advertisement|advertising|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer
     |disqus|footer|login|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|popup|promo|promoted|related|replies
-    |respond|share|sharing|sidebar|signup|social|sponsor|sponsored|subscribe|toolbar|widget)(?:$|[\s_-])""", re.X | re.I)
+    |respond|share|sharing|sidebar|signup|social|sponsor|sponsored|subscribe|toolbar|widget)(?=$|[\s_-])""", re.X | re.I)
+#: Names that stand for lists of links. Inside an article they may also name its own content, as a restaurant's menu.
+_LINK_LISTS = frozenset("menu nav navigation related".split())
 _ATTRIBUTE = re.compile(r"""([a-zA-Z-]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 #: An open element of the first kind ends where one of its group begins.
 _CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"},
@@ -47,6 +49,8 @@ class _Page:
 
     def __init__(self, source: str):
         self.tags, self.parents, self.left_out, self.by_name = ["#"], [0], [False], [False]
+        #: Elements left out by a name that fits lists of links only.
+        self.link_lists: set[int] = set()
         self.texts: list[tuple[int, int, str]] = []
         self._block, self._open = 0, [0]
         #: How deep the open elements of each name, and the open blocks, lie in _open.
@@ -84,7 +88,10 @@ class _Page:
         named, left_out = False, name in _NO_ARTICLE
         if attributes:
             values = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(attributes)}
-            named = bool(_NAMES.search(f"{values.get('class', '')} {values.get('id', '')}"))
+            names = {m[1].lower() for m in _NAMES.finditer(f"{values.get('class', '')} {values.get('id', '')}")}
+            named = bool(names)
+            if named and names <= _LINK_LISTS:
+                self.link_lists.add(len(self.tags))
             left_out |= ("hidden" in values or values.get("role", "").lower() in _ROLES
                          or values.get("aria-hidden") == "true"
                          or "display:none" in values.get("style", "").replace(" ", "").lower())
@@ -151,15 +158,36 @@ def _densities(page: _Page, out: list[bool]) -> tuple[list[float], list[int]]:
     return density, chars
 
 
+def _own_content(page: _Page) -> set[int]:
+    """Elements inside an article that are named like a list of links, but hold mostly other text."""
+    if not page.link_lists:
+        return set()
+    n = len(page.tags)
+    chars, link_chars, in_link, in_article = [0] * n, [0] * n, [False] * n, [False] * n
+    for i in range(1, n):
+        up = page.parents[i]
+        in_link[i] = page.tags[i] == "a" or in_link[up]
+        in_article[i] = page.tags[up] == "article" or in_article[up]
+    for node, _, text in page.texts:
+        size = len("".join(text.split()))
+        chars[node] += size
+        link_chars[node] += size * in_link[node]
+    for i in range(n - 1, 0, -1):
+        chars[page.parents[i]] += chars[i]
+        link_chars[page.parents[i]] += link_chars[i]
+    return {i for i in page.link_lists if in_article[i] and 2 * link_chars[i] < chars[i]}
+
+
 def _left_out(page: _Page) -> list[bool]:
     """Which elements are no part of any article, by themselves or by what they are in."""
     # A class name on a wrapper around the article says nothing about the article.
     wraps = [tag in ("article", "main", "h1") for tag in page.tags]
     for i in range(len(wraps) - 1, 0, -1):
         wraps[page.parents[i]] |= wraps[i] and not page.left_out[i]
+    own = _own_content(page)
     out = [False] * len(page.tags)
     for i in range(1, len(out)):
-        out[i] = out[page.parents[i]] or page.left_out[i] or (page.by_name[i] and not wraps[i])
+        out[i] = out[page.parents[i]] or page.left_out[i] or (page.by_name[i] and not wraps[i] and i not in own)
     return out
 
 

@@ -50,6 +50,10 @@ _FORMATS = (
     _Format("number", "[0-9][0-9 ()./-]{5}", None, "", r"(?<![0-9A-Za-z+.-])\(?[0-9][0-9 ()./-]{5,}(?<=[0-9])(?![0-9A-Za-z@])"),
     _Format("address", "[(\\[]at[)\\]]", None, "", r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++ ?[(\[]at[)\]] ?[A-Za-z0-9-]+[A-Za-z0-9. ()\[\]-]*\.?[A-Za-z]{2,}"),
 )
+#: How much of the text before a match is searched for its pattern. A word cut by this limit is left out.
+_REACH = 60
+#: Whole numbers of 64 bits in the filter of pattern hashes: 2 MB at any size of the corpus.
+_FILTER_SLOTS = 2 ** 18
 #: What any match holds.
 _SIGNS = r"[0-9@]|[(\[]at"
 
@@ -72,6 +76,11 @@ def _is_valid(kind: Column, value: Column) -> Column:
             .when(kind == "phone", n.between(8, 15)).otherwise(False))
 
 
+def _end_of(gap: Column) -> Column:
+    """The last whole words of a text, up to ``_REACH`` characters."""
+    return F.when(F.length(gap) > _REACH, F.regexp_replace(F.substring(gap, -_REACH - 1, _REACH + 1), r"^\S+", "")).otherwise(gap)
+
+
 def _matches(text: Column, form: _Format) -> Column:
     """Array of (kind, place, gap before the match, its length, value, text before it)."""
     plain = F.translate(text, _JOINT, "\u0002")
@@ -80,7 +89,7 @@ def _matches(text: Column, form: _Format) -> Column:
     entries = F.transform(F.arrays_zip(gaps.alias("gap"), values.alias("value")), lambda m, i: F.struct(
         F.lit(form.kind).alias("kind"), i.alias("place"), F.length(m["gap"]).alias("gap"), F.length(m["value"]).alias("size"),
         F.translate(m["value"], _JOINT, form.separator or " ").alias("value"),
-        F.lower(F.translate(F.substring(m["gap"], -60, 60), _JOINT, form.separator or " ")).alias("before")))
+        F.lower(F.translate(_end_of(m["gap"]), _JOINT, form.separator or " ")).alias("before")))
     found = F.filter(entries, lambda m: m["value"].isNotNull())
     condition = F.contains(text, F.lit("@")) if form.needs == "@" else text.rlike(form.needs)
     return F.coalesce(F.when(condition, found), F.array())
@@ -113,16 +122,36 @@ def _fits(kind: Column, shape: Column, value: Column) -> Column:
         ((kind == "phone") & n.between(7, 15)) | ((kind == "card") & n.between(12, 19)))
 
 
+def _hash_filter(keys: DataFrame) -> DataFrame:
+    """One row with an array of ``_FILTER_SLOTS`` numbers, in which every ``key`` has set its bit."""
+    bits = keys.groupBy(_slot(F.col("key")).alias("slot")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), _bit(F.col("key")))).alias("bits"))
+    slots = keys.sparkSession.range(_FILTER_SLOTS).withColumnRenamed("id", "slot").join(bits, "slot", "left")
+    ordered = F.sort_array(F.collect_list(F.struct("slot", F.coalesce("bits", F.lit(0)).alias("bits"))))
+    return slots.agg(ordered["bits"].alias("bits"))
+
+
+def _slot(key: Column) -> Column:
+    return key.bitwiseAND(F.lit(_FILTER_SLOTS - 1))
+
+
+def _bit(key: Column) -> Column:
+    return F.shiftrightunsigned(key, 58).cast("int")
+
+
 def _pattern_places(docs: DataFrame, text: str, patterns: DataFrame) -> DataFrame:
     """(pattern, places): how often each pattern's words stand anywhere in the texts."""
     words = docs.select(F.split(F.lower(text), r"\s+").alias("w"))
     pairs = F.zip_with(F.slice("w", 1, F.greatest(F.size("w") - 1, F.lit(0))), F.slice("w", 2, F.greatest(F.size("w") - 1, F.lit(0))),
                        lambda a, b: F.concat(a, F.lit(" "), b))
-    # The few patterns are sent to the texts, so that no other words are shuffled.
-    keys = F.broadcast(patterns.select(F.xxhash64("pattern").alias("key")))
+    keyed = patterns.withColumn("key", F.xxhash64("pattern"))
+    # The filter lets few other words through to the shuffle; the join then drops those.
+    found = materialize(_hash_filter(keyed), "pattern-filter").scalar()
+    key = F.col("key")
     counts = (words.select(F.explode(F.concat("w", pairs)).alias("gram")).select(F.xxhash64("gram").alias("key"))
-              .join(keys, "key").groupBy("key").agg(F.count("*").alias("places")))
-    return patterns.withColumn("key", F.xxhash64("pattern")).join(counts, "key").select("pattern", "places")
+              .where(F.getbit(F.get(found, _slot(key).cast("int")), _bit(key)) == 1)
+              .groupBy("key").agg(F.count("*").alias("places")))
+    return keyed.join(counts, "key").select("pattern", "places")
 
 
 def contextual_matches(docs: DataFrame, text: str, row: Column, matches: DataFrame, min_seeds: int = 3,

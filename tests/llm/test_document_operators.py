@@ -16,7 +16,7 @@ from tessera.llm.components import component_labels
 from tessera.llm.fingerprints import near_duplicates, near_links, one_per_group
 from tessera.llm.language_model import text_scores
 from tessera.llm.line_frequency import accepted_documents, quality_verdicts
-from tessera.llm.personal_data import personal_data
+from tessera.llm.personal_data import _pattern_places, format_matches, personal_data
 from tessera.llm.phrase_index import benchmark_overlap, clean_documents
 from tessera.llm.site_spread import without_boilerplate
 from tessera.llm.source_mix import mix_plan, mixed_sources
@@ -260,6 +260,23 @@ def test_words_common_in_other_texts_reveal_nothing(spark):
     assert got.spans == ""
 
 
+def test_pattern_places_are_counted_over_all_texts(spark):
+    texts = [f"{prose(80, i)} Call me\nor call me" for i in range(20)] + [None, ""]
+    docs = spark.createDataFrame([(x,) for x in texts], "text string")
+    patterns = {"me", "call me", "or", *WORDS[:50], "not there"}
+    got = _pattern_places(docs, "text", spark.createDataFrame([(p,) for p in sorted(patterns)], "pattern string"))
+    counts = Counter()
+    for words in (x.lower().split() for x in texts if x):
+        counts.update(words + [" ".join(pair) for pair in zip(words, words[1:])])
+    assert {r.pattern: r.places for r in got.collect()} == {p: counts[p] for p in patterns if counts[p]}
+
+
+def test_a_word_cut_by_the_reach_is_no_pattern(spark):
+    text = f"{'x' * 80} me 192.168.0.1 and then {'y' * 80} 10.0.0.1"
+    found = format_matches(spark.createDataFrame([(text,)], "text string"), "text", F.lit(1)).where("kind = 'ip'")
+    assert [r.before.split() for r in found.orderBy("start").collect()] == [["me"], []]
+
+
 def test_quality_model_on_held_out_texts(spark):
     rows = [(i, prose(40, i) if i % 3 else prose(40, i).replace(" ", " | "), "s", "") for i in range(600)] + [(999, None, "s", "")]
     labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(600)] + [(1, None)], "doc_id long, quality int")

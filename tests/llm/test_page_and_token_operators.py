@@ -40,6 +40,13 @@ def test_formulas_stay():
     assert "A=3 it says." in main_text(f"<body><nav>menu</nav>{article}</body>")
 
 
+def test_a_menu_of_dishes_stays_and_a_menu_of_links_goes():
+    dishes = '<div class="menu"><p>Soup of the day, 4 euros</p><p>Bread with <a href="/oil">oil</a></p></div>'
+    links = '<div class="menu"><a href="/">Home</a> <a href="/all">All places</a></div>'
+    page = f"<body>{links}<article><p>We ate here twice, and it was good.</p>{dishes}{links}</article></body>"
+    assert main_text(page) == "We ate here twice, and it was good.\n\nSoup of the day, 4 euros\n\nBread with oil"
+
+
 def test_page_rows(spark):
     pages = spark.createDataFrame([(1, "u", PAGE), (2, None, None), (2, None, None)], "page_id long, url string, html string")
     rows = page_texts(pages).collect()
