@@ -19,7 +19,7 @@ from tessera.functions.numeric import exact_mean, round_money
 from tessera.functions.text import canonical_id, is_uuid_text
 from tessera.operators.constraints import conflicting_keys, missing_references, null_violations
 from tessera.operators.keys import continue_sequence
-from tessera.operators.pairs import pair_counts
+from tessera.operators.pairs import pair_counts, pair_total, tasks_for
 from tessera.session import work_path
 from tessera.sources import load
 from tessera.sources.sinks import (append_rows, materialize, store_and_reload, store_bucketed,
@@ -443,12 +443,18 @@ def dish_companions(items: DataFrame, dishes: DataFrame, top: int = 3) -> DataFr
     ``share`` is the number of orders that hold both dishes, divided by those that hold at least one.
     It is ranked as an exact fraction, the smaller dish id first among equals. Order lines of unknown
     dishes are left out; repeated lines and their units do not matter.
+
+    Lines and pairs are dealt to as many tasks as their number asks for, so no task's memory grows with the orders.
     """
     known = dishes.select(F.col("object_id").alias("item"))
-    held = materialize(items.select("order_id", "item").distinct().join(known, "item", "left_semi"), "ordered-dishes")
+    lines = items.select("order_id", "item").repartition(tasks_for(items, items.count()), "order_id", "item")
+    held = materialize(lines.distinct().join(known, "item", "left_semi"), "ordered-dishes")
     orders = held.groupBy("item").agg(F.count(F.lit(1)).alias("_n"))
-    pairs = (pair_counts(held, "order_id", "item")
+    tasks = tasks_for(held, pair_total(held, "order_id"))
+    pairs = (pair_counts(held, "order_id", "item", tasks=tasks)
+             .repartition(tasks, "a")
              .join(orders.select(F.col("item").alias("a"), F.col("_n").alias("_na")), "a")
+             .repartition(tasks, "b")
              .join(orders.select(F.col("item").alias("b"), F.col("_n").alias("_nb")), "b")
              .withColumn("_either", F.col("_na") + F.col("_nb") - F.col("together")))
     both = F.explode(F.array(F.struct(F.col("a").alias("item"), F.col("b").alias("companion")),

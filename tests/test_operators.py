@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -18,8 +19,9 @@ from tessera.operators.dedupe import first_per_key, insert_ignore
 from tessera.operators.fold import ordered_fold
 from tessera.operators.keys import continue_sequence, dense_ids
 from tessera.operators.pairs import pair_counts
-from tessera.operators import spatial
+from tessera.operators import pairs, spatial
 from tessera.operators.spatial import nearest_positions, points_in_polygons
+from tessera.plans.delivery import dish_companions
 from tessera.sources.csv_files import read_csv
 
 
@@ -184,6 +186,19 @@ def test_pair_counts_of_small_and_huge_groups_equal_brute_force(spark):
     assert pair_counts(rows.where("g = 0"), "g", "i").count() == 0
 
 
+def test_tasks_of_dish_companions_grow_with_the_pairs(spark, monkeypatch):
+    monkeypatch.setattr(pairs, "ROWS_PER_TASK", 20)
+    items = spark.createDataFrame([(order, dish) for order in (1, 1, 2) for dish in range(60)], "order_id long, item long")
+    dishes = spark.range(60).withColumnRenamed("id", "object_id")
+    found = dish_companions(items, dishes)
+    plan = found._jdf.queryExecution().toString()
+    tasks = 2 * (60 * 59 // 2) // 20
+    for keys in (r"_group#\d+L?, _i#\d+, _j#\d+", r"a#\d+L?", r"b#\d+L?"):
+        assert re.search(rf"hashpartitioning\({keys}, {tasks}\)", plan), keys
+    assert {(r.item, r.rank): (r.companion, r.together, r.share) for r in found.where("item < 2").collect()} == {
+        (item, rank): (other, 2, 1.0) for item in (0, 1) for rank, other in enumerate([1 - item, 2, 3], 1)}
+
+
 def test_polygons_of_very_different_sizes_equal_brute_force(spark):
     rnd = random.Random(4)
     boxes = [("country", -20.0, -20.0, 40.0), *((f"b{i}", rnd.uniform(-1, 1), rnd.uniform(-1, 1), 10 ** rnd.uniform(-4, 0)) for i in range(60))]
