@@ -55,7 +55,7 @@ class Vocabulary(dict):
         if any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.ids):
             raise ValueError(f"{model_file} has pieces that span words")
         self.parts = _unjoined(self.ids)
-        self.known_parts: dict[str, list[int]] = {}
+        self.known_parts: dict[str, tuple[bytes, str]] = {}
         self.unchecked: list[str] = []
 
     def merge_short(self, part: str) -> list[str]:
@@ -93,26 +93,25 @@ class Vocabulary(dict):
                 heapq.heappush(agenda, (ranks[pair], h, pair))
         return [s for s in symbols if s]
 
-    def part_ids(self, part: str) -> list[int]:
-        """The ids of a part of a word, remembered because words share parts with and without punctuation."""
+    def encode_part(self, part: str) -> tuple[bytes, str]:
+        """(ids, text) of a part of a word, remembered because words share parts with and without punctuation."""
         ids: list[int] = []
         for piece in self.merge_short(part) if len(part) < LONG else self.merge_long(part):
             known = self.ids.get(piece)
             ids += [self.byte_ids[b] for b in piece.encode()] if known is None else [known]
-        self.known_parts[part] = ids
-        return ids
+        self.known_parts[part] = found = array("i", ids).tobytes(), self.decode(ids)
+        return found
 
     def __missing__(self, word: str) -> tuple[bytes, str]:
-        ids: list[int] = []
-        for part in self.parts.findall(SPACE + word):
-            ids += self.known_parts.get(part) or self.part_ids(part)
+        known = self.known_parts
+        found = [known.get(part) or self.encode_part(part) for part in self.parts.findall(SPACE + word)]
         if word:  # a lone space sign is the one word that the library never meets by itself
             self.unchecked.append(word)
-        self[word] = found = array("i", ids).tobytes(), self.decode(ids)
-        return found
+        self[word] = whole = found[0] if len(found) == 1 else (b"".join([x[0] for x in found]), "".join([x[1] for x in found]))
+        return whole
 
     def decode(self, ids: list[int]) -> str:
-        """The text of whole words with the space before them."""
+        """The text of ids that make up whole characters."""
         return b"".join([self.bytes_of[i] for i in ids]).decode()
 
     def encode(self, text: str) -> tuple[bytes, str]:
@@ -131,7 +130,7 @@ class Vocabulary(dict):
         theirs = self.library.encode(words, num_threads=1)
         texts = self.library.decode(theirs, num_threads=1) if theirs else []
         for word, ids, text in zip(self.unchecked, theirs, texts):
-            if self[word] != (np.array(ids, np.int32).tobytes(), f" {text}"):
+            if self[word] != (array("i", ids).tobytes(), f" {text}"):
                 raise ValueError(f"the library encodes {word!r} as {ids}")
         self.unchecked = []
 

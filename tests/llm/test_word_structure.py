@@ -60,6 +60,16 @@ def test_both_agendas_merge_alike_and_as_the_library():
     vocabulary.check()
 
 
+def test_words_of_known_parts_are_joined_without_encoding_or_decoding_again(monkeypatch):
+    vocabulary = Vocabulary(MODEL)
+    vocabulary.encode("qwerty a你")
+    monkeypatch.setattr(vocabulary, "merge_short", None)
+    monkeypatch.setattr(vocabulary, "decode", None)
+    ids = vocabulary.library.encode("qwerty你")
+    assert vocabulary.encode("qwerty你") == (np.array(ids, np.int32).tobytes(), "qwerty你")
+    vocabulary.check()
+
+
 def test_a_difference_from_the_library_stops_the_job():
     vocabulary = Vocabulary(MODEL)
     vocabulary.ranks["qz"] = float("-inf")  # a piece that the library does not know
