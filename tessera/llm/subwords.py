@@ -7,8 +7,10 @@ the agenda, and so on until none is left. Characters outside the vocabulary
 become byte pieces.
 
 No piece crosses the start of a word, so words are encoded apart and remembered
-while a worker runs. Every word that a batch brings for the first time is also
-encoded and decoded by the sentencepiece library, and a difference stops the job.
+while a worker runs. The new words of many texts are merged side by side: each
+step merges the best pair of every word. Every word that a batch brings for the
+first time is also encoded and decoded by the sentencepiece library, and a
+difference stops the job.
 """
 
 from __future__ import annotations
@@ -23,14 +25,18 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from tessera.llm.words import Texts, text_pieces
+
 SPACE = "▁"
 ROWS_OUT = 1000
 LONG = 40
 NEVER = float("inf")
+LAST = 1 << 62
 
 
 class Vocabulary(dict):
@@ -57,6 +63,9 @@ class Vocabulary(dict):
         self.parts = _unjoined(self.ids)
         self.known_parts: dict[str, tuple[bytes, str]] = {}
         self.unchecked: list[str] = []
+        self.met_again: list[str] = []
+        self.pairs = PairTable(self.ids, self.ranks)
+        self.bytes_by_id = pa.array([self.bytes_of.get(i, b"") for i in everything], pa.large_binary())
 
     def merge_short(self, part: str) -> list[str]:
         """The pieces of ``part``. The agenda of a short part is a plain list, searched for its best pair."""
@@ -115,7 +124,7 @@ class Vocabulary(dict):
         return b"".join([self.bytes_of[i] for i in ids]).decode()
 
     def encode(self, text: str) -> tuple[bytes, str]:
-        """The ids of ``text`` as 32-bit integers, and the text that they decode to."""
+        """The ids of one ``text`` as 32-bit integers, and the text that they decode to."""
         text = self.library.normalize(text)
         if SPACE * 2 in text:
             words = re.findall(f"{SPACE}({SPACE}*[^{SPACE}]*)", text)
@@ -124,6 +133,50 @@ class Vocabulary(dict):
         found = [self[word] for word in words]
         return b"".join(x[0] for x in found), "".join(x[1] for x in found)[1:]
 
+    def learn(self, words: list[str]) -> None:
+        """Encode many new words at once; each must have fewer than ``LONG`` characters."""
+        if not words:
+            return
+        symbols, ends = self.pairs.merge([SPACE + word for word in words])
+        unknown = symbols < 0
+        chars = -1 - symbols[unknown]
+        sizes = np.ones(len(symbols), np.int64)
+        sizes[unknown] += (chars >= 0x80).astype(np.int64) + (chars >= 0x800) + (chars >= 0x10000)
+        ids = np.repeat(symbols, sizes).astype(np.int32)
+        values = np.frombuffer(chars.astype("<u4").tobytes().decode("utf-32-le").encode(), np.uint8)
+        ids[np.repeat(unknown, sizes)] = np.array(self.byte_ids)[values]
+        ends = np.append(0, np.cumsum(sizes)[ends - 1])
+        _, places, decoded = self.bytes_by_id.take(pa.array(ids)).buffers()
+        cuts, places = ends.tolist(), np.frombuffer(places, np.int64)[ends].tolist()
+        encoded, decoded = ids.tobytes(), decoded.to_pybytes()
+        for word, a, b, c, d in zip(words, cuts, cuts[1:], places, places[1:]):
+            self[word] = encoded[4 * a:4 * b], decoded[c:d].decode()
+        self.unchecked += filter(None, words)
+
+    def encode_all(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+        """(ids of all texts, where each text's ids end, decoded texts) of normalised texts."""
+        starts = _word_starts(texts)
+        words = pa.LargeStringArray.from_buffers(
+            len(starts), pa.py_buffer(np.append(starts, len(texts.data))), pa.py_buffer(texts.data)).dictionary_encode()
+        distinct = pc.utf8_slice_codeunits(words.dictionary, 1).to_numpy(zero_copy_only=False).tolist()
+        self.met_again = [word for word in distinct if word in self]
+        self.learn([word for word in distinct if len(word) < LONG - 1 and word not in self])
+        found = [self[word] for word in distinct]
+        ends = np.cumsum([0, *(len(x[0]) // 4 for x in found)])
+        ids = pa.LargeListArray.from_arrays(ends, np.frombuffer(b"".join([x[0] for x in found]), np.int32)).take(words.indices)
+        _, places, decoded = pa.array([x[1] for x in found], pa.large_string()).take(words.indices).buffers()
+        first = np.searchsorted(starts, texts.offsets)
+        places = np.frombuffer(places, np.int64)[first] if len(starts) else first
+        decoded = pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(places), decoded)
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[first[1:]], pc.utf8_slice_codeunits(decoded, 1)
+
+    def forget(self) -> None:
+        """Drop all words but those that the last texts shared with earlier ones."""
+        kept = {word: self[word] for word in self.met_again}
+        self.clear()
+        self.known_parts.clear()
+        self.update(kept)
+
     def check(self) -> None:
         """Compare the words met since the last call with the library's own results."""
         words = [word.replace(SPACE, " ") for word in self.unchecked]
@@ -135,6 +188,66 @@ class Vocabulary(dict):
         self.unchecked = []
 
 
+class PairTable:
+    """The pairs of symbols that make up a piece, as sorted numbers.
+
+    A symbol is the id of a piece, or -1 - code point for a character that is none.
+    """
+
+    def __init__(self, ids: dict[str, int], ranks: dict[str, float]):
+        self.symbol_of = -1 - np.arange(0x110000)
+        for piece, i in ids.items():
+            if len(piece) == 1:
+                self.symbol_of[ord(piece)] = i
+        known = {char: int(self.symbol_of[ord(char)]) for char in set("".join(ids))} | ids
+        rows = [(known[a] * (1 << 32) + known[b], i, ranks[piece]) for piece, i in ids.items()
+                for at in range(1, len(piece)) if (a := piece[:at]) in known and (b := piece[at:]) in known]
+        keys, joined, rank = map(np.array, zip(*rows, (np.iinfo(np.int64).max, 0, NEVER)))
+        order = np.argsort(keys)
+        self.keys, self.joined = keys[order], joined[order]
+        self.places = np.unique(rank, return_inverse=True)[1][order] << 32
+
+    def merge(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The symbols left of all words, and where each word's symbols end. No word may be empty.
+
+        Every step merges one pair in each word, so there are as many steps as the longest word needs.
+        """
+        symbols = self.symbol_of[np.frombuffer("".join(words).encode("utf-32-le"), "<u4")]
+        size, ends = len(symbols), np.cumsum([len(word) for word in words])
+        starts = np.append(0, ends[:-1])
+        symbols = np.append(symbols, 1 << 30)  # stands before and after every word, and pairs with nothing
+        after, before = np.arange(1, size + 2), np.arange(-1, size)
+        after[ends - 1] = after[size] = before[starts] = size
+        agenda, joined, left = np.empty(size + 1, np.int64), np.empty(size + 1, np.int64), np.ones(size, bool)
+
+        def look_up(at: np.ndarray) -> None:
+            keys = symbols[at] * (1 << 32) + symbols[after[at]]
+            found = np.searchsorted(self.keys, keys)
+            joined[at] = self.joined[found]
+            agenda[at] = np.where(self.keys[found] == keys, self.places[found] + at, LAST)
+
+        look_up(np.arange(size + 1))
+        while len(at := (best := np.minimum.reduceat(agenda, starts))[best < LAST] & 0xFFFFFFFF):
+            gone = after[at]
+            symbols[at], left[gone], agenda[gone] = joined[at], False, LAST
+            after[at] = following = after[gone]
+            before[following] = at
+            look_up(at)
+            look_up(before[at])
+        return symbols[:-1][left], np.cumsum(left)[ends - 1]
+
+
+def _word_starts(texts: Texts) -> np.ndarray:
+    """Where words start in normalised texts: at the first of each run of space signs."""
+    a, b, c = SPACE.encode()
+    data = texts.data
+    signs = np.flatnonzero((data[:-2] == a) & (data[1:-1] == b) & (data[2:] == c))
+    starts = np.zeros(len(data) + 1, bool)
+    starts[signs] = np.diff(signs, prepend=-9) != 3
+    starts[texts.offsets[:-1]] = True
+    return np.flatnonzero(starts[:-1])
+
+
 def _unjoined(pieces: dict[str, int]) -> re.Pattern:
     """Cuts a word where no merge can take place: between characters that no piece holds together."""
     group: dict[str, str] = {}
@@ -173,22 +286,22 @@ def subword_ids(docs: DataFrame, text: str = "text", key: str = "doc_id", model_
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-        tail = np.array([vocabulary.library.eos_id()] if end else [], np.int32).tobytes()
+        normalize, end_id = vocabulary.library.normalize, vocabulary.library.eos_id()
         for batch in batches:
             for at in range(0, len(batch), ROWS_OUT):
                 part = batch.slice(at, ROWS_OUT)
-                found = [vocabulary.encode(value.as_py() or "") for value in part.column("_text")]
-                vocabulary.check()
-                if len(vocabulary) > remembered:
-                    vocabulary.clear()
-                    vocabulary.known_parts.clear()
-                ids = [x[0] + tail for x in found]
-                ends = np.cumsum([0, *map(len, ids)]) // 4
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("_key"),
-                     pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(np.frombuffer(b"".join(ids), np.int32))),
-                     pa.array([x[1] for x in found], pa.string())],
-                    [key, "ids", "decoded"])
+                normal = [normalize(text or "") for text in part.column("_text").to_pylist()]
+                for texts in text_pieces(pa.array(normal, pa.large_string())):
+                    ids, ends, decoded = vocabulary.encode_all(texts)
+                    vocabulary.check()
+                    if len(vocabulary) > remembered:
+                        vocabulary.forget()
+                    if end:
+                        ids, ends = np.insert(ids, ends, end_id), ends + np.arange(1, len(ends) + 1)
+                    yield pa.RecordBatch.from_arrays(
+                        [part.column("_key").slice(texts.first_row, len(texts)),
+                         pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), ids), decoded.cast(pa.string())],
+                        [key, "ids", "decoded"])
 
     return docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")).mapInArrow(
         encode, f"`{key}` {kind}, ids array<int>, decoded string")

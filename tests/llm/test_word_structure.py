@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
@@ -16,6 +17,7 @@ from tessera.llm import spelling
 from tessera.llm.periodic_runs import CommonExtensions, find_runs, periodic_runs, run_report
 from tessera.llm.spelling import spelling_variants
 from tessera.llm.subwords import LONG, Vocabulary, subword_digests, subword_ids
+from tessera.llm.words import text_pieces
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 SCHEMA = "doc_id long, text string, ids string, word string, n long, runs string, _text string, _key string"
@@ -70,6 +72,40 @@ def test_words_of_known_parts_are_joined_without_encoding_or_decoding_again(monk
     vocabulary.check()
 
 
+def encode_together(vocabulary: Vocabulary, texts: list[str]) -> list[tuple[list[int], str]]:
+    piece, = text_pieces(pa.array([vocabulary.library.normalize(text) for text in texts]))
+    ids, ends, decoded = vocabulary.encode_all(piece)
+    vocabulary.check()
+    return list(zip([x.tolist() for x in np.split(ids, ends)[:-1]], decoded.to_pylist(), strict=True))
+
+
+def test_new_words_of_many_texts_are_merged_together(monkeypatch):
+    vocabulary, choose = Vocabulary(MODEL), random.Random(4)
+    monkeypatch.setattr(vocabulary, "encode_part", None)  # encodes one part of one word
+    parts = ["the", "in", "  ", " ", " ", "ß", "▁", "\n", "12", "é", "world", ".", "ing", "你", "😀", "x"]
+    texts = ["".join(choose.choices(parts, k=choose.randrange(12))) for _ in range(3000)]
+    for some in (texts, ["", ""], ["plain"], ["", " ", "a"]):
+        ids = vocabulary.library.encode(some)
+        assert encode_together(vocabulary, some) == list(zip(ids, vocabulary.library.decode(ids)))
+
+
+def test_common_words_stay_when_others_are_forgotten():
+    vocabulary = Vocabulary(MODEL)
+    for text in ("common first", "common second"):
+        encode_together(vocabulary, [text])
+    vocabulary.forget()
+    assert set(vocabulary) == {"common"}
+
+
+def test_texts_without_words_and_without_end_have_no_ids(spark):
+    docs = spark.createDataFrame([(1, ""), (2, None)], "doc_id long, text string")
+    assert sorted(map(tuple, subword_ids(docs, end=False).collect())) == [(1, [], ""), (2, [], "")]
+
+
+def test_forgetting_words_changes_no_result(docs):
+    assert sorted(map(str, subword_ids(docs, remembered=1).collect())) == sorted(map(str, subword_ids(docs).collect()))
+
+
 def test_a_difference_from_the_library_stops_the_job():
     vocabulary = Vocabulary(MODEL)
     vocabulary.ranks["qz"] = float("-inf")  # a piece that the library does not know
